@@ -235,7 +235,7 @@ LEDGER_INGEST_SQL = """
 SELECT year, agreement_number, agreement_title, agreement_partner, extending_agency, type_of_flow,
   type_of_agreement, type_of_assistance, recipient_country, recipient_region, main_sector,
   adaptation_marker, mitigation_marker, disbursed_nok, disbursed_mill_nok, amounts_extended_1000_nok,
-  registered_at
+  CAST(registered_at AS TIMESTAMP) AS registered_at
 FROM ledger
 """
 
