@@ -1,9 +1,12 @@
 """Joins against lookups: key lists, share tables.
 
-A lookup is broadcast only after its size has been checked against a row bound;
-``limit(bound + 1).count()`` reads at most ``bound + 1`` rows, so the check is cheap
-whatever the lookup's size.  Beyond the bound the join falls back to a shuffle join,
-with the large side aggregated first wherever the statistic allows it.
+Lookups are joined without a broadcast hint: Spark's planner broadcasts a side only
+when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
+adaptive execution re-plans with the measured size of each shuffle; beyond that the
+join is a shuffle join.  The statistics aggregate the large side first wherever they
+allow it (per agreement and year, per partner and year), so a shuffle join never
+sees a hot key.  Where lines must be joined one by one (``fits_broadcast``), the size
+is checked explicitly and the fallback is salted.
 """
 
 from __future__ import annotations
@@ -26,21 +29,22 @@ def join_lookup(
     lookup: DataFrame,
     on: Column,
     how: str,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join ``big`` to ``lookup``, broadcasting ``lookup`` when its size allows.
+    """Join ``big`` to ``lookup`` with the lookup on the build side.
 
     Only joins whose build side may be the right side (inner, left outer, left semi,
-    left anti) are accepted, so a broadcast hint is always usable.
+    left anti) are accepted, so the planner can broadcast the lookup when its size
+    allows; otherwise the join shuffles both sides on the key.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a lookup: {how}")
-    side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
-    return big.join(side, on, how)
+    return big.join(lookup, on, how)
 
 
 def _key_set(keys: DataFrame, key: str, alias: str) -> DataFrame:
-    return keys.select(F.col(key).alias(alias)).distinct()
+    # No distinct: repeated entries on the build side of a semi or anti join change
+    # nothing, and skipping it saves a shuffle of the list.
+    return keys.select(F.col(key).alias(alias))
 
 
 def keep_listed(
@@ -48,7 +52,6 @@ def keep_listed(
     key: str,
     keys: DataFrame,
     key_in_list: str = "agreement_number",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Rows of ``df`` whose ``key`` equals an entry of the list.
 
@@ -56,7 +59,7 @@ def keep_listed(
     null.  Repeated list entries change nothing (semi join over distinct keys).
     """
     listed = _key_set(keys, key_in_list, "_listed_key")
-    return join_lookup(df, listed, F.col(key).eqNullSafe(F.col("_listed_key")), "left_semi", max_rows)
+    return join_lookup(df, listed, F.col(key).eqNullSafe(F.col("_listed_key")), "left_semi")
 
 
 def drop_listed(
@@ -65,7 +68,6 @@ def drop_listed(
     keys: DataFrame,
     key_in_list: str = "agreement_number",
     only_where: Column | None = None,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Rows of ``df`` except those whose ``key`` is listed (null-safe, exact).
 
@@ -76,4 +78,4 @@ def drop_listed(
     cond = F.col(key).eqNullSafe(F.col("_listed_key"))
     if only_where is not None:
         cond = cond & only_where
-    return join_lookup(df, listed, cond, "left_anti", max_rows)
+    return join_lookup(df, listed, cond, "left_anti")

@@ -8,8 +8,11 @@ associative: a table of partial sums can be summed again, by coarser keys, with
 same result as summing the lines themselves.  That is what lets one aggregated scan
 of the ledger feed every published table.
 
-A frame in partial form has, for each measure ``m``, the columns ``m`` (sum, null
-when every value was null) and ``m__nulls`` (count of nulls), plus ``n_lines``.
+A frame in partial form has, for each measure, its sum (null when every value was
+null), and, for each *base amount*, the count of nulls (``{base}__nulls``), plus
+``n_lines``.  Measures derived from one amount are null exactly when that amount is,
+so they share its null count: a measure's base is the first part of its name
+(``net_climate_nok`` -> ``net``).
 """
 
 from __future__ import annotations
@@ -23,13 +26,19 @@ LINES = "n_lines"
 _NULLS = "__nulls"
 
 
+def base_of(measure: str) -> str:
+    return measure.split("_", 1)[0]
+
+
 def nulls_of(measure: str) -> str:
-    return f"{measure}{_NULLS}"
+    """Null-count column of a measure's base amount."""
+    return f"{base_of(measure)}{_NULLS}"
 
 
-def to_partials(df: DataFrame, measures: Iterable[str]) -> DataFrame:
-    """Single lines in partial form: the value, a 0/1 null count and one line."""
-    cols = {nulls_of(m): F.col(m).isNull().cast("long") for m in measures}
+def to_partials(df: DataFrame, bases: dict[str, str]) -> DataFrame:
+    """Single lines in partial form: ``bases`` maps each base name to the amount
+    column whose nulls it counts; measures keep their values; one line each."""
+    cols = {f"{b}{_NULLS}": F.col(c).isNull().cast("long") for b, c in bases.items()}
     cols[LINES] = F.lit(1).cast("long")
     return df.withColumns(cols)
 
@@ -40,10 +49,10 @@ def sum_partials(df: DataFrame, keys: Sequence[str | Column], measures: Iterable
     Partial aggregation runs map-side, so a hot key (a partner with a third of all
     lines, say) is combined before the shuffle and never lands whole on one task.
     """
-    aggs = []
-    for m in measures:
-        aggs.append(F.sum(m).alias(m))
-        aggs.append(F.sum(nulls_of(m)).alias(nulls_of(m)))
+    measures = list(measures)
+    aggs = [F.sum(m).alias(m) for m in measures]
+    for nulls in dict.fromkeys(nulls_of(m) for m in measures):
+        aggs.append(F.sum(nulls).alias(nulls))
     aggs.append(F.sum(LINES).alias(LINES))
     return df.groupBy(*keys).agg(*aggs)
 

@@ -7,7 +7,7 @@ and per year present in any part, null where a label has no value for that year.
 The grid is built without a cross join: the parts are pivoted by year over the
 table's fixed label list (the pivot gets its values, so no extra job looks for them),
 totals are added across the row in label order, and the result is unpivoted back.
-Labels without any source row are then removed with a semi join on the labels seen.
+Labels without any source row in any year are dropped.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,16 @@ def label_rank(label_col: str, labels: Sequence[str]) -> Column:
     return expr
 
 
+def sort_bounded(df: DataFrame, *cols) -> DataFrame:
+    """Sort a result whose size is bounded by years x labels in one task.
+
+    A global ``orderBy`` would first run a sampling job to find range boundaries;
+    for a table of a few dozen yearly rows one sorted partition is cheaper.  Not for
+    results that grow with the ledger.
+    """
+    return df.coalesce(1).sortWithinPartitions(*cols)
+
+
 def label_year_table(
     parts: DataFrame,
     label_col: str,
@@ -42,38 +52,40 @@ def label_year_table(
     depend on partitioning.  Rows come sorted by label order, then year.
     """
     labels = list(labels)
-    out_labels = labels + ([total_label] if total_label else [])
-    idx = [str(i) for i in range(len(labels))]
+    n = len(labels)
     wide = (
         parts.withColumn("_label_idx", label_rank(label_col, labels))
         .groupBy("year")
-        .pivot("_label_idx", list(range(len(labels))))
-        .agg(F.first(value_col))
+        .pivot("_label_idx", list(range(n)))
+        .agg(F.first(value_col).alias("v"), F.count(F.lit(1)).alias("n"))
     )
-    cells = [F.col(f"`{i}`").cast("double") for i in idx]
-    if total_label:
-        total = reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(0.0)) for c in cells])
-        wide = wide.withColumn(str(len(labels)), total)
-        cells.append(F.col(f"`{len(labels)}`"))
-    stacked = wide.select(
+    # One row per year: the whole table is bounded by the calendar, so a window over
+    # all of it (to see whether a label has a source row in any year) is small.
+    all_years = Window.partitionBy()
+    wide = wide.select(
         "year",
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("_label_idx"), c.alias(value_col)) for i, c in enumerate(cells)])
-        ).alias("_cell"),
-    ).select("year", "_cell._label_idx", f"_cell.{value_col}")
-    names = F.array(*[F.lit(x) for x in out_labels])
-    long = stacked.select(
-        F.element_at(names, F.col("_label_idx") + 1).alias(label_col),
-        F.col("year").cast("int").alias("year"),
-        F.col(value_col),
-        F.col("_label_idx"),
+        *[F.col(f"`{i}_v`").cast("double").alias(f"_v{i}") for i in range(n)],
+        *[(F.sum(F.coalesce(F.col(f"`{i}_n`"), F.lit(0))).over(all_years) > 0).alias(f"_p{i}") for i in range(n)],
     )
-    seen = parts.select(F.col(label_col).alias("_seen_label"))
+    cells = [
+        F.struct(F.lit(i).alias("_label_idx"), F.col(f"_v{i}").alias(value_col), F.col(f"_p{i}").alias("_present"))
+        for i in range(n)
+    ]
     if total_label:
-        seen = seen.unionByName(parts.select(F.lit(total_label).alias("_seen_label")))
-    seen = seen.distinct()
-    long = long.join(seen, F.col(label_col) == F.col("_seen_label"), "left_semi")
-    return long.orderBy("_label_idx", "year").drop("_label_idx")
+        total = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"_v{i}"), F.lit(0.0)) for i in range(n)])
+        cells.append(F.struct(F.lit(n).alias("_label_idx"), total.alias(value_col), F.lit(True).alias("_present")))
+    names = F.array(*[F.lit(x) for x in labels + ([total_label] if total_label else [])])
+    long = (
+        wide.select("year", F.explode(F.array(*cells)).alias("_cell"))
+        .where(F.col("_cell._present"))
+        .select(
+            F.element_at(names, F.col("_cell._label_idx") + 1).alias(label_col),
+            F.col("year").cast("int").alias("year"),
+            F.col(f"_cell.{value_col}").alias(value_col),
+            F.col("_cell._label_idx").alias("_label_idx"),
+        )
+    )
+    return sort_bounded(long, "_label_idx", "year").drop("_label_idx")
 
 
 def strict_union_sum(*parts: DataFrame, value_col: str = "mnok", skip_nulls: bool = False) -> DataFrame:
@@ -100,5 +112,5 @@ def wide_by_year(
     """
     years = sorted(years)
     wide = long.groupBy(label_col).pivot("year", years).agg(F.first(value_col))
-    wide = wide.orderBy(label_rank(label_col, list(labels)))
+    wide = sort_bounded(wide, label_rank(label_col, list(labels)))
     return wide.select(label_col, *[F.col(f"`{y}`").alias(str(y)) for y in years])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaid.config import DEFAULT_METHOD, PUBLISHED_TABLES, Methodology
-from climaid.operators.tables import label_rank
+from climaid.operators.tables import label_rank, sort_bounded
 from climaid.plans.fund import fund_table
 from climaid.plans.imputed import imputed_multilateral, imputed_total_from_table
 from climaid.plans.lines import climate_lines, summarise_lines
@@ -68,7 +68,7 @@ def run_fund_job(
     """Compute the yearly fund table, store it at ``target`` and return the stored rows."""
     table = fund_table(climate_lines(ledger, method), cim, capitalisation, method)
     write_table(table.coalesce(1), target)
-    return spark.read.schema(FUND_TABLE).parquet(target).orderBy("year")
+    return sort_bounded(spark.read.schema(FUND_TABLE).parquet(target), "year")
 
 
 def run_fund_job_from_files(
@@ -191,11 +191,11 @@ def publish_climate_tables(
     The ledger is read once: one aggregated pass (``summarise_lines``) is stored and
     every table is computed from it.
     """
-    summary = materialise(summarise_lines(climate_lines(ledger, method), method))
+    summary = materialise(summarise_lines(climate_lines(ledger, method), method), "ledger-summary")
     fund = spark.read.schema(FUND_TABLE).parquet(fund_path)
     imputed = spark.read.schema(IMPUTED_TABLE).parquet(imputed_path)
     tables = build_tables(summary, fund, imputed_total_from_table(imputed, method), method)
-    long = materialise(long_tables(tables, method))
+    long = materialise(long_tables(tables, method), "published-long")
     specs = table_specs(method)
     for name in PUBLISHED_TABLES:
         spec = specs[name]
@@ -203,7 +203,7 @@ def publish_climate_tables(
             F.col("row_label").alias(spec.label_col), "year", F.col("value").alias(spec.value_col)
         )
         publish_wide(part, f"{publish_root}/{name}", spec.label_col, spec.value_col, spec.labels)
-    return long.orderBy("_table_rank", "_label_rank", "year").drop("_table_rank", "_label_rank")
+    return sort_bounded(long, "_table_rank", "_label_rank", "year").drop("_table_rank", "_label_rank")
 
 
 def run_climate_statistics(

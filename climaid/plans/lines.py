@@ -37,6 +37,9 @@ MEASURES = (
     "mill_nok",
 )
 
+# Base amounts: every measure is null exactly when its base amount is.
+BASES = {"net": "disbursed_nok", "gross": "amounts_extended_1000_nok", "mill": "disbursed_mill_nok"}
+
 # Category flags; each is true or false, never null (a null category fails the test).
 FLAGS = ("agreement_ok", "fund_agency", "fund_partner", "finance_agreement")
 
@@ -93,7 +96,7 @@ def climate_lines(ledger: DataFrame, method: Methodology = DEFAULT_METHOD) -> Da
             "gross_mitigation_nok": F.col("gross_nok") * F.col("_wm"),
         }
     )
-    return to_partials(lines.drop("_wa", "_wm", "_w"), MEASURES)
+    return to_partials(lines.drop("_wa", "_wm", "_w"), BASES)
 
 
 def ledger_climate_columns(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from climaid.config import DEFAULT_METHOD, Methodology
 from climaid.functions.expressions import decimal_comma_text, round_half_even, safe_ratio, whole_number_text
 from climaid.operators.periods import latest_rows
-from climaid.operators.partials import strict_sum, sum_partials
+from climaid.operators.partials import strict_sum, sum_partials, to_partials
+from climaid.operators.tables import sort_bounded
 
 
 def _channel_columns(table: DataFrame, labels: list[str]) -> DataFrame:
@@ -61,13 +62,13 @@ def _measures_long(by_channel: DataFrame, measures: list[str], name_col: str) ->
 def report_aid_stacked(by_channel: DataFrame) -> DataFrame:
     """Earmarked and multilateral climate aid per year in long form; nulls kept."""
     long = _measures_long(by_channel, ["earmarked", "multilateral"], "type")
-    return long.orderBy("year", "_i").select("year", "type", "nok_mill")
+    return sort_bounded(long, "year", "_i").select("year", "type", "nok_mill")
 
 
 def report_aid_table(by_channel: DataFrame) -> DataFrame:
     """The three measures as rows with one value per year (long form)."""
     long = _measures_long(by_channel, ["earmarked", "multilateral", "total"], "measure")
-    return long.orderBy("_i", "year").select("measure", "year", "nok_mill")
+    return sort_bounded(long, "_i", "year").select("measure", "year", "nok_mill")
 
 
 def total_oda_by_year(extract: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
@@ -78,8 +79,7 @@ def total_oda_by_year(extract: DataFrame, method: Methodology = DEFAULT_METHOD)
         & F.coalesce(F.col("type_of_agreement") != F.lit(method.framework_agreement), F.lit(False))
         & (F.col("year") > method.report_after_year)
     ).select("year", F.col("disbursed_mill_nok").cast("decimal(28,10)").alias("mill_nok"))
-    rows = rows.withColumns({"mill_nok__nulls": F.col("mill_nok").isNull().cast("long"), "n_lines": F.lit(1)})
-    return sum_partials(rows, ["year"], ["mill_nok"]).select(
+    return sum_partials(to_partials(rows, {"mill": "mill_nok"}), ["year"], ["mill_nok"]).select(
         "year", strict_sum("mill_nok").cast("double").alias("total_oda")
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from climaid.config import DEFAULT_METHOD, Methodology
 from climaid.functions.expressions import safe_ratio
-from climaid.operators.tables import label_year_table, strict_union_sum, label_rank
+from climaid.operators.tables import label_rank, label_year_table, sort_bounded, strict_union_sum
 from climaid.plans.scopes import (
     aid_scope,
     earmarked_climate_aid,
@@ -87,7 +87,7 @@ def _as_fraction(table: DataFrame, earmarked_total: DataFrame, label_col: str, l
     joined = table.join(earmarked_total, "year", "left")
     return joined.select(
         label_col, "year", safe_ratio(F.col("mnok"), F.col("total_earmarked")).alias("pst_of_earmarked")
-    ).orderBy(label_rank(label_col, labels), "year")
+    ).transform(lambda df: sort_bounded(df, label_rank(label_col, labels), "year"))
 
 
 def oda_climate_type_2levs_pst(two_levels: DataFrame, earmarked_total: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:

@@ -79,6 +79,24 @@ CIM_LIST = T.StructType(
 
 KEY_LIST = T.StructType([T.StructField("agreement_number", T.StringType())])
 
+SHARE_TABLE = T.StructType(
+    [
+        T.StructField("agreement_partner", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("share", T.DecimalType(9, 6)),
+        T.StructField("provisional", T.BooleanType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
+CAPITALISATION_LIST = T.StructType(
+    [
+        T.StructField("agreement_number", T.StringType()),
+        T.StructField("agreement_title", T.StringType()),
+        T.StructField("decision_year", T.IntegerType()),
+    ]
+)
+
 FUND_TABLE = T.StructType(
     [
         T.StructField("year", T.IntegerType()),
@@ -110,3 +128,13 @@ LONG_TABLES = T.StructType(
         T.StructField("value", T.DoubleType()),
     ]
 )
+
+
+# Schemas of the input tables as stored, by table name.
+INPUT_TABLES = {
+    "ledger": LEDGER,
+    "oda_oof_extract": EXTRACT,
+    "imputed_shares": SHARE_TABLE,
+    "cim_agreements": CIM_LIST_TEXT,
+    "capitalisation_agreements": CAPITALISATION_LIST,
+}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from climaid.config import DEFAULT_METHOD, Methodology
 from climaid.operators.membership import join_lookup
+from climaid.operators.tables import sort_bounded
 from climaid.plans import fund as fund_plans
 from climaid.plans import imputed as imputed_plans
 from climaid.plans import report
@@ -34,6 +35,14 @@ from climaid.sources.workspace import materialise, work_folder
 M = DEFAULT_METHOD
 
 
+def _by_year(df: DataFrame) -> DataFrame:
+    return sort_bounded(df, "year")
+
+
+def _by(*cols):
+    return lambda df: sort_bounded(df, *cols)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate_lines(read_table(spark, data_dir, "ledger"), M)
 
@@ -89,39 +98,39 @@ def imputed_multilateral(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earmarked_climate_aid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly net climate aid over all aid-scope lines."""
-    return scopes.earmarked_climate_aid(_lines(spark, data_dir), M).orderBy("year")
+    return scopes.earmarked_climate_aid(_lines(spark, data_dir), M).transform(_by_year)
 
 
 def earmarked_aid_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly total earmarked aid."""
-    return scopes.earmarked_aid_total(_lines(spark, data_dir), M).orderBy("year")
+    return scopes.earmarked_aid_total(_lines(spark, data_dir), M).transform(_by_year)
 
 
 def earmarked_climate_finance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly gross climate finance over aid-scope lines without the window capitalisation."""
-    return scopes.earmarked_climate_finance(_lines(spark, data_dir), M).orderBy("year")
+    return scopes.earmarked_climate_finance(_lines(spark, data_dir), M).transform(_by_year)
 
 
 def fund_climate_investments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly gross climate-weighted investments of the fund."""
-    return scopes.fund_climate_investments(_lines(spark, data_dir), M).orderBy("year")
+    return scopes.fund_climate_investments(_lines(spark, data_dir), M).transform(_by_year)
 
 
 def imputed_multilateral_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly imputed multilateral climate aid from the first year."""
-    return imputed_plans.imputed_multilateral_total(_shares(spark, data_dir), _lines(spark, data_dir), M).orderBy("year")
+    return imputed_plans.imputed_multilateral_total(_shares(spark, data_dir), _lines(spark, data_dir), M).transform(_by_year)
 
 
 def climate_finance_gross_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly imputed multilateral climate finance on gross amounts."""
     return imputed_plans.imputed_multilateral_total(
         _shares(spark, data_dir), _lines(spark, data_dir), M, basis="gross"
-    ).orderBy("year")
+    ).transform(_by_year)
 
 
 def imputed_share_key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partner-years listed more than once in the share table."""
-    return imputed_plans.imputed_share_key_repeats(_shares(spark, data_dir)).orderBy("agreement_partner", "year")
+    return imputed_plans.imputed_share_key_repeats(_shares(spark, data_dir))
 
 
 # --- fund ------------------------------------------------------------------------
@@ -129,34 +138,34 @@ def imputed_share_key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly gross investments of the fund's ordinary portfolio and their mitigation part."""
-    return fund_plans.fund_portfolio(_lines(spark, data_dir), _cim(spark, data_dir), M).orderBy("year")
+    return fund_plans.fund_portfolio(_lines(spark, data_dir), _cim(spark, data_dir), M).transform(_by_year)
 
 
 def fund_mitigation_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-period pooled mitigation share of the fund's ordinary portfolio."""
     portfolio = fund_plans.fund_portfolio(_lines(spark, data_dir), _cim(spark, data_dir), M)
-    return fund_plans.fund_mitigation_share(portfolio).orderBy("year")
+    return fund_plans.fund_mitigation_share(portfolio).transform(_by_year)
 
 
 def fund_capitalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly capital paid into the fund under its listed capitalisation agreements."""
-    return fund_plans.fund_capitalisation(_lines(spark, data_dir), _cap(spark, data_dir), M).orderBy("year")
+    return fund_plans.fund_capitalisation(_lines(spark, data_dir), _cap(spark, data_dir), M).transform(_by_year)
 
 
 def fund_climate_capitalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Climate share of the fund's capitalisation per year."""
     lines = _lines(spark, data_dir)
-    return fund_plans.fund_table(lines, _cim(spark, data_dir), _cap(spark, data_dir), M).orderBy("year")
+    return fund_plans.fund_table(lines, _cim(spark, data_dir), _cap(spark, data_dir), M).transform(_by_year)
 
 
 def fund_cim_investments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly gross investments of the fund's climate window from its cut-over year."""
-    return fund_plans.fund_cim_investments(_lines(spark, data_dir), _cim(spark, data_dir), M).orderBy("year")
+    return fund_plans.fund_cim_investments(_lines(spark, data_dir), _cim(spark, data_dir), M).transform(_by_year)
 
 
 def fund_key_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct agreement numbers of the fund's two lists."""
-    return key_lists_of(_cim(spark, data_dir), _cap(spark, data_dir)).orderBy("list", "agreement_number")
+    return key_lists_of(_cim(spark, data_dir), _cap(spark, data_dir))
 
 
 def fund_list_keys_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,9 +178,7 @@ def fund_list_keys_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger_numbers = read_table(spark, data_dir, "ledger").select(F.col("agreement_number").alias("_n"))
     listed_numbers = keys.select(F.col("agreement_number").alias("_k")).distinct()
     matched = join_lookup(ledger_numbers, listed_numbers, F.col("_n") == F.col("_k"), "left_semi").distinct()
-    return keys.join(matched, keys["agreement_number"] == matched["_n"], "left_anti").orderBy(
-        "list", "agreement_number"
-    )
+    return keys.join(matched, keys["agreement_number"] == matched["_n"], "left_anti")
 
 
 # --- inputs ----------------------------------------------------------------------
@@ -206,7 +213,7 @@ class TableInputs:
 def table_inputs(spark: SparkSession, data_dir: str) -> TableInputs:
     """The summary of the ledger (stored once), the yearly fund table and the yearly
     imputed multilateral total, all computed from the summary."""
-    summary = materialise(summarise_lines(_lines(spark, data_dir), M))
+    summary = materialise(summarise_lines(_lines(spark, data_dir), M), "ledger-summary")
     fund = fund_plans.fund_table(summary, _cim(spark, data_dir), _cap(spark, data_dir), M)
     imputed_total = imputed_plans.imputed_multilateral_total(_shares(spark, data_dir), summary, M)
     return TableInputs(summary, fund, imputed_total)
@@ -347,7 +354,7 @@ def report_inputs(spark: SparkSession, data_dir: str) -> ReportInputs:
 
 def report_aid_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Climate aid per year after 2014 as earmarked, multilateral and total."""
-    return report_inputs(spark, data_dir).by_channel.orderBy("year")
+    return report_inputs(spark, data_dir).by_channel.transform(_by_year)
 
 
 def report_aid_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,20 +369,20 @@ def report_aid_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_oda_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total net ODA per year after 2014 from the second extract."""
-    return report.total_oda_by_year(read_table(spark, data_dir, "oda_oof_extract"), M).orderBy("year")
+    return report.total_oda_by_year(read_table(spark, data_dir, "oda_oof_extract"), M).transform(_by_year)
 
 
 def report_share_of_oda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total climate aid as a percentage of total ODA per year."""
     r = report_inputs(spark, data_dir)
     total = report.total_oda_by_year(read_table(spark, data_dir, "oda_oof_extract"), M)
-    return report.report_share_of_oda(total, r.oda_climate, M).orderBy("year")
+    return report.report_share_of_oda(total, r.oda_climate, M).transform(_by_year)
 
 
 def report_objective_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adaptation and mitigation climate aid after 2014 in whole millions."""
-    return report.report_objective_amounts(report_inputs(spark, data_dir).two_levels, M).orderBy(
-        "climate_aid_type", "year"
+    return report.report_objective_amounts(report_inputs(spark, data_dir).two_levels, M).transform(
+        _by("climate_aid_type", "year")
     )
 
 
@@ -383,13 +390,13 @@ def report_objective_share_of_climate(spark: SparkSession, data_dir: str) -> Dat
     """Each objective as a percentage of earmarked climate aid."""
     r = report_inputs(spark, data_dir)
     amounts = report.report_objective_amounts(r.two_levels, M)
-    return report.report_objective_share_of_climate(amounts, r.by_channel).orderBy("climate_aid_type", "year")
+    return report.report_objective_share_of_climate(amounts, r.by_channel).transform(_by("climate_aid_type", "year"))
 
 
 def report_objective_share_of_earmarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each objective as a percentage of total earmarked aid."""
-    return report.report_objective_share_of_earmarked(report_inputs(spark, data_dir).two_levels_pst, M).orderBy(
-        "climate_aid_type", "year"
+    return report.report_objective_share_of_earmarked(report_inputs(spark, data_dir).two_levels_pst, M).transform(
+        _by("climate_aid_type", "year")
     )
 
 
@@ -397,7 +404,7 @@ def report_finance_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Climate finance per year after 2014 as earmarked, multilateral and total."""
     t = table_inputs(spark, data_dir)
     finance = table_plans.climate_finance(t.lines, t.imputed_total, M)
-    return report.report_finance_by_channel(finance, M).orderBy("year")
+    return report.report_finance_by_channel(finance, M).transform(_by_year)
 
 
 def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
