@@ -14,6 +14,7 @@ started again - or run twice - leaves the same tables:
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaid.config import DEFAULT_METHOD, PUBLISHED_TABLES, Methodology
-from climaid.operators.tables import label_rank, sort_bounded
+from climaid.operators.tables import label_rank, sort_bounded, wide_by_year
 from climaid.plans.fund import fund_table
 from climaid.plans.imputed import imputed_multilateral, imputed_total_from_table
 from climaid.plans.lines import climate_lines, summarise_lines
@@ -30,7 +31,7 @@ from climaid.plans.scopes import earmarked_aid_total
 from climaid.schemas import FUND_TABLE, IMPUTED_TABLE
 from climaid.sources.ledger import ingest_ledger
 from climaid.sources.lists import read_cim_list_csv, read_key_list
-from climaid.sources.publish import publish_wide, write_table
+from climaid.sources.publish import write_table
 from climaid.sources.workspace import materialise
 
 
@@ -183,13 +184,15 @@ def publish_climate_tables(
     imputed_path: str,
     publish_root: str,
     method: Methodology = DEFAULT_METHOD,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Build the eight tables from the stored fund and imputed tables and the ledger,
     publish each wide at ``{publish_root}/{name}`` (replacing the previous version)
     and return them long.
 
     The ledger is read once: one aggregated pass (``summarise_lines``) is stored and
-    every table is computed from it.
+    every table is computed from it.  The long tables are stored once too; the eight
+    wide tables are then written from them by concurrent jobs.
     """
     summary = materialise(summarise_lines(climate_lines(ledger, method), method), "ledger-summary")
     fund = spark.read.schema(FUND_TABLE).parquet(fund_path)
@@ -197,12 +200,20 @@ def publish_climate_tables(
     tables = build_tables(summary, fund, imputed_total_from_table(imputed, method), method)
     long = materialise(long_tables(tables, method), "published-long")
     specs = table_specs(method)
-    for name in PUBLISHED_TABLES:
+    years: dict[str, list[int]] = {}
+    for row in long.select("table_name", "year").distinct().collect():
+        years.setdefault(row["table_name"], []).append(row["year"])
+
+    def publish(name: str) -> None:
         spec = specs[name]
         part = long.where(F.col("table_name") == F.lit(name)).select(
             F.col("row_label").alias(spec.label_col), "year", F.col("value").alias(spec.value_col)
         )
-        publish_wide(part, f"{publish_root}/{name}", spec.label_col, spec.value_col, spec.labels)
+        wide = wide_by_year(part, spec.label_col, spec.value_col, years.get(name, []), spec.labels)
+        write_table(wide.coalesce(1), f"{publish_root}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        list(pool.map(publish, PUBLISHED_TABLES))
     return sort_bounded(long, "_table_rank", "_label_rank", "year").drop("_table_rank", "_label_rank")
 
 
