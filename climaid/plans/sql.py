@@ -41,7 +41,7 @@ FROM (
   SELECT *, greatest(wa, wm) AS w FROM (
     SELECT year, agreement_number, agreement_partner, extending_agency, type_of_flow, type_of_agreement,
       type_of_assistance, recipient_country, recipient_region, main_sector, disbursed_mill_nok,
-      amounts_extended_1000_nok,
+      amounts_extended_1000_nok, registered_at,
       disbursed_nok AS net_nok,
       CASE WHEN amounts_extended_1000_nok < 0 THEN 0 ELSE amounts_extended_1000_nok * 1000 END AS gross_nok,
       CAST(disbursed_mill_nok AS DECIMAL(28,10)) AS mill_nok,
@@ -523,3 +523,19 @@ CLIMATE_AID_BY_AGREEMENT_SQL = _breakdown("agreement_number", _AID_LINES, _AID_B
 CLIMATE_AID_BY_ASSISTANCE_TYPE_SQL = _breakdown("type_of_assistance, climate_aid_type", _AID_LINES, _AID_BREAKDOWN)
 CLIMATE_FINANCE_BY_RECIPIENT_SQL = _breakdown("recipient_country", _FINANCE_TYPE_LINES, _FINANCE_BREAKDOWN)
 CLIMATE_FINANCE_BY_PARTNER_SQL = _breakdown("agreement_partner", _FINANCE_TYPE_LINES, _FINANCE_BREAKDOWN)
+
+CLIMATE_AID_VINTAGES_SQL = f"""
+WITH v AS (
+  SELECT year, greatest(year(registered_at), year) AS registered_by,
+    sum(net_climate_nok) AS s, count(*) - count(net_climate_nok) AS nn, count(*) AS n
+  FROM ({CLIMATE_LINES_SQL})
+  WHERE {_AID_WHERE}
+  GROUP BY 1, 2
+)
+SELECT year, CAST(registered_by AS INTEGER) AS registered_by,
+  CASE WHEN sum(nn) OVER w = 0 THEN {_mnok('sum(s) OVER w')} END AS mnok,
+  CAST(sum(n) OVER w AS BIGINT) AS lines_registered
+FROM v
+WINDOW w AS (PARTITION BY year ORDER BY registered_by ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+ORDER BY year, registered_by
+"""

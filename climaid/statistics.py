@@ -25,6 +25,8 @@ from climaid.plans import report
 from climaid.plans import scopes
 from climaid.plans import tables as table_plans
 from climaid.plans.breakdowns import climate_aid_by, climate_finance_by
+from climaid.plans import vintages as vintage_plans
+from climaid.streaming.yearly import start_yearly_climate_aid
 from climaid.plans.jobs import RunLayout, publish_climate_tables, run_fund_job, run_imputed_job
 from climaid.plans.lines import climate_lines, ledger_climate_columns, summarise_lines
 from climaid.sources.ledger import ingest_ledger, normalise_headers
@@ -333,6 +335,26 @@ def climate_finance_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate_finance_by(_lines(spark, data_dir), ["agreement_partner"], M)
 
 
+# --- registration vintages and incremental totals --------------------------------
+
+
+def climate_aid_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Climate aid per statistics year as known by the end of each registration year."""
+    lines = climate_lines(read_table(spark, data_dir, "ledger"), M)
+    return vintage_plans.climate_aid_vintages(lines, M).transform(_by("year", "registered_by"))
+
+
+def earmarked_climate_aid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly net climate aid maintained by a streaming query over the ledger files
+    (read once, until no file is left), returned from its snapshot table."""
+    folder = run_folder(spark, data_dir, "earmarked_climate_aid_stream")
+    query = start_yearly_climate_aid(
+        spark, data_dir, f"{folder}/snapshot", f"{folder}/checkpoint", file_pattern="ledger.parquet"
+    )
+    query.awaitTermination()
+    return spark.read.schema("year int, mnok double").parquet(f"{folder}/snapshot").transform(_by_year)
+
+
 # --- report ----------------------------------------------------------------------
 
 

@@ -67,6 +67,8 @@ PAIRS = {
     "report_finance_by_channel": (S.report_finance_by_channel, Q.REPORT_FINANCE_BY_CHANNEL_SQL),
     "headline_totals": (S.headline_totals, Q.HEADLINE_TOTALS_SQL),
     "headline_objectives": (S.headline_objectives, Q.HEADLINE_OBJECTIVES_SQL),
+    "climate_aid_vintages": (S.climate_aid_vintages, Q.CLIMATE_AID_VINTAGES_SQL),
+    "earmarked_climate_aid_stream": (S.earmarked_climate_aid_stream, Q.EARMARKED_CLIMATE_AID_SQL),
 }
 
 # Published tables whose row order is part of the result.
@@ -82,6 +84,7 @@ ORDERED = {
     "climate_finance_type_3levs",
     "climate_tables_publish",
     "report_aid_table",
+    "climate_aid_vintages",
 }
 
 FOLDERS = ["sf0.001", "odd"]
