@@ -16,7 +16,7 @@ from climaid.operators.membership import (
     drop_listed,
 )
 from climaid.operators.periods import pooled_two_period_ratio, latest_rows
-from climaid.operators.tables import label_year_table, strict_union_sum, wide_by_year
+from climaid.operators.tables import label_rank, label_year_table, sort_bounded, strict_union_sum, wide_by_year
 
 __all__ = [
     "LINES",
@@ -31,7 +31,9 @@ __all__ = [
     "drop_listed",
     "pooled_two_period_ratio",
     "latest_rows",
+    "label_rank",
     "label_year_table",
+    "sort_bounded",
     "strict_union_sum",
     "wide_by_year",
 ]

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaid.config import DEFAULT_METHOD, Methodology
+from climaid.config import DEFAULT_METHOD
 from climaid.operators.membership import join_lookup
 from climaid.operators.tables import sort_bounded
 from climaid.plans import fund as fund_plans
@@ -177,9 +177,9 @@ def fund_list_keys_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     then matched against the small list, so the list is never joined to raw lines.
     """
     keys = key_lists_of(_cim(spark, data_dir), _cap(spark, data_dir))
-    ledger_numbers = read_table(spark, data_dir, "ledger").select(F.col("agreement_number").alias("_n"))
-    listed_numbers = keys.select(F.col("agreement_number").alias("_k")).distinct()
-    matched = join_lookup(ledger_numbers, listed_numbers, F.col("_n") == F.col("_k"), "left_semi").distinct()
+    ledger_numbers = read_table(spark, data_dir, "ledger").select(F.col("agreement_number").alias("_n")).distinct()
+    listed_numbers = keys.select(F.col("agreement_number").alias("_k"))
+    matched = join_lookup(ledger_numbers, listed_numbers, F.col("_n") == F.col("_k"), "left_semi")
     return keys.join(matched, keys["agreement_number"] == matched["_n"], "left_anti")
 
 

@@ -15,10 +15,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
 def _sortable(row):
     out = []
     for v in row:
