@@ -358,20 +358,54 @@ def earmarked_climate_aid_stream(spark: SparkSession, data_dir: str) -> DataFram
 # --- report ----------------------------------------------------------------------
 
 
-@dataclass(frozen=True)
 class ReportInputs:
-    oda_climate: DataFrame
-    two_levels: DataFrame
-    two_levels_pst: DataFrame
-    by_channel: DataFrame
+    """The tables the report datasets start from, each built on first use from one
+    stored summary of the ledger.  The two base tables are stored as well (they are
+    a few dozen rows), so datasets that read them several times - the headline
+    figures read each one up to six times - do not recompute them."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+        self._cache: dict[str, DataFrame] = {}
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = build()
+        return self._cache[name]
+
+    @property
+    def tables(self) -> TableInputs:
+        return self._get("inputs", lambda: table_inputs(self._spark, self._data_dir))
+
+    @property
+    def oda_climate(self) -> DataFrame:
+        t = self.tables
+        return self._get(
+            "oda", lambda: materialise(table_plans.oda_climate(t.lines, t.fund, t.imputed_total, M), "oda-climate")
+        )
+
+    @property
+    def two_levels(self) -> DataFrame:
+        t = self.tables
+        return self._get(
+            "two", lambda: materialise(table_plans.oda_climate_type_2levs(t.lines, t.fund, M), "objectives")
+        )
+
+    @property
+    def two_levels_pst(self) -> DataFrame:
+        t = self.tables
+        return self._get(
+            "pst",
+            lambda: table_plans.oda_climate_type_2levs_pst(self.two_levels, scopes.earmarked_aid_total(t.lines, M), M),
+        )
+
+    @property
+    def by_channel(self) -> DataFrame:
+        return self._get("channel", lambda: report.report_aid_by_channel(self.oda_climate, M))
 
 
 def report_inputs(spark: SparkSession, data_dir: str) -> ReportInputs:
-    t = table_inputs(spark, data_dir)
-    oda = table_plans.oda_climate(t.lines, t.fund, t.imputed_total, M)
-    two = table_plans.oda_climate_type_2levs(t.lines, t.fund, M)
-    pst = table_plans.oda_climate_type_2levs_pst(two, scopes.earmarked_aid_total(t.lines, M), M)
-    return ReportInputs(oda, two, pst, report.report_aid_by_channel(oda, M))
+    return ReportInputs(spark, data_dir)
 
 
 def report_aid_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
