@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def snake_case(name: str) -> str:
@@ -60,3 +61,14 @@ def whole_number_text(value: Column) -> Column:
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(
         F.floor(value).cast("bigint").cast("string")
     )
+
+
+def round_numeric_columns(df: DataFrame, digits: int, keep: tuple[str, ...] = ("year",)) -> DataFrame:
+    """Round every numeric column half to even, leaving key columns such as the year."""
+    cols = [
+        round_half_even(F.col(f"`{f.name}`"), digits).alias(f.name)
+        if isinstance(f.dataType, NumericType) and f.name not in keep
+        else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)

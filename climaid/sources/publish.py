@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from climaid.operators.tables import wide_by_year
 
@@ -28,3 +29,21 @@ def publish_wide(
     wide = wide_by_year(long, label_col, value_col, years, labels)
     write_table(wide.coalesce(1), path)
     return wide
+
+
+def read_published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one published (wide) table back."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Store an intermediate as comma-separated text with a header, missing values
+    written as ``NA``, replacing the previous version.  Text is written as given."""
+    df.write.mode("overwrite").options(
+        header="true", nullValue="NA", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    ).csv(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a comma-separated intermediate under ``schema`` (header row, ``NA`` is missing)."""
+    return spark.read.schema(schema).options(header="true", nullValue="NA", enforceSchema="false").csv(path)
