@@ -65,9 +65,15 @@ def run_fund_job(
     capitalisation: DataFrame,
     target: str,
     method: Methodology = DEFAULT_METHOD,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
-    """Compute the yearly fund table, store it at ``target`` and return the stored rows."""
-    table = fund_table(climate_lines(ledger, method), cim, capitalisation, method)
+    """Compute the yearly fund table, store it at ``target`` and return the stored rows.
+
+    With a stored ledger ``summary`` the table is computed from it instead of the
+    ledger lines (the two give the same table), saving a pass over the ledger.
+    """
+    lines = summary if summary is not None else climate_lines(ledger, method)
+    table = fund_table(lines, cim, capitalisation, method)
     write_table(table.coalesce(1), target)
     return sort_bounded(spark.read.schema(FUND_TABLE).parquet(target), "year")
 
@@ -101,6 +107,30 @@ def run_imputed_job(
     return spark.read.schema(IMPUTED_TABLE).parquet(target)
 
 
+def store_summary(ledger: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
+    """One aggregated pass over the ledger, stored in the shared folder."""
+    return materialise(summarise_lines(climate_lines(ledger, method), method), "ledger-summary")
+
+
+def run_fund_and_imputed_jobs(
+    spark: SparkSession,
+    ledger: DataFrame,
+    summary: DataFrame,
+    cim: DataFrame,
+    capitalisation: DataFrame,
+    shares: DataFrame,
+    layout: "RunLayout",
+    method: Methodology = DEFAULT_METHOD,
+) -> None:
+    """The fund job (from the stored summary) and the imputed job (from the ledger
+    lines) are independent; they run as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fund = pool.submit(run_fund_job, spark, ledger, cim, capitalisation, layout.fund, method, summary)
+        imputed = pool.submit(run_imputed_job, spark, shares, ledger, layout.imputed, method)
+        fund.result()
+        imputed.result()
+
+
 @dataclass(frozen=True)
 class TableSpec:
     label_col: str
@@ -185,6 +215,7 @@ def publish_climate_tables(
     publish_root: str,
     method: Methodology = DEFAULT_METHOD,
     parallel_writes: int = 4,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Build the eight tables from the stored fund and imputed tables and the ledger,
     publish each wide at ``{publish_root}/{name}`` (replacing the previous version)
@@ -192,9 +223,11 @@ def publish_climate_tables(
 
     The ledger is read once: one aggregated pass (``summarise_lines``) is stored and
     every table is computed from it.  The long tables are stored once too; the eight
-    wide tables are then written from them by concurrent jobs.
+    wide tables are then written from them by concurrent jobs.  Pass the ``summary``
+    when it is already stored (see ``store_summary``).
     """
-    summary = materialise(summarise_lines(climate_lines(ledger, method), method), "ledger-summary")
+    if summary is None:
+        summary = store_summary(ledger, method)
     fund = spark.read.schema(FUND_TABLE).parquet(fund_path)
     imputed = spark.read.schema(IMPUTED_TABLE).parquet(imputed_path)
     tables = build_tables(summary, fund, imputed_total_from_table(imputed, method), method)
@@ -229,8 +262,14 @@ def run_climate_statistics(
     method: Methodology = DEFAULT_METHOD,
 ) -> DataFrame:
     """Run every step in order from the raw inputs and return the published tables
-    in long form.  ``read_shares`` reads the share table (e.g. ``read_share_table``)."""
+    in long form.  ``read_shares`` reads the share table (e.g. ``read_share_table``).
+
+    The ledger is read twice after loading: once for the stored summary (fund job and
+    tables) and once for the line-level imputed table.
+    """
     ledger = ingest_ledger(spark, ledger_source, layout.ledger, ledger_format)
-    run_fund_job_from_files(spark, ledger, cim_csv, capitalisation_path, layout.fund, capitalisation_format, method)
-    run_imputed_job(spark, read_shares(), ledger, layout.imputed, method)
-    return publish_climate_tables(spark, ledger, layout.fund, layout.imputed, layout.published, method)
+    summary = store_summary(ledger, method)
+    cim = read_cim_list_csv(spark, cim_csv)
+    capitalisation = read_key_list(spark, capitalisation_path, capitalisation_format)
+    run_fund_and_imputed_jobs(spark, ledger, summary, cim, capitalisation, read_shares(), layout, method)
+    return publish_climate_tables(spark, ledger, layout.fund, layout.imputed, layout.published, method, summary=summary)

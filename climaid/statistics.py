@@ -27,7 +27,7 @@ from climaid.plans import tables as table_plans
 from climaid.plans.breakdowns import climate_aid_by, climate_finance_by
 from climaid.plans import vintages as vintage_plans
 from climaid.streaming.yearly import start_yearly_climate_aid
-from climaid.plans.jobs import RunLayout, publish_climate_tables, run_fund_job, run_imputed_job
+from climaid.plans.jobs import RunLayout, publish_climate_tables, run_fund_and_imputed_jobs, store_summary
 from climaid.plans.lines import climate_lines, ledger_climate_columns, summarise_lines
 from climaid.sources.ledger import ingest_ledger, normalise_headers
 from climaid.sources.lists import fund_key_lists as key_lists_of, parse_cim_list
@@ -282,9 +282,11 @@ def climate_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     (wide, one column per year) and return them long."""
     layout = RunLayout(run_folder(spark, data_dir, "climate_tables_publish"))
     ledger = read_table(spark, data_dir, "ledger")
-    run_fund_job(spark, ledger, _cim(spark, data_dir), _cap(spark, data_dir), layout.fund, M)
-    run_imputed_job(spark, _shares(spark, data_dir), ledger, layout.imputed, M)
-    return publish_climate_tables(spark, ledger, layout.fund, layout.imputed, layout.published, M)
+    summary = store_summary(ledger, M)
+    run_fund_and_imputed_jobs(
+        spark, ledger, summary, _cim(spark, data_dir), _cap(spark, data_dir), _shares(spark, data_dir), layout, M
+    )
+    return publish_climate_tables(spark, ledger, layout.fund, layout.imputed, layout.published, M, summary=summary)
 
 
 # --- breakdowns ------------------------------------------------------------------
