@@ -5,6 +5,7 @@ from climaid.functions.expressions import (
     decimal_comma_text,
     safe_ratio,
     round_half_even,
+    round_numeric_columns,
     snake_case,
     whole_number_text,
 )
@@ -15,6 +16,7 @@ __all__ = [
     "decimal_comma_text",
     "safe_ratio",
     "round_half_even",
+    "round_numeric_columns",
     "snake_case",
     "whole_number_text",
     "marker_weight",

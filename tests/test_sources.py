@@ -110,9 +110,16 @@ def test_share_table_over_jdbc(spark, monkeypatch):
     df.write.jdbc(url + ";create=true", "SHARES", mode="overwrite", properties=props)
     got = read_share_table(spark, url, "SHARES", "SHARES_TEST_USER", "SHARES_TEST_PASSWORD", driver=driver)
     assert got.columns == ["agreement_partner", "year", "share"]
-    assert sorted((tuple(r) for r in got.collect()), key=str) == sorted(
+    expected = sorted(
         [("MULTI-1", 2021, Decimal("0.250000")), ("MULTI-1", 2021, Decimal("0.250000")), (None, 2022, None)], key=str
     )
+    assert sorted((tuple(r) for r in got.collect()), key=str) == expected
+    split = read_share_table(
+        spark, url, "SHARES", "SHARES_TEST_USER", "SHARES_TEST_PASSWORD", driver=driver,
+        year_range=(2021, 2022), num_partitions=2,
+    )
+    assert split.rdd.getNumPartitions() == 2
+    assert sorted((tuple(r) for r in split.collect()), key=str) == expected
 
 
 def test_publish_wide_orders_labels_and_years(spark, tmp_path):
