@@ -524,12 +524,13 @@ CLIMATE_AID_BY_ASSISTANCE_TYPE_SQL = _breakdown("type_of_assistance, climate_aid
 CLIMATE_FINANCE_BY_RECIPIENT_SQL = _breakdown("recipient_country", _FINANCE_TYPE_LINES, _FINANCE_BREAKDOWN)
 CLIMATE_FINANCE_BY_PARTNER_SQL = _breakdown("agreement_partner", _FINANCE_TYPE_LINES, _FINANCE_BREAKDOWN)
 
-CLIMATE_AID_VINTAGES_SQL = f"""
+def _vintages(where: str, measure: str) -> str:
+    return f"""
 WITH v AS (
   SELECT year, greatest(year(registered_at), year) AS registered_by,
-    sum(net_climate_nok) AS s, count(*) - count(net_climate_nok) AS nn, count(*) AS n
+    sum({measure}) AS s, count(*) - count({measure}) AS nn, count(*) AS n
   FROM ({CLIMATE_LINES_SQL})
-  WHERE {_AID_WHERE}
+  WHERE {where}
   GROUP BY 1, 2
 )
 SELECT year, CAST(registered_by AS INTEGER) AS registered_by,
@@ -539,3 +540,7 @@ FROM v
 WINDOW w AS (PARTITION BY year ORDER BY registered_by ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ORDER BY year, registered_by
 """
+
+
+CLIMATE_AID_VINTAGES_SQL = _vintages(_AID_WHERE, "net_climate_nok")
+CLIMATE_FINANCE_VINTAGES_SQL = _vintages(f"{_FINANCE_WHERE} AND {_NOT_WINDOW}", "gross_climate_nok")

@@ -13,9 +13,29 @@ from pyspark.sql import functions as F
 
 from climaid.config import DEFAULT_METHOD, Methodology
 from climaid.operators.partials import mnok, nulls_of, sum_partials
-from climaid.plans.scopes import aid_scope
+from climaid.plans.scopes import aid_scope, finance_type_lines
 
-MEASURE = "net_climate_nok"
+
+def vintages(scoped: DataFrame, measure: str) -> DataFrame:
+    """``(year, registered_by, mnok, lines_registered)`` of ``measure`` over already
+    scoped climate lines, cumulated over registration years within each statistics
+    year (see ``climate_aid_vintages``)."""
+    dated = scoped.withColumn("registered_by", F.greatest(F.year("registered_at"), F.col("year")))
+    per_vintage = sum_partials(dated, ["year", "registered_by"], [measure])
+    upto = Window.partitionBy("year").orderBy("registered_by").rowsBetween(Window.unboundedPreceding, 0)
+    nulls = nulls_of(measure)
+    return per_vintage.select(
+        "year",
+        "registered_by",
+        mnok(F.when(F.sum(nulls).over(upto) == 0, F.sum(measure).over(upto))).alias("mnok"),
+        F.sum("n_lines").over(upto).alias("lines_registered"),
+    )
+
+
+def climate_finance_vintages(lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
+    """Gross climate finance (finance scope without the climate-window capitalisation)
+    per statistics year as known by the end of each registration year."""
+    return vintages(finance_type_lines(lines, method), "gross_climate_nok")
 
 
 def climate_aid_vintages(lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
@@ -28,15 +48,4 @@ def climate_aid_vintages(lines: DataFrame, method: Methodology = DEFAULT_METHOD)
     The cumulative window runs per statistics year over its registration years, so a
     partition holds one row per registration year.
     """
-    scoped = aid_scope(lines, method).withColumn(
-        "registered_by", F.greatest(F.year("registered_at"), F.col("year"))
-    )
-    per_vintage = sum_partials(scoped, ["year", "registered_by"], [MEASURE])
-    upto = Window.partitionBy("year").orderBy("registered_by").rowsBetween(Window.unboundedPreceding, 0)
-    nulls = nulls_of(MEASURE)
-    return per_vintage.select(
-        "year",
-        "registered_by",
-        mnok(F.when(F.sum(nulls).over(upto) == 0, F.sum(MEASURE).over(upto))).alias("mnok"),
-        F.sum("n_lines").over(upto).alias("lines_registered"),
-    )
+    return vintages(aid_scope(lines, method), "net_climate_nok")

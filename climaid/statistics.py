@@ -346,6 +346,12 @@ def climate_aid_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintage_plans.climate_aid_vintages(lines, M).transform(_by("year", "registered_by"))
 
 
+def climate_finance_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross climate finance per statistics year as known by the end of each registration year."""
+    lines = climate_lines(read_table(spark, data_dir, "ledger"), M)
+    return vintage_plans.climate_finance_vintages(lines, M).transform(_by("year", "registered_by"))
+
+
 def earmarked_climate_aid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly net climate aid maintained by a streaming query over the ledger files
     (read once, until no file is left), returned from its snapshot table."""

@@ -68,6 +68,7 @@ PAIRS = {
     "headline_totals": (S.headline_totals, Q.HEADLINE_TOTALS_SQL),
     "headline_objectives": (S.headline_objectives, Q.HEADLINE_OBJECTIVES_SQL),
     "climate_aid_vintages": (S.climate_aid_vintages, Q.CLIMATE_AID_VINTAGES_SQL),
+    "climate_finance_vintages": (S.climate_finance_vintages, Q.CLIMATE_FINANCE_VINTAGES_SQL),
     "earmarked_climate_aid_stream": (S.earmarked_climate_aid_stream, Q.EARMARKED_CLIMATE_AID_SQL),
 }
 
@@ -85,6 +86,7 @@ ORDERED = {
     "climate_tables_publish",
     "report_aid_table",
     "climate_aid_vintages",
+    "climate_finance_vintages",
 }
 
 FOLDERS = ["sf0.001", "odd"]
