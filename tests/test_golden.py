@@ -208,24 +208,24 @@ def test_complete_objectives_keep_mitigation(spark, golden_dir):
 
 
 def test_report_values(spark, golden_dir):
-    r1 = {r["year"]: (r["earmarked"], r["multilateral"], r["total"]) for r in S.report_aid_by_channel(spark, golden_dir).collect()}
-    assert r1 == {2021: (255, 50, 305), 2022: (1244, None, 1244), 2023: (None, None, 100)}
+    by_channel = {r["year"]: (r["earmarked"], r["multilateral"], r["total"]) for r in S.report_aid_by_channel(spark, golden_dir).collect()}
+    assert by_channel == {2021: (255, 50, 305), 2022: (1244, None, 1244), 2023: (None, None, 100)}
     assert_years(by_year(S.total_oda_by_year(spark, golden_dir), "total_oda"), {2021: 550, 2022: 1650, 2023: 100})
     assert by_year(S.report_share_of_oda(spark, golden_dir), "aid_pst") == {2021: 55.5, 2022: 75.4, 2023: 100.0}
-    r7 = {(r["climate_aid_type"], r["year"]): r["pst_of_earmarked_climate"]
+    of_climate = {(r["climate_aid_type"], r["year"]): r["pst_of_earmarked_climate"]
           for r in S.report_objective_share_of_climate(spark, golden_dir).collect()}
-    assert r7 == {
+    assert of_climate == {
         ("Tilpasning", 2021): 23.5, ("Utslippsreduksjon", 2021): 107.8,
         ("Tilpasning", 2022): 8.0, ("Utslippsreduksjon", 2022): 92.0,
         ("Tilpasning", 2023): None, ("Utslippsreduksjon", 2023): None,
     }
-    r8 = {(r["climate_aid_type"], r["year"]): r["pst"] for r in S.report_objective_share_of_earmarked(spark, golden_dir).collect()}
-    assert r8 == {
+    of_earmarked = {(r["climate_aid_type"], r["year"]): r["pst"] for r in S.report_objective_share_of_earmarked(spark, golden_dir).collect()}
+    assert of_earmarked == {
         ("Tilpasning", 2021): 17.1, ("Utslippsreduksjon", 2021): 78.6,
         ("Tilpasning", 2022): 6.1, ("Utslippsreduksjon", 2022): 69.3,
         ("Tilpasning", 2023): 40.0, ("Utslippsreduksjon", 2023): None,
     }
-    r9 = {r["year"]: (r["earmarked"], r["multilateral"], r["total"]) for r in S.report_finance_by_channel(spark, golden_dir).collect()}
-    assert r9 == {2021: (300, 50, 350), 2022: (800, None, 800), 2023: (200, None, 200)}
+    finance_by_channel = {r["year"]: (r["earmarked"], r["multilateral"], r["total"]) for r in S.report_finance_by_channel(spark, golden_dir).collect()}
+    assert finance_by_channel == {2021: (300, 50, 350), 2022: (800, None, 800), 2023: (200, None, 200)}
     assert [tuple(r) for r in S.headline_totals(spark, golden_dir).collect()] == [(2023, "0,1", None, None, "100")]
     assert [tuple(r) for r in S.headline_objectives(spark, golden_dir).collect()] == [(40.0, None, None, None, 40.0, None)]

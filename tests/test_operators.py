@@ -39,11 +39,11 @@ def test_marker_weights_and_types(spark):
 def test_rounding_and_text(spark):
     df = spark.createDataFrame([(0.5,), (1.5,), (2.5,), (-0.04,), (6.3,), (7.0,), (-0.4,), (55.5,), (None,)], "x double")
     got = df.select(
-        round_half_even(F.col("x"), 0).alias("r0"),
+        round_half_even(F.col("x"), 0).alias("whole"),
         decimal_comma_text(round_half_even(F.col("x"), 1)).alias("t"),
         whole_number_text(round_half_even(F.col("x"), 0)).alias("w"),
     ).collect()
-    assert [r.r0 for r in got] == [0.0, 2.0, 2.0, -0.0, 6.0, 7.0, -0.0, 56.0, None]
+    assert [r.whole for r in got] == [0.0, 2.0, 2.0, -0.0, 6.0, 7.0, -0.0, 56.0, None]
     assert [r.t for r in got] == ["0,5", "1,5", "2,5", "0", "6,3", "7", "-0,4", "55,5", None]
     assert [r.w for r in got] == ["0", "2", "2", "0", "6", "7", "0", "56", None]
 
