@@ -141,16 +141,20 @@ def summarise_lines(lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> D
     its size is bounded by years x categories x (multilateral partners + fund
     agreements), not by the number of ledger lines.
     """
+    # Written on the delivered columns, without null-to-false wrappers, so the whole
+    # condition translates into a Parquet filter (a null comparison fails a filter
+    # and a CASE condition alike).
     oda = F.col("type_of_flow") == F.lit(method.oda)
     oof = F.col("type_of_flow") == F.lit(method.oof)
-    core = oda & F.col("agreement_ok") & (F.col("type_of_assistance") == F.lit(method.core_contributions))
-    core = F.coalesce(core, F.lit(False))
-    scoped = F.coalesce(
-        (F.col("year") >= method.first_year) & (oda | (oof & F.col("fund_agency"))), F.lit(False)
+    fund_agency = F.col("extending_agency") == F.lit(method.fund_name)
+    core = (
+        oda
+        & (F.col("type_of_agreement") != F.lit(method.framework_agreement))
+        & (F.col("type_of_assistance") == F.lit(method.core_contributions))
     )
-    keep_agreement = F.coalesce(
-        (oof & F.col("fund_agency") & (F.col("year") >= method.cim_cutover_year)) | (oda & F.col("fund_partner")),
-        F.lit(False),
+    scoped = (F.col("year") >= method.first_year) & (oda | (oof & fund_agency))
+    keep_agreement = (oof & fund_agency & (F.col("year") >= method.cim_cutover_year)) | (
+        oda & (F.col("agreement_partner") == F.lit(method.fund_name))
     )
     rows = lines.where(core | scoped).withColumns(
         {

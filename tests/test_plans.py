@@ -36,9 +36,12 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
         assert unused not in read_schema
 
 
-def test_summary_reads_the_ledger_once(spark, small_dir):
+def test_summary_reads_the_ledger_once_with_its_filter_pushed(spark, small_dir):
     summary = summarise_lines(climate_lines(read_table(spark, small_dir, "ledger")))
-    assert executed_plan(summary).count("ledger.parquet") == 1
+    plan = executed_plan(summary)
+    assert plan.count("ledger.parquet") == 1
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "PushedFilters: [Or(" in scan
 
 
 def test_summary_gives_the_same_yearly_statistics_as_lines(spark, small_dir):
