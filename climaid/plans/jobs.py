@@ -1,14 +1,16 @@
 """The jobs that produce the stored and published tables.
 
-A run is four steps, each replacing its output, so a run stopped at any point and
-started again - or run twice - leaves the same tables:
+A run is these steps, each replacing its output (stored intermediates go to new
+folders), so a run stopped at any point and started again - or run twice - leaves
+the same tables:
 
 1. load the ledger delivery under the explicit schema and store it typed;
-2. the fund job: yearly fund table from the ledger and the fund's two agreement lists;
-3. the imputed job: line-level imputed multilateral table from the share table and
-   the ledger;
-4. publish the eight tables, built from the stored fund and imputed tables and one
-   aggregated pass over the ledger.
+2. store one aggregated pass over the ledger (the summary every table reads);
+3. the fund job - yearly fund table from the summary and the fund's two agreement
+   lists - and the imputed job - line-level imputed multilateral table from the
+   share table and the ledger - run concurrently;
+4. publish the eight tables, built from the stored fund and imputed tables and the
+   summary.
 """
 
 from __future__ import annotations
