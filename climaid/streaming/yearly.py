@@ -30,8 +30,9 @@ def yearly_climate_aid_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming yearly net climate aid (``year, mnok``) over ledger files landing in
-    ``landing``; ``file_pattern`` restricts which file names are read."""
-    reader = spark.readStream.schema(LEDGER)
+    ``landing`` or in folders below it (one per delivery, say); ``file_pattern``
+    restricts which file names are read."""
+    reader = spark.readStream.schema(LEDGER).option("recursiveFileLookup", "true")
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
