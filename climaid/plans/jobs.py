@@ -76,7 +76,7 @@ def run_fund_job(
     """
     lines = summary if summary is not None else climate_lines(ledger, method)
     table = fund_table(lines, cim, capitalisation, method)
-    write_table(table.coalesce(1), target)
+    write_table(table.coalesce(1), target)  # one row per year: a single small file
     return sort_bounded(spark.read.schema(FUND_TABLE).parquet(target), "year")
 
 
@@ -245,7 +245,7 @@ def publish_climate_tables(
             F.col("row_label").alias(spec.label_col), "year", F.col("value").alias(spec.value_col)
         )
         wide = wide_by_year(part, spec.label_col, spec.value_col, years.get(name, []), spec.labels)
-        write_table(wide.coalesce(1), f"{publish_root}/{name}")
+        write_table(wide.coalesce(1), f"{publish_root}/{name}")  # a row per label: one small file
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         list(pool.map(publish, PUBLISHED_TABLES))

@@ -27,7 +27,7 @@ def publish_wide(
     which is one row per label and year, so the lookup is bounded by the calendar."""
     years = [r[0] for r in long.select("year").distinct().collect()]
     wide = wide_by_year(long, label_col, value_col, years, labels)
-    write_table(wide.coalesce(1), path)
+    write_table(wide.coalesce(1), path)  # a row per label: one small file
     return wide
 
 
