@@ -94,7 +94,7 @@ def imputed_multilateral(
         "year",
         "share",
         F.lit(None).cast("decimal(20,2)").alias("_net"),
-        F.lit(None).cast("decimal(25,5)").alias("_gross"),
+        F.lit(None).cast("decimal(24,5)").alias("_gross"),
     )
     return matched.select(*out).unionByName(no_payment.select(*out))
 
@@ -114,8 +114,13 @@ def imputed_multilateral_total(
     """
     measure = {"net": "net_nok", "gross": "gross_nok"}[basis]
     paid = core_contribution_lines(lines, method).where(F.col("year") >= method.first_year)
+    # A partner-year's payments fit 28 digits; declaring that keeps the product with a
+    # decimal(9,6) share within 38 digits, so Spark does not round it.
+    paid_type = {"net": "decimal(28,2)", "gross": "decimal(28,5)"}[basis]
     per_partner = sum_partials(paid, ["agreement_partner", "year"], [measure]).select(
-        F.col("agreement_partner").alias("_p_partner"), F.col("year").alias("_p_year"), F.col(measure).alias("_paid")
+        F.col("agreement_partner").alias("_p_partner"),
+        F.col("year").alias("_p_year"),
+        F.col(measure).cast(paid_type).alias("_paid"),
     )
     share_rows = shares.where((F.col("year") >= method.first_year) & F.col("share").isNotNull()).select(
         "agreement_partner", "year", "share"
@@ -126,10 +131,18 @@ def imputed_multilateral_total(
     return totals.groupBy("year").agg(mnok(F.sum("_amount")).alias("mnok"))
 
 
-def imputed_total_from_table(imputed: DataFrame, method: Methodology = DEFAULT_METHOD, column: str = "climate_aid_mnok") -> DataFrame:
-    """Yearly sum of a stored imputed table's non-null amounts from the first year."""
-    rows = imputed.where(F.col(column).isNotNull() & (F.col("year") >= method.first_year))
-    return rows.groupBy("year").agg(F.sum(column).alias("mnok"))
+def imputed_total_from_table(imputed: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
+    """Yearly imputed multilateral climate aid from a stored imputed table, from the
+    first year.
+
+    A row's amount is ``disbursed_nok x share / 1e6``; both factors are stored as
+    exact decimals, so the yearly sum is taken over their exact products (rows with
+    either factor missing have no amount) and converted once, as everywhere else.
+    """
+    amount = (F.col("disbursed_nok") * F.col("share")).alias("_amount")
+    rows = imputed.where(F.col("year") >= method.first_year).select("year", amount)
+    rows = rows.where(F.col("_amount").isNotNull())
+    return rows.groupBy("year").agg(mnok(F.sum("_amount")).alias("mnok"))
 
 
 def imputed_share_key_repeats(shares: DataFrame) -> DataFrame:

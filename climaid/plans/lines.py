@@ -61,6 +61,7 @@ PASSED_THROUGH = (
 
 # The delivered million-NOK amounts carry at most eight decimals; ten keep them exact.
 MILL_TYPE = "decimal(28,10)"
+GROSS_TYPE = "decimal(24,5)"
 
 
 def climate_lines(ledger: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
@@ -68,7 +69,9 @@ def climate_lines(ledger: DataFrame, method: Methodology = DEFAULT_METHOD) -> Da
     wa = marker_weight(F.col("adaptation_marker"), method)
     wm = marker_weight(F.col("mitigation_marker"), method)
     weighted = ledger.withColumns({"_wa": wa, "_wm": wm}).withColumn("_w", F.greatest("_wa", "_wm"))
-    gross = clamp_negative_to_zero(F.col("amounts_extended_1000_nok") * F.lit(1000))
+    # Thousands of NOK with five decimals times 1000 fit decimal(24,5); declaring it
+    # keeps every product and sum below Spark's 38-digit limit, so none is rounded.
+    gross = clamp_negative_to_zero(F.col("amounts_extended_1000_nok") * F.lit(1000)).cast(GROSS_TYPE)
 
     def eq(col: str, value: str):
         return F.coalesce(F.col(col) == F.lit(value), F.lit(False))

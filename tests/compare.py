@@ -38,7 +38,7 @@ def close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
     return a == b
 
 
-def assert_rows_match(actual, expected, ordered: bool = False, rel: float = 1e-9):
+def assert_rows_match(actual, expected, ordered: bool = False, rel: float = 1e-9, exact: bool = False):
     actual = [tuple(_norm(v) for v in r) for r in actual]
     expected = [tuple(_norm(v) for v in r) for r in expected]
     assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
@@ -48,4 +48,5 @@ def assert_rows_match(actual, expected, ordered: bool = False, rel: float = 1e-9
     for i, (a, e) in enumerate(zip(actual, expected)):
         assert len(a) == len(e), f"row {i}: width {len(a)} != {len(e)}"
         for j, (x, y) in enumerate(zip(a, e)):
-            assert close(x, y, rel=rel), f"row {i} col {j}: {x!r} != {y!r}\n actual={a}\n expected={e}"
+            ok = (_norm(x) == _norm(y) or (x != x and y != y)) if exact else close(x, y, rel=rel)
+            assert ok, f"row {i} col {j}: {x!r} != {y!r}\n actual={a}\n expected={e}"

@@ -80,7 +80,7 @@ def test_block_matches_reference_sql(spark, folder, name):
     actual = [tuple(r) for r in df.collect()]
     result = con.execute(sql)
     assert df.columns == [d[0] for d in result.description]
-    assert_rows_match(actual, [tuple(r) for r in result.fetchall()], ordered=name in ORDERED)
+    assert_rows_match(actual, [tuple(r) for r in result.fetchall()], ordered=name in ORDERED, exact=True)
 
 
 def test_wide_table_has_a_column_per_year(spark, small_dir):

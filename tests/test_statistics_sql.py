@@ -110,4 +110,4 @@ def test_matches_reference_sql(spark, folder, name):
     expected = [tuple(r) for r in result.fetchall()]
     expected_cols = [d[0] for d in result.description]
     assert df.columns == expected_cols
-    assert_rows_match(actual, expected, ordered=name in ORDERED)
+    assert_rows_match(actual, expected, ordered=name in ORDERED, exact=True)
