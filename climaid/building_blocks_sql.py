@@ -125,6 +125,11 @@ SELECT year, {_mnok(_strict('net_mitigation_nok'))} AS mnok, 'Mitigation' AS cli
 UNION ALL SELECT year, mnok, NULL, {_q(M.label_fund_capitalisation)} FROM ({_FUND_CAP_PART})
 """
 PIVOT_CATEGORIES_SQL = _channel_columns(rounded=False)
+_CHANNEL_ORDER = " ".join(f"WHEN {_q(x)} THEN {i}" for i, x in enumerate(_CHANNELS))
+PIVOT_PERIODS_SQL = f"""
+SELECT * FROM (PIVOT (SELECT channel, year, mnok FROM ({Q.ODA_CLIMATE_SQL})) ON year USING first(mnok) GROUP BY channel)
+ORDER BY CASE channel {_CHANNEL_ORDER} END
+"""
 UNPIVOT_COLUMNS_SQL = f"""
 SELECT year, type, nok_mill FROM (
   SELECT year, 'earmarked' AS type, earmarked AS nok_mill FROM ({Q.REPORT_AID_BY_CHANNEL_SQL})

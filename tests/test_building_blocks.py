@@ -43,6 +43,7 @@ PAIRS = {
     "union_by_name": (B.union_by_name, Q.UNION_BY_NAME_SQL),
     "union_missing_columns": (B.union_missing_columns, Q.UNION_MISSING_COLUMNS_SQL),
     "pivot_categories": (B.pivot_categories, Q.PIVOT_CATEGORIES_SQL),
+    "pivot_periods": (B.pivot_periods, Q.PIVOT_PERIODS_SQL),
     "unpivot_columns": (B.unpivot_columns, Q.UNPIVOT_COLUMNS_SQL),
     "clamp_gross": (B.clamp_gross, Q.CLAMP_GROSS_SQL),
     "convert_units": (B.convert_units, Q.CONVERT_UNITS_SQL),
@@ -60,7 +61,7 @@ PAIRS = {
     "classify_climate_type": (B.classify_climate_type, Q.CLASSIFY_CLIMATE_TYPE_SQL),
 }
 
-ORDERED = {"append_total_row", "format_decimal_comma", "map_numeric_columns", "merge_subtotals", "order_by_levels", "pivot_categories", "sum_across_columns", "sum_by_period", "sum_scaled", "unpivot_columns"}
+ORDERED = {"pivot_periods", "append_total_row", "format_decimal_comma", "map_numeric_columns", "merge_subtotals", "order_by_levels", "pivot_categories", "sum_across_columns", "sum_by_period", "sum_scaled", "unpivot_columns"}
 
 
 
