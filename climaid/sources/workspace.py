@@ -35,29 +35,16 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "climaid", *[p.strip("/") for p in parts]])
 
 
-# Stored intermediates up to this many rows are read back as one partition.
-SINGLE_PARTITION_ROWS = 250_000
-
-
-def materialise(
-    df: DataFrame, name: str = "intermediate", single_partition_rows: int = SINGLE_PARTITION_ROWS
-) -> DataFrame:
-    """Store a small, reused intermediate as a table in the shared folder and read it
-    back, cutting its lineage.
-
-    Used for aggregates that several statistics read, so that losing an executor
-    re-reads the stored rows instead of rescanning the ledger.  Writing the table is
-    a single job (a checkpoint would compute the plan twice unless cached first).
-    Each call writes a new folder; nothing is overwritten or removed.
-
-    When the stored table is small (its row count comes from the Parquet footers),
-    it is read back as a single partition: Spark then plans the aggregations and
-    joins on it without shuffles.  A large one keeps its partitions.
+def materialise(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Store a reused intermediate as a table in the shared folder and read it back,
+    cutting its lineage.
+
+    Used for aggregates that several steps read, so that losing an executor re-reads
+    the stored rows instead of computing them again.  Writing the table is a single job
+    (a checkpoint would compute the plan twice unless cached first).  Each call writes a
+    new folder; nothing is overwritten or removed.
     """
     spark = df.sparkSession
     path = work_folder(spark, "intermediate", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    stored = spark.read.schema(df.schema).parquet(path)
-    if stored.count() <= single_partition_rows:
-        stored = stored.coalesce(1)
-    return stored
+    return spark.read.schema(df.schema).parquet(path)
