@@ -11,11 +11,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaid.llm import benchmark_leaks, context_tree, language, quality, simhash, token_records, warc
+from climaid.llm import (
+    benchmark_leaks,
+    context_tree,
+    language,
+    personal_data,
+    quality,
+    sentence_pieces,
+    simhash,
+    sketches,
+    token_records,
+    warc,
+)
 from climaid.sources.tables import read_table
 from climaid.sources.workspace import work_folder
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the tokenizer folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC files and read them back: size, digest and type of every record."""
     folder = work_folder(spark, "archives", uuid.uuid4().hex)
@@ -39,6 +55,11 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return context_tree.score_texts(read_table(spark, data_dir, "documents"), fold_count=10)
 
 
+def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited version of it, and compare them and the next document."""
+    return sketches.compare_versions(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates it belongs to."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
@@ -50,6 +71,13 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(read_table(spark, data_dir, "documents"), labels, fold_count=5, threshold=0.3)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: spans of the patterns, digested, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    counts = [f"n_{kind}" for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
 def benchmark_leaks_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, and how much it was edited there."""
     return benchmark_leaks.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -58,6 +86,11 @@ def benchmark_leaks_found(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token records and read them back: place, length and checksum."""
     folder = work_folder(spark, "tokens", uuid.uuid4().hex)
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    manifest = token_records.write_token_records(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id=1)
+    documents = read_table(spark, data_dir, "documents")
+    manifest = token_records.write_token_records(documents, folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
     return token_records.read_token_records(manifest)
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece tokens of every document."""
+    return sentence_pieces.encode_texts(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))

@@ -55,14 +55,14 @@ class WordTokens:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        for text in texts:
-            words = text.split()
+        for at in range(0, len(texts), 64):
+            rows = [text.split() for text in texts[at : at + 64]]
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-            if new := list(set(words) - self.known.keys()):
+            if new := list({w for words in rows for w in words if w not in self.known}):
                 found = self.tokenizer.encode_batch_fast([w.decode(errors="replace") for w in new], add_special_tokens=False)
                 self.known.update((w, np.array(e.ids, self.type).tobytes()) for w, e in zip(new, found))
-            yield b"".join(map(self.known.__getitem__, words))
+            yield from (b"".join(map(self.known.__getitem__, words)) for words in rows)
 
 
 def write_token_records(
