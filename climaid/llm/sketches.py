@@ -11,6 +11,8 @@ Everything here is built from Spark's own expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ def cell_of(n: Column, keys: Column, checks: Column) -> Column:
     return F.named_struct(F.lit("n"), n, F.lit("keys"), keys, F.lit("checks"), checks)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def sketch(keys: Column, bits: int) -> Column:
     """Cells of the sketch of ``keys``; in a difference of two sketches, keys that both have cancel out."""
     mask = (1 << bits) - 1
@@ -50,7 +57,7 @@ def sketch(keys: Column, bits: int) -> Column:
     def third(number: int) -> Column:
         def cell(place: Column) -> Column:
             own = F.filter(keys, lambda k: F.shiftright(k, bits * number).bitwiseAND(mask) == place)
-            return cell_of(F.size(own), exclusive_or(own), exclusive_or(F.transform(own, checksum)))
+            return let(own, lambda found: cell_of(F.size(found), exclusive_or(found), exclusive_or(F.transform(found, checksum))))
 
         return F.transform(F.sequence(F.lit(0), F.lit(mask)), cell)
 
@@ -75,30 +82,33 @@ def peeled(cells: Column, bits: int, rounds: Column) -> Column:
     def single(c: Column) -> Column:
         return (F.abs(c["n"]) == 1) & (c["checks"] == checksum(c["keys"]))
 
+    def without(cells: Column, key: Column, sign: Column) -> Column:
+        def subtract(at: Column) -> Column:
+            return F.transform(
+                cells,
+                lambda c, i: F.when((i == at[0]) | (i == at[1]) | (i == at[2]), cell_of(c["n"] - sign, c["keys"].bitwiseXOR(key), c["checks"].bitwiseXOR(checksum(key)))).otherwise(c),
+            )
+
+        return let(F.array(*(F.shiftright(key, bits * t).bitwiseAND(mask).cast("int") + (t << bits) for t in range(3))), subtract)
+
     def peel(state: Column, _: Column) -> Column:
-        found = F.filter(state["cells"], single)
-        first = F.get(found, F.lit(0))
-        key, sign = first["keys"], first["n"]
-        places = [F.shiftright(key, bits * t).bitwiseAND(mask).cast("int") + (t << bits) for t in range(3)]
-        left = F.transform(
-            state["cells"],
-            lambda c, i: F.when(
-                i.isin(*places),
-                cell_of(c["n"] - sign, c["keys"].bitwiseXOR(key), c["checks"].bitwiseXOR(checksum(key))),
-            ).otherwise(c),
-        )
-        return F.when(F.size(found) > 0, F.named_struct(F.lit("cells"), left, F.lit("found"), state["found"] + 1)).otherwise(state)
+        def take(cell: Column) -> Column:
+            left = without(state["cells"], cell["keys"], cell["n"])
+            return F.when(cell.isNotNull(), F.named_struct(F.lit("cells"), left, F.lit("found"), state["found"] + 1)).otherwise(state)
+
+        return let(F.get(F.filter(state["cells"], single), F.lit(0)), take)
 
     start = F.named_struct(F.lit("cells"), cells, F.lit("found"), F.lit(0))
-    end = F.aggregate(F.sequence(F.lit(0), rounds), start, peel)
-    clean = F.forall(end["cells"], lambda c: (c["n"] == 0) & (c["keys"] == 0) & (c["checks"] == 0))
-    return F.when(clean, end["found"])
+    return let(
+        F.aggregate(F.sequence(F.lit(1), rounds), start, peel),
+        lambda end: F.when(F.forall(end["cells"], lambda c: (c["n"] == 0) & (c["keys"] == 0) & (c["checks"] == 0)), end["found"]),
+    )
 
 
 def differing(ours: Column, theirs: Column) -> Column:
     """Digests that only one of two sets has, counted by subtracting sketches of growing size.
     If the largest gets stuck as well, the sets themselves are compared."""
-    rounds = F.size(ours) + F.size(theirs)
+    rounds = F.greatest(F.size(ours) + F.size(theirs), F.lit(1))
     tries = [peeled(difference(sketch(ours, bits), sketch(theirs, bits)), bits, rounds) for bits in SIZES]
     return F.coalesce(*tries, F.size(F.array_except(ours, theirs)) + F.size(F.array_except(theirs, ours)))
 
@@ -178,25 +188,30 @@ def compare_versions(documents: DataFrame) -> DataFrame:
     def tagged(name: str, side: int) -> Column:
         return F.transform(name, lambda digest: F.named_struct(F.lit("side"), F.lit(side), F.lit("digest"), digest))
 
-    whole = ["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "n_own", "n_edited", "n_next"]
+    whole = ["n_chars", "edited_sha256", "n_own", "n_edited", "n_next"]
     # The highest bits pick the sketch, the lowest ones its cells.  Grouping by block keeps the rows where they are.
     split = rows.select(
         "block", "doc_id", "row", "parts", "n_chars", "edited_sha256",
-        fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
         *(F.size(s).alias(f"n_{s}") for s in sides),
         F.explode_outer(F.concat(*(tagged(*s) for s in sides.items()))).alias("d"),
     ).withColumn("part", F.pmod(F.shiftright("d.digest", 32), F.col("parts")))
     of = {s: F.collect_list(F.when(F.col("d.side") == side, F.col("d.digest"))).alias(s) for s, side in sides.items()}
-    parts = split.groupBy("block", "doc_id", "row", "part").agg(*(F.first(c).alias(c) for c in whole), *of.values())
+    parts = materialise(split.groupBy("block", "doc_id", "row", "part").agg(*(F.first(c).alias(c) for c in whole), *of.values()), "paragraph-digests")
     counted = parts.select(
-        "block", "doc_id", "row", *whole, differing(F.col("own"), F.col("edited")).alias("d_edited"), differing(F.col("own"), F.col("next")).alias("d_next")
+        "doc_id", "row", *whole, "own", "edited",
+        differing(F.col("own"), F.col("edited")).alias("d_edited"), differing(F.col("own"), F.col("next")).alias("d_next"),
+    )
+    found = counted.groupBy("doc_id", "row").agg(
+        *(F.first(c).alias(c) for c in whole),
+        *(F.flatten(F.collect_list(c)).alias(c) for c in ("own", "edited")),
+        *(F.sum(c).alias(c) for c in ("d_edited", "d_next")),
     )
-    found = counted.groupBy("block", "doc_id", "row").agg(*(F.first(c).alias(c) for c in whole), F.sum("d_edited").alias("d_edited"), F.sum("d_next").alias("d_next"))
 
     def likeness(other: str) -> Column:
         total = F.col("n_own") + F.col(f"n_{other}")
         return F.when(total == 0, 1.0).otherwise(1 - F.col(f"d_{other}") / total).alias(f"near_{other}")
 
     return found.select(
-        F.when(F.col("doc_id") != -(2**53), F.col("doc_id")).alias("doc_id"), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", likeness("edited"), likeness("next")
+        F.when(F.col("doc_id") != -(2**53), F.col("doc_id")).alias("doc_id"), "n_chars", "edited_sha256",
+        fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"), likeness("edited"), likeness("next")
     )
