@@ -27,7 +27,7 @@ LANGUAGES = 64
 # Neighbouring runs of bytes repeat each other's evidence.
 RUN_WEIGHT = 1 / 3
 # Natural log of the chance of a run of bytes in a text of no known language.
-UNKNOWN_RUN = -9.0
+UNKNOWN_RUN = -11.0
 DECLARED_RIGHT = 0.9
 # Texts that a suffix counts for in a host's prior, and all texts in a suffix's.
 PRIOR_TEXTS = 10.0
@@ -55,11 +55,14 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def runs(block: Block) -> np.ndarray:
-    """Hashed runs of three bytes, with A-Z in lower case; the run at i ends at byte i + 2."""
+    """Hashed runs of three bytes, with A-Z in lower case; the run at i ends at byte i + 2.
+    Runs with digits or signs say nothing about a language and are number 0."""
     data = block.data.astype(np.uint32)
     data += ((data >= 65) & (data <= 90)) * np.uint32(32)
     code = data[:-2] << np.uint32(16) | data[1:-1] << np.uint32(8) | data[2:]
-    return (code * np.uint32(2654435761) >> np.uint32(32 - BUCKET_BITS)).astype(np.int64)
+    letters = (data >= 97) & (data <= 122) | (data >= 128) | (data <= 32)
+    found = 1 + (code * np.uint32(2654435761) >> np.uint32(32 - BUCKET_BITS)).astype(np.int64)
+    return found * (letters[:-2] & letters[1:-1] & letters[2:])
 
 
 class TextModel:
@@ -67,8 +70,10 @@ class TextModel:
 
     def __init__(self, languages: list[str], counts: np.ndarray):
         self.languages = languages
+        counts[0] = 0
         share = (counts + 0.05) / (counts.sum(axis=0) + 0.05 * len(counts))
         self.logs = np.column_stack([np.log(share), np.full(len(counts), UNKNOWN_RUN)]).astype(np.float32)
+        self.logs[0] = 0
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         out = np.zeros((len(texts), self.logs.shape[1]))
@@ -86,7 +91,7 @@ def fit_text_model(texts: DataFrame) -> TextModel:
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(keep * (1 << 20)) + 1)
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found, declared = np.zeros((1 << BUCKET_BITS, len(languages)), np.int64), batch.column("declared").to_pylist()
+        found, declared = np.zeros((1 + (1 << BUCKET_BITS), len(languages)), np.int64), batch.column("declared").to_pylist()
         for block in byte_blocks(batch.column("text").to_pylist(), 2):
             codes = runs(block)
             for row, start, end in zip(block.rows, block.starts, block.ends):
@@ -96,7 +101,7 @@ def fit_text_model(texts: DataFrame) -> TextModel:
         yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(language), pa.array(found[bucket, language])], ["bucket", "language", "n"])
 
     table = map_batches(picked, count, "bucket long, language long, n long").groupBy("bucket", "language").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((1 << BUCKET_BITS, len(languages)))
+    counts = np.zeros((1 + (1 << BUCKET_BITS), len(languages)))
     counts[table.column("bucket").to_numpy(), table.column("language").to_numpy()] = table.column("n").to_numpy()
     return TextModel(languages, counts)
 

@@ -22,8 +22,8 @@ from sentencepiece import SentencePieceProcessor
 from climaid.llm.text import map_batches
 
 MARK = "▁"
-# Words whose tokens a task remembers.
-REMEMBERED_WORDS = 1_000_000
+# Parts of texts, and pairs of pieces, that a task remembers; 200 bytes or so each.
+REMEMBERED = 400_000
 
 
 class RememberedParts(dict):
@@ -170,8 +170,9 @@ class PieceTransducer:
         """Token ids of a whole text as little-endian 32-bit integers."""
         if not text:
             return b""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        for remembered in (self.known, self.follows):
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
         return b"".join(map(self.known.__getitem__, self.parts.findall(MARK + text.replace(" ", MARK))))
 
     def decode(self, ids: list[int]) -> str:

@@ -26,7 +26,7 @@ from climaid.sources.workspace import materialise
 
 MANIFEST = "path string, index_path string, shard long, file long, width long, records long, tokens long"
 # Words whose tokens a task remembers; 100 bytes or so each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 def masked_crc(data: bytes) -> int:
