@@ -37,7 +37,7 @@ def buckets(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
         yield spread(code, length), block.starts, ends
     # A word's hash is its difference in a running sum, brought back to the word's own place.
     space = block.data <= 32
-    begins, stops = np.flatnonzero(space[:-1] & ~space[1:]) + 1, np.flatnonzero(~space & np.append(space[1:], True)) + 1
+    begins, stops = np.flatnonzero(~space & np.append(True, space[:-1])), np.flatnonzero(~space & np.append(space[1:], True)) + 1
     power = powers(FACTOR, len(data) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * power[:-1], dtype=np.uint64)])
     words = (sums[stops] - sums[begins]) * powers(INVERSE, len(data) + 1)[begins]
