@@ -181,14 +181,11 @@ def left_join_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def left_join_composite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share rows left-joined to single core contributions on partner (null-safe) and
-    year: the plain join the imputed table computes at scale without skew."""
-    shares = read_table(spark, data_dir, "imputed_shares").select("agreement_partner", "year", "share")
-    paid = imputed_plans.core_contributions(_lines(spark, data_dir), M).select(
-        F.col("agreement_partner").alias("_partner"), F.col("year").alias("_year"), "disbursed_nok", "amounts_extended_nok"
+    """Share rows with each core contribution of the same partner (null-safe) and year, or
+    with nulls if there is none."""
+    return S.imputed_multilateral(spark, data_dir).select(
+        "agreement_partner", "year", "share", "disbursed_nok", "amounts_extended_nok"
     )
-    on = F.col("agreement_partner").eqNullSafe(F.col("_partner")) & (F.col("year") == F.col("_year"))
-    return shares.join(paid, on, "left").drop("_partner", "_year")
 
 
 def semi_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:

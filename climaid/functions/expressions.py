@@ -20,7 +20,7 @@ def snake_case(name: str) -> str:
     ``'Disbursed (mill NOK)'`` -> ``'disbursed_mill_nok'``; names already in that
     form are unchanged.
     """
-    return re.sub(r"[^0-9a-z]+", "_", name.lower()).strip("_")
+    return re.sub(r"[\W_]+", "_", name.lower()).strip("_")
 
 
 def clamp_negative_to_zero(amount: Column) -> Column:

@@ -10,7 +10,6 @@ from climaid.operators.partials import (
     to_partials,
 )
 from climaid.operators.membership import (
-    fits_broadcast,
     join_lookup,
     keep_listed,
     drop_listed,
@@ -25,7 +24,6 @@ __all__ = [
     "strict_sum",
     "skipping_sum",
     "to_partials",
-    "fits_broadcast",
     "join_lookup",
     "keep_listed",
     "drop_listed",

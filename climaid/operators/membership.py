@@ -5,8 +5,7 @@ when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
 adaptive execution re-plans with the measured size of each shuffle; beyond that the
 join is a shuffle join.  The statistics aggregate the large side first wherever they
 allow it (per agreement and year, per partner and year), so a shuffle join never
-sees a hot key.  Where lines must be joined one by one (``fits_broadcast``), the size
-is checked explicitly and the fallback is salted.
+sees a hot key.
 """
 
 from __future__ import annotations
@@ -14,16 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are broadcast.  A key list or share table row is a few
-# dozen bytes, so the bound keeps a broadcast well under a few tens of megabytes.
-DEFAULT_BROADCAST_ROWS = 500_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def join_lookup(
     big: DataFrame,
     lookup: DataFrame,

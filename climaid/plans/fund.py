@@ -22,6 +22,7 @@ from climaid.operators.partials import mnok, strict_sum, sum_partials
 from climaid.operators.periods import pooled_two_period_ratio
 from climaid.plans.scopes import aid_scope, fund_investment_lines
 
+RENEWABLE_SECTOR = "Energy generation, renewable sources"
 PORTFOLIO_MEASURES = ("gross_nok", "gross_mitigation_nok")
 
 
@@ -53,6 +54,17 @@ def fund_mitigation_share(portfolio: DataFrame) -> DataFrame:
     )
 
 
+def fund_renewable_share(lines: DataFrame, cim_keys: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
+    """The pooled share of the ordinary portfolio with renewable energy as its only climate
+    investments; a null sector isn't renewable."""
+    renewable = F.coalesce(F.col("main_sector") == RENEWABLE_SECTOR, F.lit(False))
+    amount = F.when(renewable, F.col("gross_mitigation_nok")).otherwise(F.lit(0).cast(lines.schema["gross_mitigation_nok"].dataType))
+    share = fund_mitigation_share(fund_portfolio(lines.withColumn("gross_mitigation_nok", amount), cim_keys, method))
+    return share.withColumnsRenamed(
+        {"mitigation_dim_gross_mnok": "renewable_dim_gross_mnok", "mitigation_share_2yr_avg": "renewable_share_2yr_avg"}
+    )
+
+
 def fund_capitalisation(lines: DataFrame, cap_keys: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
     """Yearly capital paid into the fund under its listed capitalisation agreements
     (aid-scope lines whose partner is exactly the fund)."""

@@ -10,9 +10,10 @@ all lines.  So:
 
 * the yearly totals aggregate payments per partner and year *before* the join - the
   join then sees one row per partner-year and cannot be skewed;
-* the line-level table joins payments to the share table with a broadcast when the
-  share table's size allows, else with a salted shuffle join that spreads every
-  partner-year over several tasks.
+* the line-level table joins payments to the stored share table with a plain inner join:
+  Spark broadcasts the shares if their size allows and otherwise splits the partitions of a
+  partner that has many payments.  The ledger is read once; which shares have no payment is
+  told from the stored matches.
 """
 
 from __future__ import annotations
@@ -21,12 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climaid.config import DEFAULT_METHOD, Methodology
-from climaid.operators.membership import DEFAULT_BROADCAST_ROWS, fits_broadcast, join_lookup
+from climaid.operators.membership import join_lookup
 from climaid.operators.partials import mnok, sum_partials
 from climaid.plans.scopes import core_contribution_lines
-
-# Salt buckets per partner-year when the share table is too large to broadcast.
-DEFAULT_SALT_BUCKETS = 32
+from climaid.sources.workspace import materialise
 
 
 def core_contributions(lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
@@ -45,13 +44,7 @@ def _share_keys(payments_partner: str, payments_year: str) -> Column:
     )
 
 
-def imputed_multilateral(
-    shares: DataFrame,
-    lines: DataFrame,
-    method: Methodology = DEFAULT_METHOD,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
+def imputed_multilateral(shares: DataFrame, lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
     """Every share row paired with every core contribution of the same partner
     (null-safe) and year.  ``lines`` must be line-level climate lines.
 
@@ -65,20 +58,10 @@ def imputed_multilateral(
         F.col("net_nok").alias("_net"),
         F.col("gross_nok").alias("_gross"),
     )
-    share_rows = shares.select("agreement_partner", "year", "share")
+    share_rows = materialise(shares.select("agreement_partner", "year", "share"), "imputed-shares")
     on = _share_keys("_p_partner", "_p_year")
-    if fits_broadcast(share_rows, max_broadcast_rows):
-        matched = payments.join(F.broadcast(share_rows), on, "inner")
-    else:
-        # Deterministic salt: a retried task puts every line in the same bucket again.
-        salted = payments.withColumn(
-            "_salt", F.pmod(F.xxhash64("_p_partner", "_p_year", "_net", "_gross"), F.lit(salt_buckets))
-        )
-        spread = share_rows.withColumn(
-            "_share_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-        )
-        matched = salted.join(spread, on & (F.col("_salt") == F.col("_share_salt")), "inner")
-    paid_keys = payments.select("_p_partner", "_p_year").distinct()
+    matched = materialise(payments.join(share_rows, on, "inner").drop("_p_partner", "_p_year"), "matched-shares")
+    paid_keys = matched.select(F.col("agreement_partner").alias("_p_partner"), F.col("year").alias("_p_year")).distinct()
     unmatched = share_rows.join(paid_keys, on, "left_anti")
     out = [
         "agreement_partner",
@@ -152,3 +135,31 @@ def imputed_share_key_repeats(shares: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("share").alias("n_shares")
     )
     return counted.where(F.col("n_rows") >= 2)
+
+
+def shares_carried_forward(shares: DataFrame) -> DataFrame:
+    """The share table with provisional shares replaced: each takes the share of the partner's
+    latest earlier year that has a final one, and ``share_year`` tells which year that is.
+
+    If that year has several final shares, the one loaded last counts, then the largest.  Final
+    rows, rows without a partner and partners without an earlier final share keep
+    their own; repeated rows are all kept.
+    """
+    final = shares.where(~F.col("provisional") & F.col("share").isNotNull() & F.col("agreement_partner").isNotNull())
+    latest = final.groupBy("agreement_partner", "year").agg(F.max(F.struct("loaded_at", "share")).alias("last"))
+    by_partner = latest.groupBy("agreement_partner").agg(
+        F.collect_list(F.struct("year", F.col("last.share").alias("share"))).alias("_final")  # one entry a year
+    )
+    earlier = F.array_max(F.filter("_final", lambda f: f["year"] < F.col("year")))
+    carried = F.when(F.col("provisional"), earlier)
+    return (
+        shares.join(by_partner, "agreement_partner", "left")
+        .withColumn("_from", carried)
+        .select(
+            "agreement_partner",
+            "year",
+            F.coalesce("_from.share", "share").alias("share"),
+            "provisional",
+            F.coalesce("_from.year", "year").alias("share_year"),
+        )
+    )

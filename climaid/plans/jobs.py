@@ -262,14 +262,16 @@ def run_climate_statistics(
     ledger_format: str = "parquet",
     capitalisation_format: str = "parquet",
     method: Methodology = DEFAULT_METHOD,
+    ledger_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Run every step in order from the raw inputs and return the published tables
-    in long form.  ``read_shares`` reads the share table (e.g. ``read_share_table``).
+    in long form.  ``read_shares`` reads the share table (e.g. ``read_share_table``);
+    ``ledger_options`` are read options of the ledger's format, such as a CSV file's separator.
 
     The ledger is read twice after loading: once for the stored summary (fund job and
     tables) and once for the line-level imputed table.
     """
-    ledger = ingest_ledger(spark, ledger_source, layout.ledger, ledger_format)
+    ledger = ingest_ledger(spark, ledger_source, layout.ledger, ledger_format, ledger_options)
     summary = store_summary(ledger, method)
     cim = read_cim_list_csv(spark, cim_csv)
     capitalisation = read_key_list(spark, capitalisation_path, capitalisation_format)

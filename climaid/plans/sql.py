@@ -533,11 +533,16 @@ WITH v AS (
   WHERE {where}
   GROUP BY 1, 2
 )
-SELECT year, CAST(registered_by AS INTEGER) AS registered_by,
-  CASE WHEN sum(nn) OVER w = 0 THEN {_mnok('sum(s) OVER w')} END AS mnok,
-  CAST(sum(n) OVER w AS BIGINT) AS lines_registered
-FROM v
-WINDOW w AS (PARTITION BY year ORDER BY registered_by ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+SELECT year, CAST(unnest(generate_series(registered_by, coalesce(following - 1, latest))) AS INTEGER) AS registered_by,
+  mnok, lines_registered
+FROM (
+  SELECT year, registered_by, lead(registered_by) OVER w AS following, max(registered_by) OVER () AS latest,
+    CASE WHEN sum(nn) OVER u = 0 THEN {_mnok('sum(s) OVER u')} END AS mnok,
+    CAST(sum(n) OVER u AS BIGINT) AS lines_registered
+  FROM v
+  WINDOW w AS (PARTITION BY year ORDER BY registered_by),
+    u AS (PARTITION BY year ORDER BY registered_by ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
 ORDER BY year, registered_by
 """
 

@@ -20,16 +20,23 @@ def vintages(scoped: DataFrame, measure: str) -> DataFrame:
     """``(year, registered_by, mnok, lines_registered)`` of ``measure`` over already
     scoped climate lines, cumulated over registration years within each statistics
     year (see ``climate_aid_vintages``)."""
-    dated = scoped.withColumn("registered_by", F.greatest(F.year("registered_at"), F.col("year")))
+    registered = F.year(F.to_utc_timestamp("registered_at", F.current_timezone()))
+    dated = scoped.withColumn("registered_by", F.greatest(registered, F.col("year")))
     per_vintage = sum_partials(dated, ["year", "registered_by"], [measure])
-    upto = Window.partitionBy("year").orderBy("registered_by").rowsBetween(Window.unboundedPreceding, 0)
+    by_year = Window.partitionBy("year").orderBy("registered_by")
+    upto = by_year.rowsBetween(Window.unboundedPreceding, 0)
     nulls = nulls_of(measure)
-    return per_vintage.select(
+    known = per_vintage.select(
         "year",
         "registered_by",
         mnok(F.when(F.sum(nulls).over(upto) == 0, F.sum(measure).over(upto))).alias("mnok"),
         F.sum("n_lines").over(upto).alias("lines_registered"),
+        F.lead("registered_by").over(by_year).alias("_next"),
+        F.max("registered_by").over(Window.partitionBy(F.lit(0))).alias("_latest"),  # a row per pair of years
     )
+    # A year without new lines keeps the last figure.
+    until = F.coalesce(F.col("_next") - 1, F.col("_latest"))
+    return known.select("year", F.explode(F.sequence("registered_by", until)).alias("registered_by"), "mnok", "lines_registered")
 
 
 def climate_finance_vintages(lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
@@ -43,7 +50,8 @@ def climate_aid_vintages(lines: DataFrame, method: Methodology = DEFAULT_METHOD)
     year ``year`` counting the lines registered by the end of year ``registered_by``.
 
     A line registered before its statistics year, or with no registration time,
-    counts from its statistics year on.  Sums are
+    counts from its statistics year on.  Registration years (in UTC) run up to the latest in
+    the data for every statistics year, with or without new lines.  Sums are
     strict: a null amount among the lines registered so far makes the figure null.
     The cumulative window runs per statistics year over its registration years, so a
     partition holds one row per registration year.

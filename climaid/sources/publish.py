@@ -38,12 +38,17 @@ def read_published_table(spark: SparkSession, root: str, name: str) -> DataFrame
 
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Store an intermediate as comma-separated text with a header, missing values
-    written as ``NA``, replacing the previous version.  Text is written as given."""
+    written as ``NA``, replacing the previous version.  Text is written as given, with quotes
+    doubled; line breaks in text are only read back with ``multi_line``."""
     df.write.mode("overwrite").options(
-        header="true", nullValue="NA", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+        header="true", nullValue="NA", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
     ).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a comma-separated intermediate under ``schema`` (header row, ``NA`` is missing)."""
-    return spark.read.schema(schema).options(header="true", nullValue="NA", enforceSchema="false").csv(path)
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """Read a comma-separated intermediate under ``schema`` (header row, ``NA`` is missing).
+    A row with another number of fields is an error.  ``multi_line`` allows line breaks in
+    text, but then each file is read by one task."""
+    return spark.read.schema(schema).options(
+        header="true", nullValue="NA", enforceSchema="false", escape='"', mode="FAILFAST", multiLine=str(multi_line).lower()
+    ).csv(path)

@@ -337,6 +337,16 @@ def climate_finance_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate_finance_by(_lines(spark, data_dir), ["agreement_partner"], M)
 
 
+def imputed_shares_carried_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multilateral climate shares, provisional years filled from the partner's latest final share."""
+    return imputed_plans.shares_carried_forward(read_table(spark, data_dir, "imputed_shares"))
+
+
+def fund_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fund's pooled two-period share of renewable-energy investments."""
+    return fund_plans.fund_renewable_share(_lines(spark, data_dir), _cim(spark, data_dir), M).transform(_by_year)
+
+
 # --- registration vintages and incremental totals --------------------------------
 
 
@@ -354,10 +364,11 @@ def climate_finance_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earmarked_climate_aid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly net climate aid maintained by a streaming query over the ledger files
-    (read once, until no file is left), returned from its snapshot table."""
+    (read once, until no file is left), returned from its snapshot table.  The ledger may be one file
+    or a folder of files: a pattern as its path stands for either."""
     folder = run_folder(spark, data_dir, "earmarked_climate_aid_stream")
     query = start_yearly_climate_aid(
-        spark, data_dir, f"{folder}/snapshot", f"{folder}/checkpoint", file_pattern="ledger.parquet"
+        spark, f"{data_dir.rstrip('/')}/ledger.parque[t]", f"{folder}/snapshot", f"{folder}/checkpoint"
     )
     query.awaitTermination()
     return spark.read.schema("year int, mnok double").parquet(f"{folder}/snapshot").transform(_by_year)

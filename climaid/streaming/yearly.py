@@ -58,7 +58,7 @@ def start_yearly_climate_aid(
     totals = yearly_climate_aid_stream(spark, landing, file_pattern, method)
 
     def replace_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(target)  # one row per year
+        batch.repartition(1).write.mode("overwrite").parquet(target)  # one row per year
 
     writer = (
         totals.writeStream.outputMode("complete")

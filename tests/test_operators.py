@@ -19,6 +19,8 @@ def test_snake_case():
     assert snake_case("Type of Flow") == "type_of_flow"
     assert snake_case("disbursed_mill_nok") == "disbursed_mill_nok"
     assert snake_case("  Year ") == "year"
+    assert snake_case("Beløp (NOK)") == "beløp_nok"
+    assert snake_case("År") == "år"
 
 
 def test_marker_weights_and_types(spark):

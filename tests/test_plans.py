@@ -1,6 +1,6 @@
 """Plan shape and invariance: built-in expressions only, filters and columns pushed to
-the scan, the summary equal to the lines, partitioning changing nothing, and the
-salted join equal to the broadcast join."""
+the scan, the summary equal to the lines, partitioning changing nothing, and
+imputed shares matched alike by any join."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from climaid.plans import fund, imputed, scopes, tables
 from climaid.plans.breakdowns import climate_aid_by
 from climaid.plans.lines import climate_lines, summarise_lines
 from climaid.sources.tables import read_table
+from climaid.sources.workspace import materialise
 import climaid.statistics as S
 
 
@@ -74,13 +75,21 @@ def test_partitioning_changes_nothing(spark, small_dir):
         assert a == b
 
 
-def test_salted_join_equals_broadcast_join(spark, small_dir):
+def test_partner_with_most_lines_is_matched_whole(spark, small_dir):
     lines = climate_lines(read_table(spark, small_dir, "ledger"))
     shares = read_table(spark, small_dir, "imputed_shares").select("agreement_partner", "year", "share")
-    broadcast = imputed.imputed_multilateral(shares, lines)
-    salted = imputed.imputed_multilateral(shares, lines, max_broadcast_rows=0, salt_buckets=5)
-    assert "BroadcastHashJoin" in executed_plan(broadcast)
-    assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
+    partner = F.when(F.rand(3) < 0.9, F.lit("Global Climate Resilience Trust")).otherwise(F.col("agreement_partner"))
+    hot = materialise(lines.withColumn("agreement_partner", partner))
+    broadcast = sorted(map(tuple, imputed.imputed_multilateral(shares, hot).collect()), key=str)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(tuple, imputed.imputed_multilateral(shares, hot).collect()), key=str) == broadcast
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_imputed_result_does_not_read_the_ledger_again(spark, small_dir):
+    assert "ledger.parquet" not in executed_plan(S.imputed_multilateral(spark, small_dir))
 
 
 def test_repeated_share_rows_count_twice(spark):
