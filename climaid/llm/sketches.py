@@ -23,7 +23,7 @@ SIZES = (3, 5, 7)
 # Digests of both versions that one sketch should take.
 SKETCH_DIGESTS = 12
 # Paragraphs end with their line, or with a sentence before one of these letters.
-PARAGRAPH_END = "\\n+|(?<=[.!?]) (?=[A-E])"
+PARAGRAPH_END = "\\n+|(?<=[.!?]) (?=[AB])"
 # Ids that share a task while looking for the next document.
 BLOCK_IDS = 1_000
 
@@ -105,12 +105,24 @@ def peeled(cells: Column, bits: int, rounds: Column) -> Column:
     )
 
 
-def differing(ours: Column, theirs: Column) -> Column:
-    """Digests that only one of two sets has, counted by subtracting sketches of growing size.
-    If the largest gets stuck as well, the sets themselves are compared."""
-    rounds = F.greatest(F.size(ours) + F.size(theirs), F.lit(1))
-    tries = [peeled(difference(sketch(ours, bits), sketch(theirs, bits)), bits, rounds) for bits in SIZES]
-    return F.coalesce(*tries, F.size(F.array_except(ours, theirs)) + F.size(F.array_except(theirs, ours)))
+def differing(ours: Column, others: list[Column]) -> Column:
+    """For each of ``others`` how many digests only it or ``ours`` has, counted by subtracting sketches.
+
+    Where the first size gets stuck, larger ones are tried; if the largest does too, the sets
+    themselves are compared."""
+
+    def larger(theirs: Column, first: Column) -> Column:
+        tries = [peeled(difference(sketch(ours, bits), sketch(theirs, bits)), bits, rounds(theirs)) for bits in SIZES[1:]]
+        return F.coalesce(first, *tries, F.size(F.array_except(ours, theirs)) + F.size(F.array_except(theirs, ours)))
+
+    def rounds(theirs: Column) -> Column:
+        return F.greatest(F.size(ours) + F.size(theirs), F.lit(1))
+
+    bits = SIZES[0]
+    return let(
+        sketch(ours, bits),
+        lambda own: F.array(*(larger(o, peeled(difference(own, sketch(o, bits)), bits, rounds(o))) for o in others)),
+    )
 
 
 def fingerprint(keys: Column) -> Column:
@@ -199,12 +211,13 @@ def compare_versions(documents: DataFrame) -> DataFrame:
     parts = materialise(split.groupBy("block", "doc_id", "row", "part").agg(*(F.first(c).alias(c) for c in whole), *of.values()), "paragraph-digests")
     counted = parts.select(
         "doc_id", "row", *whole, "own", "edited",
-        differing(F.col("own"), F.col("edited")).alias("d_edited"), differing(F.col("own"), F.col("next")).alias("d_next"),
+        differing(F.col("own"), [F.col("edited"), F.col("next")]).alias("d"),
     )
     found = counted.groupBy("doc_id", "row").agg(
         *(F.first(c).alias(c) for c in whole),
         *(F.flatten(F.collect_list(c)).alias(c) for c in ("own", "edited")),
-        *(F.sum(c).alias(c) for c in ("d_edited", "d_next")),
+        F.sum(F.col("d")[0]).alias("d_edited"),
+        F.sum(F.col("d")[1]).alias("d_next"),
     )
 
     def likeness(other: str) -> Column:
