@@ -9,6 +9,7 @@ read records in any order.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -25,8 +26,10 @@ from climaid.llm.text import text_bytes
 from climaid.sources.workspace import materialise
 
 MANIFEST = "path string, index_path string, shard long, file long, width long, records long, tokens long"
-# Words whose tokens a task remembers; 100 bytes or so each.
-REMEMBERED_WORDS = 500_000
+# Words whose tokens a process remembers; 200 bytes or so each.
+REMEMBERED_WORDS = 400_000
+# Stands between words that are encoded together.
+BREAK = "\x01"
 
 
 def masked_crc(data: bytes) -> int:
@@ -45,7 +48,8 @@ class WordTokens:
     """Token ids of whole texts, encoded word by word.
 
     For tokenizers that never join text across white space and drop it, such as the word-end
-    BPE files; ``tokenizer_file`` must be one of these.  A word is encoded once and remembered.
+    BPE files; ``tokenizer_file`` must be one of these.  An encoded word is remembered; once half of the
+    room is filled, words not met since it was last filled are forgotten.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -53,18 +57,48 @@ class WordTokens:
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.type = np.dtype(f"<u{self.width}")
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.break_ids = self.ids(BREAK)
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.type)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words: all in one text, which is then cut at the breaks between them.  Words
+        that hold a break themselves are encoded alone."""
+        together = [w for w in words if BREAK.encode() not in w] if len(self.break_ids) == 1 else []
+        for at in range(0, len(together), 10_000):
+            part = together[at : at + 10_000]
+            ids = self.ids("".join(f"{w.decode(errors='replace')} {BREAK} " for w in part))
+            data, ends = ids.tobytes(), np.flatnonzero(ids == self.break_ids[0]) * self.width
+            if len(ends) != len(part):
+                raise ValueError("the tokenizer joins text across white space")
+            starts = [0, *(ends[:-1] + self.width).tolist()]
+            self.known.update((w, data[a:b]) for w, a, b in zip(part, starts, ends.tolist()))
+        self.known.update((w, self.ids(w.decode(errors="replace")).tobytes()) for w in words if w not in self.known)
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         for at in range(0, len(texts), 64):
             rows = [text.split() for text in texts[at : at + 64]]
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            if new := list({w for words in rows for w in words if w not in self.known}):
-                found = self.tokenizer.encode_batch_fast([w.decode(errors="replace") for w in new], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, self.type).tobytes()) for w, e in zip(new, found))
+            if len(self.known) > REMEMBERED_WORDS // 2:
+                self.older, self.known = self.known, {}
+            missing = {w for words in rows for w in words if w not in self.known}
+            self.known.update((w, self.older[w]) for w in missing if w in self.older)
+            self.learn([w for w in missing if w not in self.known])
             yield from (b"".join(map(self.known.__getitem__, words)) for words in rows)
 
 
+TOKENIZERS: dict[str, WordTokens] = {}
+
+
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """The process's encoder for a tokenizer; its remembered words serve later tasks too."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
+    if tokenizer_file not in TOKENIZERS:
+        TOKENIZERS[tokenizer_file] = WordTokens(tokenizer_file)
+    return TOKENIZERS[tokenizer_file]
+
+
 def write_token_records(
     documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, file_bytes: int = 512 << 20
 ) -> DataFrame:
@@ -82,7 +116,7 @@ def write_token_records(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, shard, files, out = WordTokens(tokenizer_file), TaskContext.get().partitionId(), [], None
+        tokens, shard, files, out = word_tokens(tokenizer_file), TaskContext.get().partitionId(), [], None
         end = np.array([end_id], tokens.type).tobytes()
 
         def commit() -> None:
