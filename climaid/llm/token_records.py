@@ -10,9 +10,11 @@ read records in any order.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,10 @@ from climaid.sources.workspace import materialise
 
 MANIFEST = "path string, index_path string, shard long, file long, width long, records long, tokens long"
 # Words whose tokens a process remembers; 200 bytes or so each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 # Stands between words that are encoded together.
 BREAK = "\x01"
+PUNCTUATION = string.punctuation.encode()
 
 
 def masked_crc(data: bytes) -> int:
@@ -47,24 +50,59 @@ def frame(data: bytes) -> bytes:
 class WordTokens:
     """Token ids of whole texts, encoded word by word.
 
-    For tokenizers that never join text across white space and drop it, such as the word-end
-    BPE files; ``tokenizer_file`` must be one of these.  An encoded word is remembered; once half of the
-    room is filled, words not met since it was last filled are forgotten.
+    For tokenizers that drop white space and never join text across it, nor letters with
+    punctuation, such as the word-end BPE files; ``tokenizer_file`` must be one of these.  An
+    encoded word is remembered; once half of the room is filled, words not met since it was
+    last filled are forgotten.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        vocabulary = self.tokenizer.get_vocab()
+        self.width = 2 if len(vocabulary) <= 1 << 16 else 4
         self.type = np.dtype(f"<u{self.width}")
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         self.break_ids = self.ids(BREAK)
+        # Tokens that end a word; none if the tokenizer doesn't mark them.
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := self.tokenizer.model.end_of_word_suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.type)
 
-    def learn(self, words: list[bytes]) -> None:
-        """Encode new words: all in one text, which is then cut at the breaks between them.  Words
+    def learn(self, words: Iterable[bytes]) -> None:
+        """Encode new words.  Letters are encoded apart from the punctuation that closes their
+        word, and remembered, since they come back with other punctuation."""
+        letters, others, closed = {}, set(), []
+        for word in words:
+            start = word.rstrip(PUNCTUATION)
+            text = start.decode(errors="replace")
+            if not normalize("NFC", text).lower().isalpha():  # some letters turn into a letter and a mark
+                others.add(word)
+                continue
+            if start not in self.known:
+                letters[start] = text
+            if len(start) < len(word):
+                closed.append((word, start, word[len(start) :]))
+        others.update(end for _, _, end in closed if end not in self.known)
+        self.learn_letters(letters)
+        self.learn_apart(list(others))
+        self.known.update((word, self.known[start] + self.known[end]) for word, start, end in closed)
+
+    def learn_letters(self, words: dict[bytes, str]) -> None:
+        """Encode words of letters in one text, cut after the tokens that end a word."""
+        ids = self.ids(" ".join(words.values()))
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.width
+        if len(ends) != len(words):  # the tokenizer takes one of them for several words, or marks no ends
+            self.learn_apart(list(words))
+            return
+        data, ends = ids.tobytes(), ends.tolist()
+        self.known.update((w, data[a:b]) for w, a, b in zip(words, [0, *ends], ends))
+
+    def learn_apart(self, words: list[bytes]) -> None:
+        """Encode any words: all in one text, which is then cut at the breaks between them.  Words
         that hold a break themselves are encoded alone."""
         together = [w for w in words if BREAK.encode() not in w] if len(self.break_ids) == 1 else []
         for at in range(0, len(together), 10_000):
@@ -82,9 +120,9 @@ class WordTokens:
             rows = [text.split() for text in texts[at : at + 64]]
             if len(self.known) > REMEMBERED_WORDS // 2:
                 self.older, self.known = self.known, {}
-            missing = {w for words in rows for w in words if w not in self.known}
+            missing = set().union(*rows).difference(self.known)
             self.known.update((w, self.older[w]) for w in missing if w in self.older)
-            self.learn([w for w in missing if w not in self.known])
+            self.learn(missing.difference(self.known))
             yield from (b"".join(map(self.known.__getitem__, words)) for words in rows)
 
 

@@ -322,6 +322,16 @@ def test_dropping_leaks_keeps_other_rows(spark, odd, nothing):
 # Token records
 
 
+def test_words_with_punctuation_get_the_tokenizers_own_tokens():
+    file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    # Made up for the test: punctuation, marks and symbols where a word could be cut wrongly.
+    texts = ["don't stop!'s a.'b x'll 're 'tis.", "foo\u2026. bar\u2026 .... foo, foo", "\u0130stanbul. \u0130. J\u030c. a\u0301. \u0958. \ufb01ne.", "x\u00b2. \u2167. \u4e2d\u6587\u3002 \u4e2d.", "a\x01b c\x01. \x01", "A" * 3000 + "." * 3000, "", "a_b_ __ x.\u00a0y\u2003z. \x85a."]
+    whole = tokenizers.Tokenizer.from_file(file)
+    words = token_records.WordTokens(file)
+    found = [memoryview(ids).cast("H").tolist() for ids in words.encode([t.encode() for t in texts])]
+    assert found == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_records_round_trip(spark, odd, nothing, tmp_path):
     file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     whole = tokenizers.Tokenizer.from_file(file)
