@@ -129,7 +129,9 @@ SUMMARY_KEYS = (
 )
 
 
-def summarise_lines(lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
+def summarise_lines(
+    lines: DataFrame, method: Methodology = DEFAULT_METHOD, extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
     """One aggregated pass over the ledger that feeds every yearly statistic.
 
     Lines outside every scope are dropped first.  High-cardinality text is kept only
@@ -142,7 +144,8 @@ def summarise_lines(lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> D
     Every statistic filters on the scope those columns belong to before it reads
     them, so the replacement never changes a result.  The summary is in partial form;
     its size is bounded by years x categories x (multilateral partners + fund
-    agreements), not by the number of ledger lines.
+    agreements), not by the number of ledger lines.  ``extra_keys`` are columns of
+    ``lines`` to keep apart as well.
     """
     # Written on the delivered columns, without null-to-false wrappers, so the whole
     # condition translates into a Parquet filter (a null comparison fails a filter
@@ -165,7 +168,7 @@ def summarise_lines(lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> D
             "agreement_number": F.when(keep_agreement, F.col("agreement_number")),
         }
     )
-    return sum_partials(rows, SUMMARY_KEYS, MEASURES)
+    return sum_partials(rows, [*SUMMARY_KEYS, *extra_keys], MEASURES)
 
 
 __all__ = [

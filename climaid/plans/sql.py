@@ -549,3 +549,87 @@ ORDER BY year, registered_by
 
 CLIMATE_AID_VINTAGES_SQL = _vintages(_AID_WHERE, "net_climate_nok")
 CLIMATE_FINANCE_VINTAGES_SQL = _vintages(f"{_FINANCE_WHERE} AND {_NOT_WINDOW}", "gross_climate_nok")
+
+
+def _with_ledger(sql: str, where: str) -> str:
+    """The query over only those ledger lines that ``where`` keeps."""
+    return sql.replace("FROM ledger\n", f"FROM (SELECT * FROM ledger WHERE {where})\n")
+
+
+CLIMATE_FINANCE_CONVENTION_RECIPIENTS_SQL = _with_ledger(
+    CLIMATE_FINANCE_SQL,
+    "recipient_country IS NULL OR recipient_country NOT IN "
+    "(SELECT recipient_country FROM convention_excluded_recipients WHERE trim(recipient_country) <> '')",
+)
+
+_EARLIER = "year(registered_at) < (SELECT year(max(registered_at)) FROM ledger)"
+CLIMATE_TABLES_REVISION_SQL = f"""
+SELECT table_name, row_label, year, b.value AS value_before, n.value AS value_now
+FROM ({_with_ledger(CLIMATE_TABLES_LONG_SQL, _EARLIER)}) b
+FULL JOIN ({CLIMATE_TABLES_LONG_SQL}) n USING (table_name, row_label, year)
+"""
+
+_FAILED_CHECKS = {
+    "no_scope": "type_of_flow IS NULL OR type_of_agreement IS NULL",
+    "no_marker": "adaptation_marker IS NULL OR mitigation_marker IS NULL",
+    "unknown_marker": "adaptation_marker NOT IN (0, 1, 2) OR mitigation_marker NOT IN (0, 1, 2)",
+    "fund_spelling": " OR ".join(
+        f"({c} <> {_q(M.fund_name)} AND lower(trim({c})) = lower({_q(M.fund_name)}))" for c in ("agreement_partner", "extending_agency")
+    ),
+    "amounts_differ": f"abs(disbursed_mill_nok - {_mnok('disbursed_nok')}) > 0.000001",
+}
+LEDGER_QUALITY_AUDIT_SQL = f"""
+SELECT check_name, year, count(*) AS n_lines, {_mnok('sum(disbursed_nok)')} AS disbursed_mnok
+FROM (
+  SELECT 'repeated_line' AS check_name, year, disbursed_nok
+  FROM (SELECT *, row_number() OVER (PARTITION BY l) AS copy FROM (SELECT *, l FROM ledger l)) WHERE copy > 1
+  {" ".join(f"UNION ALL SELECT {_q(name)}, year, disbursed_nok FROM ledger WHERE {test}" for name, test in _FAILED_CHECKS.items())}
+)
+GROUP BY ALL
+"""
+
+CORE_CONTRIBUTIONS_WITHOUT_SHARE_SQL = f"""
+WITH known AS (SELECT agreement_partner AS p, year AS y FROM imputed_shares WHERE share IS NOT NULL)
+SELECT agreement_partner, year, count(*) AS n_payments, {_mnok('sum(disbursed_nok)')} AS disbursed_mnok,
+  CASE WHEN EXISTS (SELECT 1 FROM known WHERE p IS NOT DISTINCT FROM agreement_partner) THEN 'year'
+       WHEN EXISTS (SELECT 1 FROM known WHERE lower(trim(p)) = lower(trim(agreement_partner))) THEN 'spelling'
+       ELSE 'partner' END AS reason
+FROM ({CORE_CONTRIBUTIONS_SQL})
+WHERE year >= {M.first_year} AND NOT EXISTS (SELECT 1 FROM known WHERE p IS NOT DISTINCT FROM agreement_partner AND y = year)
+GROUP BY agreement_partner, year
+"""
+
+
+def _report_rows(name: str, sql: str, label: str, year: str, values: tuple[str, ...], text: bool = False) -> str:
+    return " UNION ALL ".join(
+        f"SELECT {_q(name)} AS dataset, CAST({label} AS VARCHAR) AS label, CAST({year} AS INTEGER) AS year, {_q(v)} AS measure, "
+        f"CAST({'NULL' if text else v} AS DOUBLE) AS value, CAST({v if text else 'NULL'} AS VARCHAR) AS value_text FROM ({sql})"
+        for v in values
+    )
+
+
+_CHANNELS = ("earmarked", "multilateral", "total")
+_OBJECTIVES = ("adaptation", "mitigation")
+CLIMATE_REPORT_PUBLISH_SQL = " UNION ALL ".join(
+    [
+        _report_rows("report_aid_by_channel", REPORT_AID_BY_CHANNEL_SQL, "NULL", "year", _CHANNELS),
+        _report_rows("report_aid_stacked", REPORT_AID_STACKED_SQL, "type", "year", ("nok_mill",)),
+        _report_rows("report_aid_table", REPORT_AID_TABLE_SQL, "measure", "year", ("nok_mill",)),
+        _report_rows("total_oda_by_year", TOTAL_ODA_BY_YEAR_SQL, "NULL", "year", ("total_oda",)),
+        _report_rows("report_share_of_oda", REPORT_SHARE_OF_ODA_SQL, "NULL", "year", ("total_oda", "climate_aid", "aid_pst")),
+        _report_rows("report_objective_amounts", REPORT_OBJECTIVE_AMOUNTS_SQL, "climate_aid_type", "year", ("nok_mill",)),
+        _report_rows(
+            "report_objective_share_of_climate", REPORT_OBJECTIVE_SHARE_OF_CLIMATE_SQL, "climate_aid_type", "year",
+            ("nok_mill", "pst_of_earmarked_climate"),
+        ),
+        _report_rows("report_objective_share_of_earmarked", REPORT_OBJECTIVE_SHARE_OF_EARMARKED_SQL, "climate_aid_type", "year", ("pst",)),
+        _report_rows("report_finance_by_channel", REPORT_FINANCE_BY_CHANNEL_SQL, "NULL", "year", _CHANNELS),
+        _report_rows(
+            "headline_totals", HEADLINE_TOTALS_SQL, "NULL", "year", ("total_bn", "earmarked_bn", "multilateral_bn", "pct_of_oda"), text=True
+        ),
+        _report_rows(
+            "headline_objectives", HEADLINE_OBJECTIVES_SQL, "NULL", "NULL",
+            tuple(f"{o}_{m}" for m in ("mnok", "pct_of_climate", "pct_of_earmarked") for o in _OBJECTIVES),
+        ),
+    ]
+)

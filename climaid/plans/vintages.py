@@ -8,7 +8,9 @@ figures down a statistics year shows how much a first publication understated it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaid.config import DEFAULT_METHOD, Methodology
@@ -57,3 +59,13 @@ def climate_aid_vintages(lines: DataFrame, method: Methodology = DEFAULT_METHOD)
     partition holds one row per registration year.
     """
     return vintages(aid_scope(lines, method), "net_climate_nok")
+
+
+def before_latest_registrations(ledger: DataFrame) -> Column:
+    """Whether a line was registered before the calendar year (UTC) of the ledger's latest
+    registration.  False for a line without a registration time."""
+    latest = ledger.agg(F.unix_seconds(F.max("registered_at"))).first()[0]
+    if latest is None:
+        return F.lit(False)
+    start = datetime(datetime.fromtimestamp(latest, timezone.utc).year, 1, 1, tzinfo=timezone.utc)
+    return F.coalesce(F.unix_micros("registered_at") < int(start.timestamp()) * 1_000_000, F.lit(False))

@@ -131,7 +131,10 @@ LONG_TABLES = T.StructType(
 
 
 # Schemas of the input tables as stored, by table name.
+EXCLUDED_RECIPIENTS = T.StructType([T.StructField("recipient_country", T.StringType()), T.StructField("reason", T.StringType())])
+
 INPUT_TABLES = {
+    "convention_excluded_recipients": EXCLUDED_RECIPIENTS,
     "ledger": LEDGER,
     "oda_oof_extract": EXTRACT,
     "imputed_shares": SHARE_TABLE,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from climaid.config import DEFAULT_METHOD
 from climaid.operators.membership import join_lookup
 from climaid.operators.tables import sort_bounded
+from climaid.plans import audit
 from climaid.plans import fund as fund_plans
 from climaid.plans import imputed as imputed_plans
 from climaid.plans import report
@@ -27,7 +28,15 @@ from climaid.plans import tables as table_plans
 from climaid.plans.breakdowns import climate_aid_by, climate_finance_by
 from climaid.plans import vintages as vintage_plans
 from climaid.streaming.yearly import start_yearly_climate_aid
-from climaid.plans.jobs import RunLayout, publish_climate_tables, run_fund_and_imputed_jobs, store_summary
+from climaid.plans.jobs import (
+    RunLayout,
+    build_tables,
+    long_tables,
+    publish_climate_tables,
+    run_fund_and_imputed_jobs,
+    store_summary,
+)
+from climaid.plans.report_job import publish_report
 from climaid.plans.lines import climate_lines, ledger_climate_columns, summarise_lines
 from climaid.sources.ledger import ingest_ledger, normalise_headers
 from climaid.sources.lists import fund_key_lists as key_lists_of, parse_cim_list
@@ -212,10 +221,15 @@ class TableInputs:
     imputed_total: DataFrame
 
 
-def table_inputs(spark: SparkSession, data_dir: str) -> TableInputs:
+def table_inputs(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> TableInputs:
     """The summary of the ledger (stored once), the yearly fund table and the yearly
-    imputed multilateral total, all computed from the summary."""
-    summary = materialise(summarise_lines(_lines(spark, data_dir), M), "ledger-summary")
+    imputed multilateral total, all computed from the summary.  ``ledger`` replaces the
+    folder's own, to count only some of its lines."""
+    lines = climate_lines(ledger, M) if ledger is not None else _lines(spark, data_dir)
+    return inputs_from_summary(spark, data_dir, materialise(summarise_lines(lines, M), "ledger-summary"))
+
+
+def inputs_from_summary(spark: SparkSession, data_dir: str, summary: DataFrame) -> TableInputs:
     fund = fund_plans.fund_table(summary, _cim(spark, data_dir), _cap(spark, data_dir), M)
     imputed_total = imputed_plans.imputed_multilateral_total(_shares(spark, data_dir), summary, M)
     return TableInputs(summary, fund, imputed_total)
@@ -277,6 +291,33 @@ def climate_finance_type_3levs(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_plans.climate_finance_type_3levs(t.lines, M)
 
 
+def climate_finance_convention_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Climate finance in three channels without the recipient countries that reporting under
+    the climate convention leaves out.  Lines without a recipient country stay."""
+    listed = read_table(spark, data_dir, "convention_excluded_recipients").where(F.trim("recipient_country") != "")
+    excluded = listed.select(F.col("recipient_country").alias("_excluded"))
+    ledger = read_table(spark, data_dir, "ledger")
+    kept = join_lookup(ledger, excluded, F.col("recipient_country") == F.col("_excluded"), "left_anti")
+    t = table_inputs(spark, data_dir, kept)
+    return table_plans.climate_finance(t.lines, t.imputed_total, M)
+
+
+def climate_tables_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the eight tables before and after the latest calendar year's
+    registrations.  Both versions come from one summary, which keeps the late lines apart."""
+    ledger = read_table(spark, data_dir, "ledger")
+    lines = _lines(spark, data_dir).withColumn("registered_before", vintage_plans.before_latest_registrations(ledger))
+    summary = materialise(summarise_lines(lines, M, ("registered_before",)), "ledger-summary")
+
+    def version(rows: DataFrame, value: str) -> DataFrame:
+        t = inputs_from_summary(spark, data_dir, rows.drop("registered_before"))
+        table = long_tables(build_tables(t.lines, t.fund, t.imputed_total, M), M)
+        return materialise(table.select("table_name", "row_label", "year", F.col("value").alias(value)), value)
+
+    before = version(summary.where("registered_before"), "value_before")
+    return before.join(version(summary, "value_now"), ["table_name", "row_label", "year"], "full")
+
+
 def climate_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: store the fund and imputed tables, then publish the eight tables
     (wide, one column per year) and return them long."""
@@ -289,6 +330,25 @@ def climate_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_climate_tables(spark, ledger, layout.fund, layout.imputed, layout.published, M, summary=summary)
 
 
+def climate_report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the eight tables, then write the report's eleven datasets from them and the
+    second extract, and return these in long form."""
+    climate_tables_publish(spark, data_dir)
+    published = RunLayout(run_folder(spark, data_dir, "climate_tables_publish")).published
+    extract = read_table(spark, data_dir, "oda_oof_extract")
+    return publish_report(spark, published, extract, run_folder(spark, data_dir, "climate_report"), M)
+
+
+def ledger_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger lines that the statistics would drop, leave unweighted or count twice, per check and year."""
+    return audit.ledger_quality_audit(read_table(spark, data_dir, "ledger"), M)
+
+
+def core_contributions_without_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core contributions that add nothing to climate aid because no share matches them, and why."""
+    return audit.contributions_without_share(_shares(spark, data_dir), _lines(spark, data_dir), M)
+
+
 # --- breakdowns ------------------------------------------------------------------
 
 

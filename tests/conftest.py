@@ -6,7 +6,14 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("ledger", "oda_oof_extract", "imputed_shares", "cim_agreements", "capitalisation_agreements")
+TABLES = (
+    "ledger",
+    "oda_oof_extract",
+    "imputed_shares",
+    "cim_agreements",
+    "capitalisation_agreements",
+    "convention_excluded_recipients",
+)
 
 
 def data_root() -> str:

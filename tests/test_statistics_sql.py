@@ -12,6 +12,11 @@ from conftest import data_root, duck_for
 from compare import assert_rows_match
 
 PAIRS = {
+    "climate_finance_convention_recipients": (S.climate_finance_convention_recipients, Q.CLIMATE_FINANCE_CONVENTION_RECIPIENTS_SQL),
+    "climate_tables_revision": (S.climate_tables_revision, Q.CLIMATE_TABLES_REVISION_SQL),
+    "ledger_quality_audit": (S.ledger_quality_audit, Q.LEDGER_QUALITY_AUDIT_SQL),
+    "core_contributions_without_share": (S.core_contributions_without_share, Q.CORE_CONTRIBUTIONS_WITHOUT_SHARE_SQL),
+    "climate_report_publish": (S.climate_report_publish, Q.CLIMATE_REPORT_PUBLISH_SQL),
     "ledger_climate_columns": (S.ledger_climate_columns_of, Q.LEDGER_CLIMATE_COLUMNS_SQL),
     "aid_scope": (S.aid_scope, Q.AID_SCOPE_SQL),
     "finance_scope": (S.finance_scope, Q.FINANCE_SCOPE_SQL),
@@ -81,6 +86,7 @@ ORDERED = {
     "oda_climate_type_3levs",
     "oda_climate_type_3levs_pst",
     "climate_finance",
+    "climate_finance_convention_recipients",
     "climate_finance_type_2levs",
     "climate_finance_type_3levs",
     "climate_tables_publish",
