@@ -134,11 +134,23 @@ def test_tree_gives_probabilities_that_add_up_to_one():
 
     from climaid.llm.text import byte_blocks
 
-    block = next(byte_blocks([prose(3).encode() * 5], context_tree.DEPTH))
-    code, n = context_tree.successions(block)
-    depth = np.repeat(np.arange(5), len(code))
-    tree = context_tree.ContextTree(depth, np.concatenate([code & (1 << 8 * d + 8) - 1 for d in range(5)]), np.tile(n, 5))
-    assert np.allclose((10.0 ** tree.log10.astype(float)).sum(axis=1), 1, atol=1e-4)
+    code, n = context_tree.successions(next(byte_blocks([prose(3).encode() * 5], context_tree.DEPTH)))
+    every = np.unique(code >> 8)[:, None] << 8 | np.arange(256)  # each context before each byte
+    counts = np.zeros(every.size, np.int64)
+    counts[np.searchsorted(every.ravel(), code)] = n
+    nodes, sums, _ = zip(*(context_tree.branches(every.ravel(), counts, bit) for bit in range(8)))
+    logs = context_tree.run_logs(every.ravel(), counts, context_tree.shared_nodes(np.concatenate(nodes), np.concatenate(sums)))
+    assert np.allclose((10.0 ** logs.reshape(every.shape)).sum(axis=1), 1, atol=1e-4)
+
+
+def test_rare_contexts_count_however_large_the_corpus(spark, monkeypatch):
+    # "qxjk" is always followed by "w", but only once in some 20,000 bytes.
+    rows = [(i, "qxjkw" + "abcd efgh " * 2000) for i in range(1, 30)] + [(100 + i, "qxjk" + c) for i, c in enumerate("wz")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in context_tree.score_texts(documents).collect()}
+    assert scores[100] > scores[101] + 1 and scores[100] > -3
+    monkeypatch.setattr(context_tree, "COMMON_RUNS", 10)  # most runs take the joined path
+    assert {r.doc_id: r.score for r in context_tree.score_texts(documents).collect()} == pytest.approx(scores, rel=1e-5)
 
 
 # Versions
