@@ -16,14 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climaid.llm.text import Block, byte_blocks, map_batches, part_sums, text_bytes
+from climaid.llm.text import BLOCK_BYTES, Block, byte_blocks, map_batches, part_sums, text_bytes
 from climaid.sources.workspace import materialise
 
 UNKNOWN = "und"
 BUCKET_BITS = 16
-# Texts that the likelihoods are learnt from, about so many at most, and languages told apart.
+# Texts that each language's likelihoods are learnt from, about so many at most; a language with fewer has all of its texts used.
 TRAINING_TEXTS = 8_000
-LANGUAGES = 64
 # Neighbouring runs of bytes repeat each other's evidence.
 RUN_WEIGHT = 1 / 3
 # Natural log of the chance of a run of bytes in a text of no known language.
@@ -77,28 +76,29 @@ class TextModel:
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         out = np.zeros((len(texts), self.logs.shape[1]))
-        for block in byte_blocks(texts, 2):
+        # Each byte takes a row of numbers, one for each language.
+        for block in byte_blocks(texts, 2, min(BLOCK_BYTES, 8 * BLOCK_BYTES // out.shape[1])):
             np.add.at(out, block.rows, part_sums(self.logs[runs(block)], block.starts - 2, block.ends - 2))
         return RUN_WEIGHT * out
 
 
 def fit_text_model(texts: DataFrame) -> TextModel:
-    """Learn from texts that declare a language (doc_id, text, declared), a hash picking them."""
+    """Learn every declared language from its texts (doc_id, text, declared), a hash picking them."""
     known = texts.where("declared is not null")
-    sizes = {r[0]: r[1] for r in known.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(LANGUAGES).collect()}
+    sizes = {r[0]: r[1] for r in known.groupBy("declared").count().collect()}
     languages = sorted(sizes)
-    keep = min(1.0, TRAINING_TEXTS / max(sum(sizes.values()), 1))
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(keep * (1 << 20)) + 1)
+    number = {language: i for i, language in enumerate(languages)}
+    shares = [(language, int(min(1.0, TRAINING_TEXTS / n) * (1 << 40)) + 1) for language, n in sizes.items()]
+    rates = texts.sparkSession.createDataFrame(shares, "declared string, below long")
+    picked = known.join(F.broadcast(rates), "declared").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("below")).select("text", "declared")
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found, declared = np.zeros((1 + (1 << BUCKET_BITS), len(languages)), np.int64), batch.column("declared").to_pylist()
+        declared = [number[d] for d in batch.column("declared").to_pylist()]
         for block in byte_blocks(batch.column("text").to_pylist(), 2):
-            codes = runs(block)
-            for row, start, end in zip(block.rows, block.starts, block.ends):
-                if declared[row] in sizes:
-                    np.add.at(found[:, languages.index(declared[row])], codes[start - 2 : end - 2], 1)
-        bucket, language = np.nonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(language), pa.array(found[bucket, language])], ["bucket", "language", "n"])
+            codes = runs(block) * len(languages)
+            cells = [codes[start - 2 : end - 2] + declared[row] for row, start, end in zip(block.rows, block.starts, block.ends)]
+            cell, n = np.unique(np.concatenate(cells), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cell // len(languages)), pa.array(cell % len(languages)), pa.array(n)], ["bucket", "language", "n"])
 
     table = map_batches(picked, count, "bucket long, language long, n long").groupBy("bucket", "language").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((1 + (1 << BUCKET_BITS), len(languages)))

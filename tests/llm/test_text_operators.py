@@ -92,6 +92,18 @@ def test_languages_are_told_apart_without_a_declaration(spark):
     assert not found[900].accepted and found[901].language == "fr" and 902 in found
 
 
+def test_every_declared_language_is_told_apart_however_rare(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_TEXTS", 20)
+    random.seed(4)
+    # Made-up languages of made-up words; the last of them has two declared texts, the first 400.
+    names = [a + b for a in "abcdefg" for b in "klmnopqrst"]
+    words = {n: ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)] for n in names}
+    rows = [(n, n) for n in names for _ in range(400 if n == names[0] else 2 if n == names[-1] else 3)] + [(n, None) for n in names]
+    texts = [(i, " ".join(random.choices(words[n], k=60)), declared, None) for i, (n, declared) in enumerate(rows)]
+    found = {r.doc_id: r for r in language.identify(spark.createDataFrame(texts, "doc_id long, text string, declared string, address string")).collect()}
+    assert all(found[i].language == n and found[i].accepted for i, (n, declared) in enumerate(rows) if declared is None)
+
+
 def test_language_of_markup(spark):
     page = [(1, "https://m.site.fr/a", '<html lang="fr-CA"><script>the</script><p>la maison</p></html>', None), (2, None, None, None)]
     row = language.page_evidence(pages(spark, page)).orderBy("doc_id").first()
