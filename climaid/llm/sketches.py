@@ -22,8 +22,8 @@ from climaid.sources.workspace import materialise
 SIZES = (3, 5, 7)
 # Digests of both versions that one sketch should take.
 SKETCH_DIGESTS = 12
-# Paragraphs end with their line, or with a sentence before one of these letters.
-PARAGRAPH_END = "\\n+|(?<=[.!?]) (?=[AB])"
+# Paragraphs end with their line or sentence, in any script; a quote or bracket may close the sentence.
+PARAGRAPH_END = "[\\n\\r\u0085\u2028\u2029]+|(?:(?<=[.!?…؟۔।॥።])|(?<=[.!?…؟۔।॥።][\"'”’»)\\]]))[ \\t]+|(?<=[。！？｡])"
 # Ids that share a task while looking for the next document.
 BLOCK_IDS = 1_000
 

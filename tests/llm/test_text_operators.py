@@ -190,6 +190,14 @@ def test_versions_equal_a_direct_comparison(spark, monkeypatch):
         assert row.near_next == pytest.approx(near(parts(text), parts(after)))
 
 
+def test_unchanged_half_of_one_line_texts_is_seen_in_any_script(spark):
+    sentences = ["The river rose. He left. ", "Река поднялась. Он ушёл. ", "川が増水した。彼は去った。"]
+    for sentence in sentences:
+        # Numbers make every sentence another one.
+        rows = [(i, "".join(sentence.replace(mark, f" {i} {n}{mark}") for n in range(20)), "en", "s", 0, None, None) for i in (1, 2) for mark in [sentence.strip()[-1]]]
+        assert all(0.3 < r.near_edited < 0.7 and r.near_next == 0 for r in sketches.compare_versions(table(spark, rows)).collect())
+
+
 def test_versions_of_odd_rows(odd, nothing):
     found = sketches.compare_versions(odd).collect()
     assert len(found) == len(odd_rows())
