@@ -4,7 +4,8 @@ Edit distance is mapped to Hamming distance by CGK embedding: a random walk read
 stays on a character or moves on, depending on the character and the step.  Walks over equal
 text agree, and walks meet again soon after an edit.  Some of the walk's steps are sampled as a
 signature, for every word of a text and for every word of an item, and this is repeated with
-other walks.  Where signatures of one item agree at least twice at the same alignment, the
+other walks until a wanted share of edited items is found: short items, with few words to hit, get more
+walks than long ones.  Where signatures of one item agree at least twice at the same alignment, the
 item-sized window there is compared by exact edit distance.
 """
 
@@ -22,10 +23,14 @@ from climaid.llm.text import lower_words, map_batches, text_bytes
 from climaid.sources.workspace import materialise
 
 SEED = 7
+# Walks that an item gets at most, and bytes of edited copies that show how many it needs.
+MOST_WALKS = 64
+TRIAL_BYTES = 40_000
 STEPS = 28
 SAMPLED = 18
-# After so many samples, walks are dropped if no item's signature begins like theirs.
-EARLY = (5, 8, 11)
+# After so many steps, walks are dropped if no item's signature begins like theirs.  The first of these are
+# walked once for all words that have the same eight bytes there.
+EARLY = (8, 13, 17)
 # Hits of one item whose alignments differ by less than this belong together.
 BAND = 64
 FACTOR, SPREAD = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
@@ -38,66 +43,86 @@ ITEM_BYTES = 16 << 20
 class Walk:
     """One random walk and the steps sampled from it."""
 
-    def __init__(self, seed: int):
+    def __init__(self, seed: int, bits: int):
+        """``bits`` is the length of the hashes on the way."""
         random = np.random.default_rng(seed)
         self.moves = random.integers(0, 2, (STEPS, 256), np.int64)
         self.moves[:, 0] = 0  # a walk never leaves its text
         self.sampled = np.isin(np.arange(STEPS), random.permutation(STEPS)[:SAMPLED])
+        self.bits = bits
 
     def signatures(
-        self, data: np.ndarray, starts: np.ndarray, early: list[np.ndarray] | None = None
+        self, data: np.ndarray, starts: np.ndarray, alike: tuple[np.ndarray, np.ndarray], early: list[np.ndarray] | None = None
     ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Which of ``starts`` remain, their signatures, and the hashes on the way.  With
-        ``early``, walks whose hash isn't marked there end at that step."""
-        at, kept = starts, None
-        code, hashes, taken = np.zeros(len(starts), np.uint64), [], 0
-        for moves, sampled in zip(self.moves, self.sampled):
+        """Which of ``starts`` remain, their signatures, and the hashes on the way.  ``alike`` groups the starts.
+        With ``early``, walks whose hash isn't marked there end at that step."""
+        first, group = starts.take(alike[0]), alike[1]
+        at, code, kept, hashes = first, np.zeros(len(first), np.uint64), None, []
+        for step, moves in enumerate(self.moves, 1):
             letters = data.take(at)
-            if sampled:
-                code *= FACTOR
-                code += letters
-                taken += 1
-                if taken in EARLY:
-                    hashes.append(code * SPREAD >> np.uint64(44))
-                    if early is not None:
-                        alive = np.flatnonzero(early[len(hashes) - 1].take(hashes[-1].view(np.int64)))
-                        at, code, letters = at.take(alive), code.take(alive), letters.take(alive)
-                        kept = alive if kept is None else kept.take(alive)
+            if self.sampled[step - 1]:
+                code = code * FACTOR + letters
             at = at + moves.take(letters)
-        return np.arange(len(starts)) if kept is None else kept, code, hashes
+            if step in EARLY:
+                hashes.append((code * SPREAD >> np.uint64(64 - self.bits)).view(np.int64))
+                alive = np.ones(len(code), bool) if early is None else early[len(hashes) - 1].take(hashes[-1])
+                if kept is None:
+                    kept = np.flatnonzero(alive.take(group))
+                    group = group.take(kept)
+                    at, code = starts.take(kept) + (at - first).take(group), code.take(group)
+                else:
+                    alive = np.flatnonzero(alive)
+                    at, code, kept = at.take(alive), code.take(alive), kept.take(alive)
+        return kept, code, hashes
+
+
+def grouped(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of all starts with the same eight bytes, and for each start the number of its group."""
+    key = np.zeros(len(starts), np.uint64)
+    for i in range(EARLY[0]):
+        key = key << np.uint64(8) | data.take(starts + i)
+    return np.unique(key, return_index=True, return_inverse=True)[1:]
 
 
 class ItemIndex:
     """Signatures of all words of a set of items."""
 
-    def __init__(self, items: list[tuple[int, bytes]], edit_share: float, repeats: int):
+    def __init__(self, items: list[tuple[int, bytes]], edit_share: float, walks: list[int]):
+        """``walks`` says for each item how many walks it gets."""
         self.ids = [i for i, _ in items]
         self.texts = [b" ".join(lower_words(text)) for _, text in items]
         self.edits = [int(edit_share * len(t)) for t in self.texts]
-        self.walks, self.tables = [Walk(SEED + r) for r in range(repeats)], []
         data, starts, rows, offsets = laid_out(self.texts)
         # A window that ends with its item says nothing about the text that follows there.
         room = np.array([len(t) for t in self.texts])[rows] - offsets >= STEPS if len(rows) else np.zeros(0, bool)
         starts, rows, offsets = starts[room], rows[room], offsets[room]
         self.short = [i for i, text in enumerate(self.texts) if text and (rows == i).sum() < 4]
-        for walk in self.walks:
-            _, codes, hashes = walk.signatures(data, starts)
-            early = [np.zeros(1 << 20, bool) for _ in EARLY]
+        bits = min(22, max(16, (16 * len(starts)).bit_length()))
+        self.walks, self.tables = [Walk(SEED + r, bits) for r in range(max(walks, default=1))], []
+        for number, walk in enumerate(self.walks):
+            own = np.array(walks)[rows] > number if len(rows) else room[room]
+            starts, rows, offsets = starts[own], rows[own], offsets[own]
+            _, codes, hashes = walk.signatures(data, starts, grouped(data, starts))
+            early = [np.zeros(1 << bits, bool) for _ in EARLY]
             for marks, hashed in zip(early, hashes):
                 marks[hashed] = True
             order = np.argsort(codes, kind="stable")
             self.tables.append((early, codes[order], rows[order], offsets[order]))
 
-    def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
-        """(text, item, edits) for every item found in a text; ``texts`` are word sequences."""
+    def hits(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """For each walk: text, item, alignment and word of every equal signature."""
         data, starts, rows, offsets = laid_out(texts)
-        hits = []
+        alike = grouped(data, starts)
         for walk, (early, codes, items, places) in zip(self.walks, self.tables):
-            kept, found, _ = walk.signatures(data, starts, early)
+            kept, found, _ = walk.signatures(data, starts, alike, early)
             low, high = np.searchsorted(codes, found), np.searchsorted(codes, found, "right")
             count = high - low
             kept, entry = np.repeat(kept, count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-            hits.append(np.stack([rows[kept], items[entry], offsets[kept] - places[entry], places[entry]], axis=1))
+            yield np.stack([rows[kept], items[entry], offsets[kept] - places[entry], places[entry]], axis=1)
+
+    def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """(text, item, edits) for every item found in a text; ``texts`` are word sequences."""
+        hits = list(self.hits(texts))
         found = set()
         for text, item, start in aligned(np.concatenate(hits)):
             if (text, item) not in found and (edits := self.compare(texts[text], item, start)) is not None:
@@ -144,6 +169,40 @@ def aligned(hits: np.ndarray) -> Iterator[tuple[int, int, int]]:
             yield text, item, start + BAND // 2
 
 
+def edited_copy(text: bytes, edits: int, random: np.random.Generator) -> bytes:
+    """``text`` after as many edits: letters dropped, replaced or added."""
+    letters = [bytes([b]) for b in text]
+    for at, kind in zip(random.permutation(len(text))[:edits], random.integers(0, 3, edits)):
+        new = bytes([random.integers(97, 123)])
+        letters[at] = (b"", new, letters[at] + new)[kind]
+    return b"".join(letters)
+
+
+def walks_needed(texts: list[bytes], edit_share: float, recall: float) -> list[int]:
+    """How many walks each item needs so that ``recall`` of the items of about its length are found
+    after the most edits that count, as edited copies of some of them show."""
+    random, classes = np.random.default_rng(SEED), defaultdict(list)
+    words = [b" ".join(lower_words(text)) for text in texts]
+    for at, text in enumerate(words):
+        classes[int(4 * np.log2(max(len(text), 1)))].append(at)
+    needed = [1] * len(texts)
+    for members in classes.values():
+        tried = [words[i] for i in random.permutation(members)[:50]]
+        index = ItemIndex(list(enumerate(tried)), edit_share, [MOST_WALKS] * len(tried))
+        able = [i for i in range(len(tried)) if i not in index.short and tried[i]]
+        if not able:
+            continue
+        owners = able * (1 + max(40, TRIAL_BYTES // len(tried[able[0]])) // len(able))
+        copies, hits = [edited_copy(tried[i], index.edits[i], random) for i in owners], []
+        for number, found in enumerate(index.hits(copies), 1):
+            hits.append(found[found[:, 1] == np.array(owners)[found[:, 0]]])
+            if len({text for text, _, _ in aligned(np.concatenate(hits))}) >= recall * len(copies):
+                break
+        for i in members:
+            needed[i] = number
+    return needed
+
+
 def runs_of_four(text: bytes) -> np.ndarray:
     data = np.frombuffer(text, np.uint8).astype(np.uint32)
     return data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
@@ -165,12 +224,12 @@ def edits_within(wanted: bytes, window: bytes, most: int) -> int:
     return int(row.min())
 
 
-def find_items(documents: DataFrame, items: DataFrame, edit_share: float = 0.2, repeats: int = 2) -> DataFrame:
+def find_items(documents: DataFrame, items: DataFrame, edit_share: float = 0.2, recall: float = 0.95) -> DataFrame:
     """doc_id, item_id, edits and item_bytes for every item of ``items`` (item_id, text) found in a
     text of ``documents`` (doc_id, text).
 
     Texts and items are compared as lower-cased words with single blanks between them; an item is found
-    if at most ``edit_share`` of its bytes differ.  Items too short for signatures count only word for
+    if at most ``edit_share`` of its bytes differ: ``recall`` of those with the most edits, and nearly all with fewer.  Items too short for signatures count only word for
     word; those without words are never found.  A null text is an empty one.  Rows that
     repeat an id give rows of their own.
     """
@@ -182,7 +241,8 @@ def find_items(documents: DataFrame, items: DataFrame, edit_share: float = 0.2,
     found = None
     for number in range(passes):
         part = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).orderBy("item_id", "text").collect()
-        index = spark.sparkContext.broadcast(ItemIndex([(r[0], bytes(r[1])) for r in part], edit_share, repeats))
+        texts = [(r[0], bytes(r[1])) for r in part]
+        index = spark.sparkContext.broadcast(ItemIndex(texts, edit_share, walks_needed([t for _, t in texts], edit_share, recall)))
 
         def search(batch: pa.RecordBatch, index=index) -> Iterator[pa.RecordBatch]:
             ids, texts, held, first = batch.column("doc_id").to_pylist(), [], 0, 0

@@ -327,6 +327,15 @@ def test_items_are_found_after_edits(spark):
     assert not {p for p in pairs if p[0] != p[1]} - {(301, 99)}
 
 
+def test_short_items_are_found_up_to_the_most_edits():
+    import numpy as np
+
+    items = [prose(i + 50, 20).encode()[:120] for i in range(40)]
+    index = benchmark_leaks.ItemIndex(list(enumerate(items)), 0.2, benchmark_leaks.walks_needed(items, 0.2, 0.95))
+    changed = [benchmark_leaks.edited_copy(index.texts[i % 40], int(0.19 * len(index.texts[i % 40])), np.random.default_rng(i)) for i in range(200)]
+    assert len({text for text, item, _ in index.search(changed) if item == text % 40}) >= 180
+
+
 def test_edit_distance_equals_the_textbook_table():
     def direct(wanted, window):
         row = [0] * (len(window) + 1)
