@@ -24,7 +24,7 @@ from climaid.llm import (
     warc,
 )
 from climaid.sources.tables import read_table
-from climaid.sources.workspace import work_folder
+from climaid.sources.workspace import materialise, work_folder
 
 
 def tokenizer_file(name: str) -> str:
@@ -92,5 +92,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SentencePiece tokens of every document."""
-    return sentence_pieces.encode_texts(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    """SentencePiece tokens of every document, and the SHA-256 of the text that the stored tokens give back."""
+    model_file = tokenizer_file("piece_bpe_32k.model")
+    stored = materialise(sentence_pieces.encode_texts(read_table(spark, data_dir, "documents"), model_file), "piece-tokens")
+    decoded = sentence_pieces.decode_texts(stored, model_file)
+    return decoded.select("doc_id", "tokens", "n_tokens", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from climaid.llm.text import map_batches
@@ -214,11 +215,11 @@ def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
 
 
 def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
-    """doc_id and text of every row of ``encoded`` (doc_id, tokens); null tokens give an empty text."""
+    """The rows of ``encoded`` (tokens and any other columns) with their text; null tokens give an empty text."""
 
     def decode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         pieces = transducer(model_file)
         texts = [pieces.decode(ids or []) for ids in batch.column("tokens").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return map_batches(encoded.select("doc_id", "tokens"), decode, "doc_id long, text string")
+    return map_batches(encoded, decode, StructType([*encoded.schema.fields, StructField("text", StringType())]))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
 
@@ -29,7 +30,7 @@ def held_out(fold_count: int, id_column: str = "doc_id") -> Column:
 
 
 def map_batches(
-    df: DataFrame, func: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+    df: DataFrame, func: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """Apply ``func`` to every Arrow batch of ``df``."""
 

@@ -21,6 +21,7 @@ from climaid.llm import (
     language,
     personal_data,
     quality,
+    queries,
     sentence_pieces,
     simhash,
     sketches,
@@ -417,3 +418,9 @@ def test_pieces_equal_the_library_and_decode_back(spark, odd, nothing):
     for text in ("", "  a   b  ", " ", "\n\n x", "aaaa aaaaaaa", "hello" * 9, "___---___", "isn't 12345.678", "   \n   ", "ßüé" * 5):
         assert memoryview(pieces.encode(text)).cast("i").tolist() == library.encode(text)
     assert sentence_pieces.encode_texts(nothing, file).count() == 0
+
+
+def test_stored_pieces_of_a_table_give_back_its_texts(odd, spark, tmp_path):
+    odd.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.piece_tokens(spark, str(tmp_path)).collect()
+    assert sorted(r.decoded_sha256 for r in found) == sorted(hashlib.sha256((t or "").encode()).hexdigest() for _, t, *_ in odd_rows())
