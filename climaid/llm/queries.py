@@ -17,6 +17,7 @@ from climaid.llm import (
     language,
     personal_data,
     quality,
+    repeated_lines,
     sentence_pieces,
     simhash,
     sketches,
@@ -97,3 +98,9 @@ def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = materialise(sentence_pieces.encode_texts(read_table(spark, data_dir, "documents"), model_file), "piece-tokens")
     decoded = sentence_pieces.decode_texts(stored, model_file)
     return decoded.select("doc_id", "tokens", "n_tokens", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def shared_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more documents have: line counts and digest of the rest."""
+    left = repeated_lines.without_repeated_lines(read_table(spark, data_dir, "documents"), min_documents=10)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
