@@ -1,55 +1,13 @@
 import os
-import shutil
-import tempfile
 
-import duckdb
 import pytest
-from pyspark.sql import SparkSession
 
-TABLES = (
-    "ledger",
-    "oda_oof_extract",
-    "imputed_shares",
-    "cim_agreements",
-    "capitalisation_agreements",
-    "convention_excluded_recipients",
-)
+from data import data_root
+from sessions import spark
 
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR, no default)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="climaid-tests-")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("climaid-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    yield session
-    session.stop()
-    shutil.rmtree(scratch, ignore_errors=True)
+__all__ = ["spark", "small_dir"]
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.001")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

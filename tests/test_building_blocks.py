@@ -9,7 +9,7 @@ import climaid.building_blocks as B
 from climaid import building_blocks_sql as Q
 
 from compare import assert_rows_match
-from conftest import data_root, duck_for
+from data import data_root, duck_for
 
 PAIRS = {
     "scan_ledger": (B.scan_ledger, Q.SCAN_LEDGER_SQL),

@@ -6,7 +6,7 @@ import climaid.statistics as S
 from climaid.plans.report_job import publish_report
 from climaid.sources.tables import read_table
 
-from conftest import data_root
+from data import data_root
 
 
 def test_report_needs_only_published_tables_and_replaces_its_datasets(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 import climaid.statistics as S
 from climaid.plans import sql as Q
 
-from conftest import data_root, duck_for
+from data import data_root, duck_for
 from compare import assert_rows_match
 
 PAIRS = {
