@@ -162,7 +162,8 @@ def manifest(documents: DataFrame, received: str | None = None, levels: int = LE
         leaf_digest(columns).alias("digest"),
         leaf_digest(columns | {"text": F.col(received or "text")}).alias("received"),
     )
-    leaves = in_order(hashed, "ordered-leaves", "source", "doc_id", "digest", "received")
+    # Stored first, since sorting ranges reads its input twice.
+    leaves = in_order(materialise(hashed, "leaf-digests"), "ordered-leaves", "source", "doc_id", "digest", "received")
     sources = leaves.groupBy("source").agg(F.min("place").alias("first"), F.count("*").alias("size"))
     sources = in_order(sources, "ordered-sources", "first").withColumnRenamed("place", "tree")
     count, largest = sources.agg(F.count("*"), F.max("size")).first()
