@@ -4,6 +4,7 @@ checked broadcast, pooled two-period ratios and label-by-year tables."""
 from climaid.operators.partials import (
     LINES,
     nulls_of,
+    sum_levels,
     sum_partials,
     strict_sum,
     skipping_sum,
@@ -20,6 +21,7 @@ from climaid.operators.tables import label_rank, label_year_table, sort_bounded,
 __all__ = [
     "LINES",
     "nulls_of",
+    "sum_levels",
     "sum_partials",
     "strict_sum",
     "skipping_sum",

@@ -57,6 +57,29 @@ def sum_partials(df: DataFrame, keys: Sequence[str | Column], measures: Iterable
     return df.groupBy(*keys).agg(*aggs)
 
 
+def sum_levels(df: DataFrame, levels: dict[str, Sequence[str]], measures: Iterable[str], level_col: str = "level") -> DataFrame:
+    """Add up a partial-form frame on several levels at once.
+
+    ``levels`` maps each level's name to its keys; every key column is in the result, null on
+    levels without it, and ``level_col`` tells such a null from one in the data.  Lines are added up
+    once, by all keys, and the coarser levels from those sums, so that more levels cost no
+    further pass over the lines.
+    """
+    measures, keys = list(measures), list(dict.fromkeys(k for own in levels.values() for k in own))
+    finest = sum_partials(df, keys, measures)
+    partials = [c for c in finest.columns if c not in keys]
+    summed = finest.groupingSets([[F.col(k) for k in own] for own in levels.values()], *keys).agg(
+        F.grouping_id().alias("_left_out"), *(F.sum(c).alias(c) for c in partials)
+    )
+    name = F.create_map(*(F.lit(x) for own_name, own in levels.items() for x in (_left_out(keys, own), own_name)))
+    return summed.select(name[F.col("_left_out")].alias(level_col), *keys, *partials)
+
+
+def _left_out(keys: Sequence[str], own: Sequence[str]) -> int:
+    """``grouping_id`` of a level: a bit for each key that it leaves out, the first key's highest."""
+    return sum(1 << i for i, key in enumerate(reversed(keys)) if key not in own)
+
+
 def strict_sum(measure: str) -> Column:
     """Value of a strict sum: null as soon as one summed value was null."""
     return F.when(F.col(nulls_of(measure)) == 0, F.col(measure))

@@ -10,10 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from climaid.config import DEFAULT_METHOD, Methodology
-from climaid.plans.scopes import aid_scope, finance_type_lines, yearly_columns
+from climaid.operators.membership import join_lookup
+from climaid.operators.partials import mnok, strict_sum, sum_levels
+from climaid.plans.fund import fund_mitigation_share, fund_portfolio
+from climaid.plans.imputed import imputed_by_partner
+from climaid.plans.scopes import aid_scope, finance_type_lines, fund_finance_lines, yearly_columns
+from climaid.sources.publish import write_table
 
 AID_COLUMNS = {
     "climate_aid_mnok": "net_climate_nok",
@@ -39,3 +47,93 @@ def climate_finance_by(lines: DataFrame, keys: Sequence[str], method: Methodolog
     """Gross climate finance, adaptation and mitigation per ``keys`` and year over
     finance-scope lines without the climate-window capitalisation; strict sums."""
     return yearly_columns(finance_type_lines(lines, method), FINANCE_COLUMNS, keys=tuple(keys))
+
+
+LEVELS = {"country": ("recipient_region", "recipient_country", "year"), "region": ("recipient_region", "year"), "total": ("year",)}
+
+
+def climate_aid_by_level(lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
+    """Net climate aid per recipient country, region and in total, with a row per year on every level."""
+    summed = sum_levels(aid_scope(lines, method), LEVELS, AID_COLUMNS.values())
+    values = [
+        (strict_sum(m).cast("double") if m == "mill_nok" else mnok(strict_sum(m))).alias(name) for name, m in AID_COLUMNS.items()
+    ]
+    return summed.select("level", "recipient_region", "recipient_country", "year", *values)
+
+
+EARMARKED_KEYS = ("year", "type_of_flow", "recipient_country", "main_sector", "climate_aid_type")
+CORE_KEYS = ("year", "agreement_partner")
+
+
+def convention_finance_report(
+    lines: DataFrame, shares: DataFrame, target: str, method: Methodology = DEFAULT_METHOD
+) -> DataFrame:
+    """Write the two tables of the report to the climate convention and return both in one.
+
+    ``earmarked`` has gross climate finance by flow, recipient, sector and type, ``core`` the climate share of core
+    support by organisation (net).  ``lines`` are the ledger's lines without the recipients that the
+    convention's reporting leaves out.
+    """
+    earmarked = aid_scope(lines, method).where("finance_agreement").unionByName(fund_finance_lines(lines, method))
+    typed = earmarked.where(F.col("climate_aid_type") != method.type_none)
+    keys = tuple(k for k in EARMARKED_KEYS if k != "year")
+    parts = {
+        "earmarked": yearly_columns(typed, {"mnok": "gross_climate_nok"}, keys=keys).select(*EARMARKED_KEYS, "mnok"),
+        "core": imputed_by_partner(shares, lines, method).groupBy(*CORE_KEYS).agg(mnok(F.sum("amount_nok")).alias("mnok")),
+    }
+    spark, stored = lines.sparkSession, []
+    columns = [*EARMARKED_KEYS, "agreement_partner"]
+    for name, part in parts.items():
+        write_table(part, f"{target}/{name}")
+        table = spark.read.schema(part.schema).parquet(f"{target}/{name}")
+        own = [(F.col(c) if c in part.columns else F.lit(None).cast("string")).alias(c) for c in columns]
+        stored.append(table.select(F.lit(name).alias("part"), *own, "mnok"))
+    return reduce(DataFrame.unionByName, stored)
+
+
+LINE_COLUMNS = (
+    "year", "agreement_number", "agreement_partner", "extending_agency", "type_of_assistance", "recipient_country", "recipient_region", "main_sector",
+)
+
+
+def figures_by_line(
+    lines: DataFrame, cim: DataFrame, capitalisation: DataFrame, shares: DataFrame, method: Methodology = DEFAULT_METHOD
+) -> DataFrame:
+    """What every ledger line adds to each channel of the climate aid and climate finance tables.
+
+    A line gives a row for each channel it counts in, none where it adds nothing.  The ledger is read once
+    for the lines; their shares come from tables with a row per year, agreement or partner and year.
+    """
+    share = fund_mitigation_share(fund_portfolio(lines, cim, method)).select(
+        F.col("year").alias("_fund_year"), F.col("mitigation_share_2yr_avg").alias("_fund_share")
+    )
+    listed = capitalisation.select(F.col("agreement_number").alias("_listed"), F.lit(True).alias("_capital")).distinct()
+    partner_shares = (
+        shares.where(F.col("share").isNotNull())
+        .groupBy(F.col("agreement_partner").alias("_partner"), F.col("year").alias("_share_year"))
+        .agg(F.sum("share").cast("decimal(12,6)").alias("_share"))
+    )
+    same_partner = F.col("agreement_partner").eqNullSafe(F.col("_partner")) & (F.col("year") == F.col("_share_year"))
+    placed = join_lookup(lines, share, F.col("year") == F.col("_fund_year"), "left")
+    placed = join_lookup(placed, listed, F.col("agreement_number").eqNullSafe(F.col("_listed")), "left")
+    placed = join_lookup(placed, partner_shares, same_partner, "left")
+
+    recent = F.col("year") >= method.first_year
+    counted = F.col("agreement_ok") & recent & (F.col("type_of_flow") == method.oda)
+    core = counted & (F.col("type_of_assistance") == method.core_contributions)
+    fund = recent & F.col("agreement_ok") & F.col("fund_agency") & (F.col("type_of_flow") == method.oof) & (F.col("type_of_assistance") != method.administration)
+    gross, imputed = mnok(F.col("gross_climate_nok")), mnok(F.col("net_nok") * F.col("_share"))
+    capital = F.col("disbursed_mill_nok") * F.col("_fund_share")
+    channels = (
+        ("oda_climate", method.label_earmarked_aid, counted, mnok(F.col("net_climate_nok"))),
+        ("oda_climate", method.label_fund_capitalisation, counted & F.col("fund_partner") & F.col("_capital"), capital),
+        ("oda_climate", method.label_imputed, core, imputed),
+        ("climate_finance", method.label_earmarked_finance, counted & F.col("finance_agreement"), gross),
+        ("climate_finance", method.label_fund_investments, fund, gross),
+        ("climate_finance", method.label_imputed, core, imputed),
+    )
+    cells = F.array(
+        *(F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("channel"), F.when(test, value).alias("mnok")) for t, c, test, value in channels)
+    )
+    found = placed.select(*LINE_COLUMNS, F.explode(F.filter(cells, lambda c: c["mnok"] != 0)).alias("_cell"))
+    return found.select("_cell.table_name", "_cell.channel", *LINE_COLUMNS, "_cell.mnok")

@@ -89,9 +89,19 @@ def imputed_multilateral_total(
     basis: str = "net",
 ) -> DataFrame:
     """Yearly imputed multilateral climate aid (``basis='net'``) or climate finance
-    (``basis='gross'``) from the first statistics year.
+    (``basis='gross'``) from the first statistics year: the amounts of ``imputed_by_partner`` by year."""
+    return imputed_by_partner(shares, lines, method, basis).groupBy("year").agg(mnok(F.sum("amount_nok")).alias("mnok"))
 
-    Equal to summing the non-null amounts of ``imputed_multilateral`` by year: the
+
+def imputed_by_partner(
+    shares: DataFrame,
+    lines: DataFrame,
+    method: Methodology = DEFAULT_METHOD,
+    basis: str = "net",
+) -> DataFrame:
+    """agreement_partner, year and amount_nok from the first statistics year, one row for each share row with payments.
+
+    Equal to summing the non-null amounts of ``imputed_multilateral``: the
     payments are summed per partner and year first (exactly, in decimal), and each
     share row multiplies its partner-year's sum.  Repeated share rows count each time.
     """
@@ -109,9 +119,8 @@ def imputed_multilateral_total(
         "agreement_partner", "year", "share"
     )
     joined = join_lookup(per_partner, share_rows, _share_keys("_p_partner", "_p_year"), "inner")
-    amount = (F.col("_paid") * F.col("share")).alias("_amount")
-    totals = joined.select("year", amount).where(F.col("_amount").isNotNull())
-    return totals.groupBy("year").agg(mnok(F.sum("_amount")).alias("mnok"))
+    amount = (F.col("_paid") * F.col("share")).alias("amount_nok")
+    return joined.select("agreement_partner", "year", amount).where(F.col("amount_nok").isNotNull())
 
 
 def imputed_total_from_table(imputed: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:

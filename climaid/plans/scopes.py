@@ -106,14 +106,18 @@ def earmarked_climate_finance(lines: DataFrame, method: Methodology = DEFAULT_ME
     return yearly(kept, "gross_climate_nok", "mnok")
 
 
-def fund_climate_investments(lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
-    """Yearly gross climate-weighted investments by the fund, climate window included."""
-    fund = finance_scope(lines, method).where(
+def fund_finance_lines(lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
+    """Finance-scope lines of the fund's own investments, administration left out."""
+    return finance_scope(lines, method).where(
         _is("type_of_flow", method.oof)
         & _not("type_of_assistance", method.administration)
         & F.col("fund_agency")
     )
-    return yearly(fund, "gross_climate_nok", "mnok")
+
+
+def fund_climate_investments(lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
+    """Yearly gross climate-weighted investments by the fund, climate window included."""
+    return yearly(fund_finance_lines(lines, method), "gross_climate_nok", "mnok")
 
 
 def finance_type_lines(lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:

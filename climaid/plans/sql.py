@@ -556,11 +556,11 @@ def _with_ledger(sql: str, where: str) -> str:
     return sql.replace("FROM ledger\n", f"FROM (SELECT * FROM ledger WHERE {where})\n")
 
 
-CLIMATE_FINANCE_CONVENTION_RECIPIENTS_SQL = _with_ledger(
-    CLIMATE_FINANCE_SQL,
+_REPORTED_RECIPIENTS = (
     "recipient_country IS NULL OR recipient_country NOT IN "
-    "(SELECT recipient_country FROM convention_excluded_recipients WHERE trim(recipient_country) <> '')",
+    "(SELECT recipient_country FROM convention_excluded_recipients WHERE trim(recipient_country) <> '')"
 )
+CLIMATE_FINANCE_CONVENTION_RECIPIENTS_SQL = _with_ledger(CLIMATE_FINANCE_SQL, _REPORTED_RECIPIENTS)
 
 _EARLIER = "year(registered_at) < (SELECT year(max(registered_at)) FROM ledger)"
 CLIMATE_TABLES_REVISION_SQL = f"""
@@ -633,3 +633,106 @@ CLIMATE_REPORT_PUBLISH_SQL = " UNION ALL ".join(
         ),
     ]
 )
+
+_CARRIED_SHARES = """
+(SELECT agreement_partner, year, coalesce(carried, share) AS share FROM (
+  SELECT s.*, CASE WHEN s.provisional THEN (
+    SELECT f.share FROM imputed_shares f
+    WHERE f.agreement_partner = s.agreement_partner AND NOT f.provisional AND f.share IS NOT NULL AND f.year < s.year
+    ORDER BY f.year DESC, f.loaded_at DESC, f.share DESC LIMIT 1
+  ) END AS carried FROM imputed_shares s
+))
+"""
+_RENEWABLE_CAPITAL = _FUND_CAP_PART.replace(
+    _mnok(_strict("gross_mitigation_nok")),
+    f"{_mnok(_strict('CASE WHEN main_sector = $$Energy generation, renewable sources$$ THEN gross_mitigation_nok ELSE 0 * gross_nok END'))}",
+)
+
+
+def _written(sql: str) -> str:
+    return sql.replace("FROM imputed_shares s\n", f"FROM {_CARRIED_SHARES} s\n")
+
+
+_WRITTEN_AID_SQL = _written(ODA_CLIMATE_SQL.replace(_FUND_CAP_PART, _RENEWABLE_CAPITAL))
+_WRITTEN_FINANCE_SQL = _written(
+    CLIMATE_FINANCE_CONVENTION_RECIPIENTS_SQL.replace("sum(aid_nok)", "sum(finance_nok)").replace("WHERE aid_nok IS NOT NULL", "WHERE finance_nok IS NOT NULL")
+)
+WRITTEN_METHOD_COMPARISON_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT {_q(name)} AS table_name, channel, year, p.mnok AS published_mnok, w.mnok AS written_mnok "
+    f"FROM ({published}) p FULL JOIN ({written}) w USING (channel, year))"
+    for name, published, written in (
+        ("oda_climate", ODA_CLIMATE_SQL, _WRITTEN_AID_SQL),
+        ("climate_finance", CLIMATE_FINANCE_SQL, _WRITTEN_FINANCE_SQL),
+    )
+)
+
+CLIMATE_AID_TO_FINANCE_BRIDGE_SQL = f"""
+WITH aid AS ({ODA_CLIMATE_SQL}), finance AS ({CLIMATE_FINANCE_SQL}),
+years AS (SELECT year FROM aid UNION SELECT year FROM finance),
+lines AS (SELECT * FROM {_AID_LINES})
+SELECT year,
+  coalesce((SELECT mnok FROM aid a WHERE a.year = y.year AND channel = {_q(M.label_total_aid)}), 0) AS total_climate_aid,
+  coalesce((SELECT {_mnok("sum(gross_climate_nok - net_climate_nok)")} FROM lines l WHERE l.year = y.year), 0) AS gross_basis,
+  coalesce((SELECT -{_mnok("sum(gross_climate_nok)")} FROM lines l WHERE l.year = y.year
+    AND agreement_number = {_q(M.window_capitalisation_agreement)}), 0) AS window_capitalisation,
+  coalesce((SELECT -{_mnok("sum(gross_climate_nok)")} FROM lines l WHERE l.year = y.year AND agreement_number IS NULL), 0) AS unnumbered_lines,
+  coalesce((SELECT -mnok FROM aid a WHERE a.year = y.year AND channel = {_q(M.label_fund_capitalisation)}), 0) AS fund_capitalisation,
+  coalesce((SELECT mnok FROM finance f WHERE f.year = y.year AND channel = {_q(M.label_fund_investments)}), 0) AS fund_investments,
+  coalesce((SELECT mnok FROM finance f WHERE f.year = y.year AND channel = {_q(M.label_total_finance)}), 0) AS total_climate_finance
+FROM years y ORDER BY year
+"""
+
+CLIMATE_AID_BY_LEVEL_SQL = " UNION ALL ".join(
+    f"SELECT {_q(level)} AS level, recipient_region, recipient_country, year, * EXCLUDE (recipient_region, recipient_country, year) "
+    f"FROM ({_breakdown(f'{region} AS recipient_region, {country} AS recipient_country', _AID_LINES, _AID_BREAKDOWN).rpartition('GROUP BY')[0]} GROUP BY {keys})"
+    for level, region, country, keys in (
+        ("country", "recipient_region", "recipient_country", "ALL"),
+        ("region", "recipient_region", "CAST(NULL AS VARCHAR)", "ALL"),
+        ("total", "CAST(NULL AS VARCHAR)", "CAST(NULL AS VARCHAR)", "ALL"),
+    )
+)
+
+ODA_EXTRACTS_COMPARED_SQL = """
+SELECT year, type_of_flow, type_of_agreement, extending_agency,
+  count(*) FILTER (side = 'ledger') AS ledger_lines, count(*) FILTER (side = 'extract') AS extract_lines,
+  CAST(sum(amount) FILTER (side = 'ledger') AS DOUBLE) AS ledger_mnok, CAST(sum(amount) FILTER (side = 'extract') AS DOUBLE) AS extract_mnok
+FROM (
+  SELECT 'ledger' AS side, year, type_of_flow, type_of_agreement, extending_agency, CAST(disbursed_mill_nok AS DECIMAL(28,10)) AS amount FROM ledger
+  UNION ALL
+  SELECT 'extract', year, type_of_flow, type_of_agreement, extending_agency, CAST(disbursed_mill_nok AS DECIMAL(28,10)) FROM oda_oof_extract
+) GROUP BY ALL
+"""
+
+_FUND_FINANCE_WHERE = f"{_FINANCE_WHERE} AND type_of_flow = 'OOF' AND type_of_assistance <> {_q(M.administration)}"
+CONVENTION_FINANCE_REPORT_SQL = _with_ledger(
+    f"""
+SELECT 'earmarked' AS part, year, type_of_flow, recipient_country, main_sector, climate_aid_type,
+  CAST(NULL AS VARCHAR) AS agreement_partner, {_mnok('sum(gross_climate_nok)')} AS mnok
+FROM ({CLIMATE_LINES_SQL})
+WHERE (({_AID_WHERE} AND {_NOT_WINDOW}) OR ({_FUND_FINANCE_WHERE})) AND climate_aid_type <> 'None' GROUP BY ALL
+UNION ALL
+SELECT 'core', year, NULL, NULL, NULL, NULL, agreement_partner, {_mnok('sum(aid_nok)')} FROM ({_IMPUTED_EXACT})
+WHERE aid_nok IS NOT NULL AND year >= {M.first_year} GROUP BY ALL
+""",
+    _REPORTED_RECIPIENTS,
+)
+
+_LINE_COLUMNS = "year, agreement_number, agreement_partner, extending_agency, type_of_assistance, recipient_country, recipient_region, main_sector"
+_CORE_WHERE = f"{_AID_WHERE} AND type_of_assistance = {_q(M.core_contributions)}"
+_CORE_SHARE = "(SELECT sum(share) FROM imputed_shares s WHERE s.agreement_partner IS NOT DISTINCT FROM l.agreement_partner AND s.year = l.year)"
+_FUND_SHARE = f"(SELECT mitigation_share_2yr_avg FROM ({FUND_MITIGATION_SHARE_SQL}) f WHERE f.year = l.year)"
+CLIMATE_FIGURES_BY_LEDGER_LINE_SQL = (
+    "SELECT * FROM ("
+    + " UNION ALL ".join(
+        f"SELECT {_q(table)} AS table_name, {_q(channel)} AS channel, {_LINE_COLUMNS}, {value} AS mnok FROM ({CLIMATE_LINES_SQL}) l WHERE {where}"
+        for table, channel, where, value in (
+            ("oda_climate", M.label_earmarked_aid, _AID_WHERE, _mnok("net_climate_nok")),
+            ("oda_climate", M.label_fund_capitalisation, f"{_AID_WHERE} AND agreement_partner = {_q(M.fund_name)} AND {_IN_CAP}", f"disbursed_mill_nok * {_FUND_SHARE}"),
+            ("oda_climate", M.label_imputed, _CORE_WHERE, _mnok(f"(net_nok * CAST({_CORE_SHARE} AS DECIMAL(12,6)))")),
+            ("climate_finance", M.label_earmarked_finance, f"{_AID_WHERE} AND {_NOT_WINDOW}", _mnok("gross_climate_nok")),
+            ("climate_finance", M.label_fund_investments, _FUND_FINANCE_WHERE, _mnok("gross_climate_nok")),
+            ("climate_finance", M.label_imputed, _CORE_WHERE, _mnok(f"(net_nok * CAST({_CORE_SHARE} AS DECIMAL(12,6)))")),
+        )
+    )
+    + ") WHERE mnok <> 0"
+)

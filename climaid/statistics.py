@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from climaid.config import DEFAULT_METHOD
 from climaid.operators.membership import join_lookup
 from climaid.operators.tables import sort_bounded
-from climaid.plans import audit
+from climaid.plans import audit, comparisons
 from climaid.plans import fund as fund_plans
 from climaid.plans import imputed as imputed_plans
 from climaid.plans import report
 from climaid.plans import scopes
 from climaid.plans import tables as table_plans
+from climaid.plans import breakdowns
 from climaid.plans.breakdowns import climate_aid_by, climate_finance_by
 from climaid.plans import vintages as vintage_plans
 from climaid.streaming.yearly import start_yearly_climate_aid
@@ -294,14 +295,43 @@ def climate_finance_type_3levs(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_finance_convention_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Climate finance in three channels without the recipient countries that reporting under
     the climate convention leaves out.  Lines without a recipient country stay."""
-    listed = read_table(spark, data_dir, "convention_excluded_recipients").where(F.trim("recipient_country") != "")
-    excluded = listed.select(F.col("recipient_country").alias("_excluded"))
-    ledger = read_table(spark, data_dir, "ledger")
-    kept = join_lookup(ledger, excluded, F.col("recipient_country") == F.col("_excluded"), "left_anti")
-    t = table_inputs(spark, data_dir, kept)
+    t = table_inputs(spark, data_dir, _convention_ledger(spark, data_dir))
     return table_plans.climate_finance(t.lines, t.imputed_total, M)
 
 
+def _convention_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger without the recipients that reporting under the climate convention leaves out."""
+    excluded = comparisons.excluded_countries(read_table(spark, data_dir, "convention_excluded_recipients"))
+    ledger = read_table(spark, data_dir, "ledger")
+    return join_lookup(ledger, excluded, F.col("recipient_country") == F.col("_excluded"), "left_anti")
+
+
+def convention_finance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly report to the climate convention: earmarked finance by recipient, sector and type, and core support."""
+    lines = climate_lines(_convention_ledger(spark, data_dir), M)
+    return breakdowns.convention_finance_report(lines, _shares(spark, data_dir), run_folder(spark, data_dir, "convention_report"), M)
+
+
+def written_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published climate aid and climate finance beside the figures that the written method describes."""
+    return comparisons.written_method_comparison(
+        _lines(spark, data_dir), _cim(spark, data_dir), _cap(spark, data_dir), read_table(spark, data_dir, "imputed_shares"),
+        read_table(spark, data_dir, "convention_excluded_recipients"), M,
+    )
+
+
+def climate_aid_to_finance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How total climate aid becomes total climate finance, one amount per difference in method."""
+    return comparisons.aid_to_finance_bridge(
+        _lines(spark, data_dir), _cim(spark, data_dir), _cap(spark, data_dir), _shares(spark, data_dir), M
+    ).transform(_by_year)
+
+
+def oda_extracts_compared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and amounts of the two ledger extracts, by the categories that both carry."""
+    return comparisons.extracts_compared(read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "oda_oof_extract"))
+
+
 def climate_tables_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of the eight tables before and after the latest calendar year's
     registrations.  Both versions come from one summary, which keeps the late lines apart."""
@@ -382,6 +412,16 @@ def climate_aid_by_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate_aid_by(_lines(spark, data_dir), ["agreement_number"], M)
 
 
+def climate_aid_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net climate aid per year by recipient country and region, with subtotals and the total."""
+    return breakdowns.climate_aid_by_level(_lines(spark, data_dir), M)
+
+
+def climate_figures_by_ledger_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every ledger line adds to each channel of published climate aid and climate finance."""
+    return breakdowns.figures_by_line(_lines(spark, data_dir), _cim(spark, data_dir), _cap(spark, data_dir), _shares(spark, data_dir), M)
+
+
 def climate_aid_by_assistance_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net climate aid per assistance type, exclusive climate type and year."""
     return climate_aid_by(_lines(spark, data_dir), ["type_of_assistance", "climate_aid_type"], M)
@@ -404,7 +444,8 @@ def imputed_shares_carried_forward(spark: SparkSession, data_dir: str) -> DataFr
 
 def fund_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund's pooled two-period share of renewable-energy investments."""
-    return fund_plans.fund_renewable_share(_lines(spark, data_dir), _cim(spark, data_dir), M).transform(_by_year)
+    lines = fund_plans.with_renewable_flag(_lines(spark, data_dir))
+    return fund_plans.fund_renewable_share(lines, _cim(spark, data_dir), M).transform(_by_year)
 
 
 # --- registration vintages and incremental totals --------------------------------

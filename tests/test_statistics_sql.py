@@ -12,6 +12,12 @@ from data import data_root, duck_for
 from compare import assert_rows_match
 
 PAIRS = {
+    "written_method_comparison": (S.written_method_comparison, Q.WRITTEN_METHOD_COMPARISON_SQL),
+    "climate_aid_to_finance_bridge": (S.climate_aid_to_finance_bridge, Q.CLIMATE_AID_TO_FINANCE_BRIDGE_SQL),
+    "climate_aid_by_level": (S.climate_aid_by_level, Q.CLIMATE_AID_BY_LEVEL_SQL),
+    "oda_extracts_compared": (S.oda_extracts_compared, Q.ODA_EXTRACTS_COMPARED_SQL),
+    "convention_finance_report": (S.convention_finance_report, Q.CONVENTION_FINANCE_REPORT_SQL),
+    "climate_figures_by_ledger_line": (S.climate_figures_by_ledger_line, Q.CLIMATE_FIGURES_BY_LEDGER_LINE_SQL),
     "climate_finance_convention_recipients": (S.climate_finance_convention_recipients, Q.CLIMATE_FINANCE_CONVENTION_RECIPIENTS_SQL),
     "climate_tables_revision": (S.climate_tables_revision, Q.CLIMATE_TABLES_REVISION_SQL),
     "ledger_quality_audit": (S.ledger_quality_audit, Q.LEDGER_QUALITY_AUDIT_SQL),
