@@ -72,3 +72,21 @@ def round_numeric_columns(df: DataFrame, digits: int, keep: tuple[str, ...] = ("
         for f in df.schema.fields
     ]
     return df.select(*cols)
+
+
+COMMA_NUMBER = r"^[-+\u2212]?([0-9]{1,3}([. '\u00a0\u202f][0-9]{3})+|[0-9]+)(,[0-9]+)?$"
+
+
+def number_from_comma_text(text: Column) -> Column:
+    """Text such as ``-1.234,5`` as plain text that casts to a number (``-1234.5``); null stays null.
+
+    Thousands may be parted by a point, a blank or an apostrophe.  Anything else - ``1.5``, say, which could be
+    meant as one and a half - is an error instead of a wrong or missing number.
+    """
+    trimmed = F.trim(text)
+    plain = F.translate(F.regexp_replace(trimmed, r"[. '\u00a0\u202f+]", ""), ",\u2212", ".-")
+    return (
+        F.when(text.isNull(), F.lit(None).cast("string"))
+        .when(trimmed.rlike(COMMA_NUMBER), plain)
+        .otherwise(F.raise_error(F.concat(F.lit("not a number with a decimal comma: "), text)).cast("string"))
+    )

@@ -3,12 +3,16 @@ unweighted or count twice, and core contributions that no share applies to."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climaid.config import DEFAULT_METHOD, Methodology
+from climaid.operators.nearest import nearest_values
 from climaid.operators.partials import mnok
 from climaid.plans.imputed import core_contributions
+from climaid.sources.workspace import materialise
 
 # Largest difference, in million NOK, between the two delivered net amounts of a line.
 AMOUNT_TOLERANCE = 0.000001
@@ -25,9 +29,8 @@ def _misspelt(col: str, name: str) -> Column:
 def ledger_quality_audit(ledger: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
     """``(check_name, year, n_lines, disbursed_mnok)`` for every check that lines of a year fail.
 
-    Equal lines are counted first, so one pass serves all checks and a line repeated any
-    number of times is one row from then on.  ``repeated_line`` counts the copies beyond
-    the first; the other checks count every copy.
+    ``repeated_line`` counts the copies beyond the first; the other checks count every copy.
+    Repeated lines are looked for by a hash first, and only lines whose hash repeats are compared in full.
     """
     adaptation, mitigation = F.col("adaptation_marker"), F.col("mitigation_marker")
     fails = {
@@ -37,14 +40,47 @@ def ledger_quality_audit(ledger: DataFrame, method: Methodology = DEFAULT_METHOD
         "fund_spelling": _misspelt("agreement_partner", method.fund_name) | _misspelt("extending_agency", method.fund_name),
         "amounts_differ": F.abs(F.col("disbursed_mill_nok") - mnok(F.col("disbursed_nok"))) > AMOUNT_TOLERANCE,
     }
-    counts = {"repeated_line": F.col("_copies") - 1} | {name: F.when(test, F.col("_copies")) for name, test in fails.items()}
-    checks = F.array(*[F.struct(F.lit(name).alias("check_name"), n.alias("n")) for name, n in counts.items()])
-    lines = ledger.groupBy(*ledger.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    failed = lines.select("year", "disbursed_nok", F.explode(F.filter(checks, lambda c: c["n"] > 0)).alias("_check"))
-    return failed.groupBy("_check.check_name", "year").agg(
-        F.sum("_check.n").alias("n_lines"),
-        mnok(F.sum(F.col("disbursed_nok") * F.col("_check.n").cast("decimal(15,0)"))).alias("disbursed_mnok"),
+    names = F.array(*(F.when(test, F.lit(name)) for name, test in fails.items()))
+    failed = ledger.select("year", "disbursed_nok", F.explode(F.array_compact(names)).alias("check_name"))
+    copies = repeated_rows(ledger).select(
+        "year", (F.col("disbursed_nok") * F.col("copies").cast("decimal(15,0)")).alias("amount"), F.lit("repeated_line").alias("check_name"), "copies"
+    )
+    single = failed.select("year", F.col("disbursed_nok").cast(copies.schema["amount"].dataType).alias("amount"), "check_name", F.lit(1).cast("long").alias("copies"))
+    return single.unionByName(copies).groupBy("check_name", "year").agg(
+        F.sum("copies").alias("n_lines"), mnok(F.sum("amount")).alias("disbursed_mnok")
+    )
+
+
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Each row that ``df`` holds more than once, with the number of ``copies`` beyond the first.
+
+    All rows are shuffled as a hash of eight bytes; whole ones only if their hash repeats."""
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash")
+    suspected = hashed.join(repeated, "_hash", "left_semi")
+    return suspected.groupBy(*df.columns).agg((F.count("*") - 1).alias("copies")).where("copies > 0")
+
+
+LEDGER_KEYS = ("agreement_number", "agreement_partner")
+
+
+def unmatched_key_suggestions(lists: dict[str, tuple[str, DataFrame]], ledger: DataFrame) -> DataFrame:
+    """``(list, entry, suggestion, distance, n_nearest)`` for every entry of hand-kept lists that no ledger line has.
+
+    ``lists`` maps a list's name to the ledger column its entries are meant for and a table with a column of that name.  The
+    suggestion is the ledger's nearest spelling (see ``nearest_values``).
+    """
+    fields = F.array(*(F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in LEDGER_KEYS))
+    keys = ledger.select(F.inline(fields)).where("value IS NOT NULL").groupBy("field", "value").agg(F.count("*").alias("n_lines"))
+    keys = materialise(keys, "ledger-keys")
+    entries = reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(name).alias("list"), F.lit(column).alias("field"), F.col(column).alias("entry")) for name, (column, df) in lists.items()],
     )
+    known = keys.select("field", F.col("value").alias("entry"))
+    unmatched = materialise(entries.where("entry IS NOT NULL").distinct().join(known, ["field", "entry"], "left_anti"), "unmatched-keys")
+    nearest = nearest_values(unmatched, keys)
+    return unmatched.join(nearest, ["field", "entry"]).select("list", "entry", "suggestion", "distance", F.coalesce("n_nearest", F.lit(0)).alias("n_nearest"))
 
 
 def contributions_without_share(shares: DataFrame, lines: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from climaid.config import DEFAULT_METHOD, Methodology
 from climaid.operators.membership import join_lookup
 from climaid.operators.partials import mnok, strict_sum, sum_partials
-from climaid.plans.fund import fund_capitalisation, fund_climate_capitalisation, fund_renewable_share, fund_table, with_renewable_flag
+from climaid.plans.fund import fund_capitalisation, fund_climate_capitalisation, fund_renewable_share, fund_table, is_renewable
 from climaid.plans.imputed import imputed_multilateral_total, shares_carried_forward
 from climaid.plans.lines import MILL_TYPE, summarise_lines
 from climaid.plans.scopes import aid_scope
@@ -43,8 +43,8 @@ def written_method_comparison(
     fund's climate investments.  In climate finance it leaves out the listed recipients and counts core
     contributions gross.
     """
-    flagged = join_lookup(with_renewable_flag(lines), excluded_countries(excluded_recipients), F.col("recipient_country") == F.col("_excluded"), "left")
-    flagged = flagged.withColumn("left_out", F.col("_excluded").isNotNull())
+    flagged = join_lookup(lines, excluded_countries(excluded_recipients), F.col("recipient_country") == F.col("_excluded"), "left")
+    flagged = flagged.withColumns({"left_out": F.col("_excluded").isNotNull(), "renewable": is_renewable()})
     summary = materialise(summarise_lines(flagged, method, ("renewable", "left_out")), "ledger-summary")
     carried = shares_carried_forward(shares)
 
@@ -90,15 +90,15 @@ def aid_to_finance_bridge(
     def cell(label: str) -> Column:
         return F.coalesce(F.max(F.when(F.col("channel") == label, F.col("mnok"))), F.lit(0.0))
 
-    aid_side = aid.groupBy("year").agg(cell(method.label_total_aid).alias("total_climate_aid"), (-cell(method.label_fund_capitalisation)).alias("fund_capitalisation"))
+    aid_side = aid.groupBy("year").agg(cell(method.label_total_aid).alias("total_climate_aid"), (0 - cell(method.label_fund_capitalisation)).alias("fund_capitalisation"))
     finance_side = finance.groupBy("year").agg(cell(method.label_total_finance).alias("total_climate_finance"), cell(method.label_fund_investments).alias("fund_investments"))
 
     kinds = sum_partials(aid_scope(summary, method), ["year", "finance_agreement", "unnumbered"], ["gross_climate_nok", "net_climate_nok"])
     gross, net = strict_sum("gross_climate_nok"), strict_sum("net_climate_nok")
     differences = kinds.groupBy("year").agg(
         mnok(F.sum(gross - net)).alias("gross_basis"),
-        (-mnok(F.sum(F.when(~F.col("finance_agreement") & ~F.col("unnumbered"), gross)))).alias("window_capitalisation"),
-        (-mnok(F.sum(F.when(F.col("unnumbered"), gross)))).alias("unnumbered_lines"),
+        (0 - mnok(F.sum(F.when(~F.col("finance_agreement") & ~F.col("unnumbered"), gross)))).alias("window_capitalisation"),
+        (0 - mnok(F.sum(F.when(F.col("unnumbered"), gross)))).alias("unnumbered_lines"),
     )
     joined = aid_side.join(finance_side, "year", "full").join(differences, "year", "left")
     amounts = (

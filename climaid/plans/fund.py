@@ -13,7 +13,7 @@ join sees one row per agreement-year however many lines an agreement holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climaid.config import DEFAULT_METHOD, Methodology
@@ -54,15 +54,16 @@ def fund_mitigation_share(portfolio: DataFrame) -> DataFrame:
     )
 
 
-def with_renewable_flag(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``renewable``: whether the sector is renewable energy; a null sector isn't."""
-    return lines.withColumn("renewable", F.coalesce(F.col("main_sector") == RENEWABLE_SECTOR, F.lit(False)))
+def is_renewable() -> Column:
+    """Whether a line's sector is renewable energy; a null sector isn't."""
+    return F.coalesce(F.col("main_sector") == RENEWABLE_SECTOR, F.lit(False))
 
 
 def fund_renewable_share(lines: DataFrame, cim_keys: DataFrame, method: Methodology = DEFAULT_METHOD) -> DataFrame:
     """The pooled share of the ordinary portfolio with renewable energy as its only climate
-    investments; ``lines`` carry the flag of ``with_renewable_flag``."""
-    amount = F.when(F.col("renewable"), F.col("gross_mitigation_nok")).otherwise(F.lit(0).cast(lines.schema["gross_mitigation_nok"].dataType))
+    investments.  A summary that has no sectors must keep ``is_renewable`` apart, as ``renewable``."""
+    renewable = F.col("renewable") if "renewable" in lines.columns else is_renewable()
+    amount = F.when(renewable, F.col("gross_mitigation_nok")).otherwise(F.lit(0).cast(lines.schema["gross_mitigation_nok"].dataType))
     share = fund_mitigation_share(fund_portfolio(lines.withColumn("gross_mitigation_nok", amount), cim_keys, method))
     return share.withColumnsRenamed(
         {"mitigation_dim_gross_mnok": "renewable_dim_gross_mnok", "mitigation_share_2yr_avg": "renewable_share_2yr_avg"}

@@ -34,6 +34,7 @@ from climaid.schemas import FUND_TABLE, IMPUTED_TABLE
 from climaid.sources.ledger import ingest_ledger
 from climaid.sources.lists import read_cim_list_csv, read_key_list
 from climaid.sources.publish import write_table
+from climaid.sources.releases import new_folder, switch_to
 from climaid.sources.workspace import materialise
 
 
@@ -220,8 +221,9 @@ def publish_climate_tables(
     summary: DataFrame | None = None,
 ) -> DataFrame:
     """Build the eight tables from the stored fund and imputed tables and the ledger,
-    publish each wide at ``{publish_root}/{name}`` (replacing the previous version)
-    and return them long.
+    publish them wide under ``publish_root`` and return them long.  All eight change
+    together (see ``climaid.sources.releases``): until they are complete, readers find
+    the earlier eight.
 
     The ledger is read once: one aggregated pass (``summarise_lines``) is stored and
     every table is computed from it.  The long tables are stored once too; the eight
@@ -234,6 +236,21 @@ def publish_climate_tables(
     imputed = spark.read.schema(IMPUTED_TABLE).parquet(imputed_path)
     tables = build_tables(summary, fund, imputed_total_from_table(imputed, method), method)
     long = materialise(long_tables(tables, method), "published-long")
+    folder = new_folder(publish_root)
+    write_wide_tables(long, folder, method, parallel_writes)
+    switch_to(spark, publish_root, folder)
+    return in_published_order(long)
+
+
+def in_published_order(long: DataFrame) -> DataFrame:
+    """The rows of ``long_tables`` in workbook order."""
+    return sort_bounded(long, "_table_rank", "_label_rank", "year").drop("_table_rank", "_label_rank")
+
+
+def write_wide_tables(
+    long: DataFrame, folder: str, method: Methodology = DEFAULT_METHOD, parallel_writes: int = 4
+) -> None:
+    """Write the eight tables at ``{folder}/{name}``, one column per year, by concurrent jobs."""
     specs = table_specs(method)
     years: dict[str, list[int]] = {}
     for row in long.select("table_name", "year").distinct().collect():
@@ -245,11 +262,10 @@ def publish_climate_tables(
             F.col("row_label").alias(spec.label_col), "year", F.col("value").alias(spec.value_col)
         )
         wide = wide_by_year(part, spec.label_col, spec.value_col, years.get(name, []), spec.labels)
-        write_table(wide.coalesce(1), f"{publish_root}/{name}")  # a row per label: one small file
+        write_table(wide.coalesce(1), f"{folder}/{name}")  # a row per label: one small file
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         list(pool.map(publish, PUBLISHED_TABLES))
-    return sort_bounded(long, "_table_rank", "_label_rank", "year").drop("_table_rank", "_label_rank")
 
 
 def run_climate_statistics(
@@ -263,15 +279,17 @@ def run_climate_statistics(
     capitalisation_format: str = "parquet",
     method: Methodology = DEFAULT_METHOD,
     ledger_options: dict[str, str] | None = None,
+    decimal_comma: bool = False,
 ) -> DataFrame:
     """Run every step in order from the raw inputs and return the published tables
     in long form.  ``read_shares`` reads the share table (e.g. ``read_share_table``);
-    ``ledger_options`` are read options of the ledger's format, such as a CSV file's separator.
+    ``ledger_options`` are read options of the ledger's format, such as a CSV file's separator, and
+    ``decimal_comma`` says that its numbers are text with decimal commas.
 
     The ledger is read twice after loading: once for the stored summary (fund job and
     tables) and once for the line-level imputed table.
     """
-    ledger = ingest_ledger(spark, ledger_source, layout.ledger, ledger_format, ledger_options)
+    ledger = ingest_ledger(spark, ledger_source, layout.ledger, ledger_format, ledger_options, decimal_comma)
     summary = store_summary(ledger, method)
     cim = read_cim_list_csv(spark, cim_csv)
     capitalisation = read_key_list(spark, capitalisation_path, capitalisation_format)

@@ -15,6 +15,7 @@ from climaid.config import DEFAULT_METHOD, Methodology
 from climaid.plans import report as R
 from climaid.plans.jobs import table_specs
 from climaid.sources.publish import read_published_table, write_table
+from climaid.sources.releases import current_folder
 
 LABEL_COLUMNS = ("climate_aid_type", "type", "measure")
 
@@ -35,6 +36,7 @@ def publish_report(
     """Write the datasets to ``{target}/{name}``, replacing earlier ones, and return all of
     them in long form (see ``long_report``).  The extract is read once."""
     stored: dict[str, DataFrame] = {}
+    published = current_folder(spark, published)  # looked up once, so all tables are of one release
 
     def store(name: str, dataset: DataFrame) -> DataFrame:
         write_table(dataset.coalesce(1), f"{target}/{name}")  # a few rows per year

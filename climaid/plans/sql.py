@@ -634,26 +634,37 @@ CLIMATE_REPORT_PUBLISH_SQL = " UNION ALL ".join(
     ]
 )
 
-_CARRIED_SHARES = """
-(SELECT agreement_partner, year, coalesce(carried, share) AS share FROM (
+IMPUTED_SHARES_CARRIED_FORWARD_SQL = """
+SELECT agreement_partner, year, coalesce(carried.share, share) AS share, provisional, coalesce(carried.year, year) AS share_year FROM (
   SELECT s.*, CASE WHEN s.provisional THEN (
-    SELECT f.share FROM imputed_shares f
+    SELECT {'share': f.share, 'year': f.year} FROM imputed_shares f
     WHERE f.agreement_partner = s.agreement_partner AND NOT f.provisional AND f.share IS NOT NULL AND f.year < s.year
     ORDER BY f.year DESC, f.loaded_at DESC, f.share DESC LIMIT 1
   ) END AS carried FROM imputed_shares s
-))
-"""
-_RENEWABLE_CAPITAL = _FUND_CAP_PART.replace(
-    _mnok(_strict("gross_mitigation_nok")),
-    f"{_mnok(_strict('CASE WHEN main_sector = $$Energy generation, renewable sources$$ THEN gross_mitigation_nok ELSE 0 * gross_nok END'))}",
 )
+"""
+
+
+def _renewable(sql: str) -> str:
+    """The query with renewable energy as the fund's only climate investments."""
+    return sql.replace(
+        _mnok(_strict("gross_mitigation_nok")),
+        _mnok(_strict("CASE WHEN main_sector = 'Energy generation, renewable sources' THEN gross_mitigation_nok ELSE 0 * gross_nok END")),
+    )
+
+
+FUND_RENEWABLE_SHARE_SQL = f"""
+SELECT year, total_dim_gross_mnok, mitigation_dim_gross_mnok AS renewable_dim_gross_mnok,
+  mitigation_share_2yr_avg AS renewable_share_2yr_avg
+FROM ({_renewable(FUND_MITIGATION_SHARE_SQL)}) ORDER BY year
+"""
 
 
 def _written(sql: str) -> str:
-    return sql.replace("FROM imputed_shares s\n", f"FROM {_CARRIED_SHARES} s\n")
+    return sql.replace("FROM imputed_shares s\n", f"FROM ({IMPUTED_SHARES_CARRIED_FORWARD_SQL}) s\n")
 
 
-_WRITTEN_AID_SQL = _written(ODA_CLIMATE_SQL.replace(_FUND_CAP_PART, _RENEWABLE_CAPITAL))
+_WRITTEN_AID_SQL = _written(ODA_CLIMATE_SQL.replace(_FUND_CAP_PART, _renewable(_FUND_CAP_PART)))
 _WRITTEN_FINANCE_SQL = _written(
     CLIMATE_FINANCE_CONVENTION_RECIPIENTS_SQL.replace("sum(aid_nok)", "sum(finance_nok)").replace("WHERE aid_nok IS NOT NULL", "WHERE finance_nok IS NOT NULL")
 )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from climaid.operators.tables import wide_by_year
+from climaid.sources.releases import current_folder
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -32,8 +33,8 @@ def publish_wide(
 
 
 def read_published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one published (wide) table back."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    """Read one published (wide) table back, of the current release if ``root`` has releases."""
+    return spark.read.parquet(f"{current_folder(spark, root.rstrip('/'))}/{name}")
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:

@@ -12,6 +12,8 @@ from data import data_root, duck_for
 from compare import assert_rows_match
 
 PAIRS = {
+    "fund_renewable_share": (S.fund_renewable_share, Q.FUND_RENEWABLE_SHARE_SQL),
+    "imputed_shares_carried_forward": (S.imputed_shares_carried_forward, Q.IMPUTED_SHARES_CARRIED_FORWARD_SQL),
     "written_method_comparison": (S.written_method_comparison, Q.WRITTEN_METHOD_COMPARISON_SQL),
     "climate_aid_to_finance_bridge": (S.climate_aid_to_finance_bridge, Q.CLIMATE_AID_TO_FINANCE_BRIDGE_SQL),
     "climate_aid_by_level": (S.climate_aid_by_level, Q.CLIMATE_AID_BY_LEVEL_SQL),
