@@ -25,7 +25,8 @@ from climaid.llm.text import map_batches
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# A match takes whole runs of digits, so none is tried from within a run: long runs would take forever.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Digits and at signs with little between them; nothing else can be a candidate.
@@ -53,7 +54,8 @@ def digits_of(text: str) -> str:
 
 def valid(kind: str, text: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+        parts = [part.lstrip("0") or "0" for part in text.split(".")]
+        return all(len(part) <= 3 and int(part) <= 255 for part in parts)
     digits = digits_of(text)
     if kind == "card":
         return 12 <= len(digits) <= 19 and luhn(digits)

@@ -14,6 +14,10 @@ from contextlib import contextmanager
 from typing import BinaryIO
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+# Tasks that read files at once, at most; more files than this share tasks.
+MOST_READERS = 20_000
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -47,6 +51,12 @@ class ShardFile:
             self._files.delete_file(self._temporary)
 
 
+def read_in_parallel(files: DataFrame) -> DataFrame:
+    """The rows of a manifest spread over tasks.  Asked for a number of partitions, Spark keeps them apart
+    however small the list is; the files behind it are not."""
+    return files.repartition(max(1, min(files.count(), MOST_READERS)), "path")
+
+
 @contextmanager
 def opened(uri: str) -> Iterator[BinaryIO]:
     """A committed file, read as a buffered stream."""

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from climaid.llm.shards import ShardFile, opened
+from climaid.llm.shards import ShardFile, opened, read_in_parallel
 from climaid.llm.text import text_bytes
 from climaid.sources.workspace import materialise
 
@@ -197,7 +197,7 @@ def read_token_records(manifest: DataFrame) -> DataFrame:
             for file in batch.to_pylist():
                 yield from read_file(file)
 
-    return files.repartition(F.col("path")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_in_parallel(files).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def read_file(file: dict, batch_rows: int = 10_000) -> Iterator[pa.RecordBatch]:

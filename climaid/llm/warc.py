@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climaid.llm.shards import ShardFile, opened
+from climaid.llm.shards import ShardFile, opened, read_in_parallel
 from climaid.llm.text import text_bytes
 from climaid.sources.workspace import materialise
 
@@ -85,7 +85,7 @@ def write_archives(
         .unionByName(notes)
         .withColumn("shard", shard_of("page_id"))
         .repartition(len(starts) + 1, "shard")
-        .sortWithinPartitions("shard", "page_id", "digest", F.col("payload").isNotNull())
+        .sortWithinPartitions("shard", "page_id", "digest", F.col("payload").isNotNull(), "url")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +203,7 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                         rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.select("path").repartition(F.col("path")).mapInArrow(read, RECORDS)
+    return read_in_parallel(manifest.select("path")).mapInArrow(read, RECORDS)
 
 
 def headers(stream: gzip.GzipFile) -> dict[str, str]:

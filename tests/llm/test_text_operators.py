@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -13,6 +14,7 @@ import pytest
 import sentencepiece
 import tokenizers
 import xxhash
+from pyspark.sql import functions as F
 from rows import odd_rows, prose, table
 
 from climaid.llm import (
@@ -424,3 +426,50 @@ def test_stored_pieces_of_a_table_give_back_its_texts(odd, spark, tmp_path):
     odd.write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.piece_tokens(spark, str(tmp_path)).collect()
     assert sorted(r.decoded_sha256 for r in found) == sorted(hashlib.sha256((t or "").encode()).hexdigest() for _, t, *_ in odd_rows())
+
+
+# Long runs of digits, whole texts and many files
+
+
+def test_patterns_on_whole_texts_equal_plain_regular_expressions():
+    """The four patterns as they read, tried from every place, with the checks on each match."""
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    plain = {"email": email, "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), "card": re.compile(r"[0-9]([\x20-]?[0-9])+"), "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")}
+
+    def passes(kind, text):
+        digits = [int(c) for c in text if c.isdigit()]
+        doubled = [d if i % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for i, d in enumerate(reversed(digits))]
+        return {"email": True, "ip": all(int(p) <= 255 for p in text.split(".")) if kind == "ip" else 0, "card": 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+
+    pick, parts = random.Random(8), ["a@b.c", "@", ".", "+", "-", " ", "(", "1", "25", "0007", "192.168.0.1", "4111 1111 1111 1111", "+47 22 33 44 55", "x", "é"]
+    kinds = set()
+    for _ in range(3_000):
+        text = "".join(pick.choice(parts) for _ in range(pick.randrange(25)))
+        expected = [(kind, *m.span()) for kind, pattern in plain.items() for m in pattern.finditer(text) if passes(kind, m[0])]
+        assert personal_data.base_spans(text)[0] == sorted(expected, key=personal_data.order), text
+        kinds |= {kind for kind, _, _ in expected}
+    assert kinds == set(plain)
+
+
+def test_long_runs_of_digits_are_searched_at_once(spark):
+    text = "7" * 1_000_000 + " 1.2.3." + "0" * 5_000 + "4"
+    start = time.perf_counter()
+    assert [span[0] for span in personal_data.base_spans(text)[0]] == ["ip"]
+    assert time.perf_counter() - start < 1
+    row = personal_data.find_personal_data(table(spark, [(1, text, None, None, None, None, None)])).first()
+    assert (row["n_ip"], row["n_card"]) == (1, 0)
+
+
+def test_several_tasks_read_several_files(spark, tmp_path):
+    archives = warc.read_archives(warc.write_archives(pages(spark, PAGES), str(tmp_path / "a"), shard_bytes=4_000, file_bytes=300))
+    assert len({r[0] for r in archives.select(F.spark_partition_id()).collect()}) > 1
+    documents = table(spark, [(i, prose(i), None, None, None, None, None) for i in range(40)])
+    manifest = token_records.write_token_records(documents, str(tmp_path / "t"), os.path.join(TOKENIZERS, "word_bpe_49k.json"), 1, file_bytes=500)
+    tokens = token_records.read_token_records(manifest)
+    assert len({r[0] for r in tokens.select(F.spark_partition_id()).collect()}) > 1 and tokens.count() == 40
+
+
+def test_archives_are_the_same_for_pages_that_share_id_and_payload(spark, tmp_path):
+    rows = [(1, f"http://a.org/{i}", "<p>same</p>", None) for i in range(20)]
+    sums = {tuple(r["sha1"] for r in warc.write_archives(pages(spark, order).repartition(4), str(tmp_path / str(n))).collect()) for n, order in enumerate((rows, rows[::-1]))}
+    assert len(sums) == 1
