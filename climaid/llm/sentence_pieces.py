@@ -24,7 +24,9 @@ from climaid.llm.text import map_batches
 
 MARK = "▁"
 # Parts of texts, and pairs of pieces, that a task remembers; 200 bytes or so each.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
+# Texts decoded at a time: as Python numbers, tokens take nine times their space.
+DECODED_TEXTS = 200
 
 
 class RememberedParts(dict):
@@ -219,7 +221,9 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def decode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         pieces = transducer(model_file)
-        texts = [pieces.decode(ids or []) for ids in batch.column("tokens").to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+        for at in range(0, len(batch), DECODED_TEXTS):
+            part = batch.slice(at, DECODED_TEXTS)
+            texts = [pieces.decode(ids or []) for ids in part.column("tokens").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
     return map_batches(encoded, decode, StructType([*encoded.schema.fields, StructField("text", StringType())]))

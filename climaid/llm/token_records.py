@@ -14,6 +14,7 @@ import string
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from unicodedata import normalize
 
 import numpy as np
@@ -29,7 +30,7 @@ from climaid.sources.workspace import materialise
 
 MANIFEST = "path string, index_path string, shard long, file long, width long, records long, tokens long"
 # Words whose tokens a process remembers; 200 bytes or so each.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_400_000
 # Stands between words that are encoded together.
 BREAK = "\x01"
 PUNCTUATION = string.punctuation.encode()
@@ -120,7 +121,7 @@ class WordTokens:
             rows = [text.split() for text in texts[at : at + 64]]
             if len(self.known) > REMEMBERED_WORDS // 2:
                 self.older, self.known = self.known, {}
-            missing = set().union(*rows).difference(self.known)
+            missing = set(chain.from_iterable(rows)).difference(self.known)
             self.known.update((w, self.older[w]) for w in missing if w in self.older)
             self.learn(missing.difference(self.known))
             yield from (b"".join(map(self.known.__getitem__, words)) for words in rows)
