@@ -1,12 +1,14 @@
-"""Find benchmark items inside texts, also where up to a fifth of their characters were edited.
+"""Find benchmark items inside texts, also where up to a fifth of their bytes were edited.
 
 Edit distance is mapped to Hamming distance by CGK embedding: a random walk reads the text and
 stays on a character or moves on, depending on the character and the step.  Walks over equal
 text agree, and walks meet again soon after an edit.  Some of the walk's steps are sampled as a
 signature, for every word of a text and for every word of an item, and this is repeated with
-other walks until a wanted share of edited items is found: short items, with few words to hit, get more
-walks than long ones.  Where signatures of one item agree at least twice at the same alignment, the
-item-sized window there is compared by exact edit distance.
+other walks until a wanted share of edited items is found.  Where signatures of one item agree at
+least twice at the same alignment, the item-sized window there is compared by exact edit distance.
+
+Short items have too few words for that.  They are searched by their pieces: of k + 1 pieces, k edits
+leave one unchanged, and the window around each such piece is compared.
 """
 
 from __future__ import annotations
@@ -27,15 +29,19 @@ SEED = 7
 MOST_WALKS = 64
 TRIAL_BYTES = 40_000
 STEPS = 28
-SAMPLED = 18
+SAMPLED = 12
 # After so many steps, walks are dropped if no item's signature begins like theirs.  The first of these are
 # walked once for all words that have the same eight bytes there.
-EARLY = (8, 13, 17)
+EARLY = (8, 13, 19)
 # Hits of one item whose alignments differ by less than this belong together.
 BAND = 64
 FACTOR, SPREAD = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 GAP = b"\0" * (STEPS + 1)
 BLOCK_BYTES = 2 << 20
+# Places compared at once.
+COMPARED = 256
+# Shorter items count only word for word: with edits, chance would find them everywhere.
+LEAST_BYTES = 24
 # Items held by a task at once; a larger benchmark is searched in several passes.
 ITEM_BYTES = 16 << 20
 
@@ -88,7 +94,7 @@ class ItemIndex:
     """Signatures of all words of a set of items."""
 
     def __init__(self, items: list[tuple[int, bytes]], edit_share: float, walks: list[int]):
-        """``walks`` says for each item how many walks it gets."""
+        """``walks`` says for each item how many walks it gets; without any it is searched by its pieces."""
         self.ids = [i for i, _ in items]
         self.texts = [b" ".join(lower_words(text)) for _, text in items]
         self.edits = [int(edit_share * len(t)) for t in self.texts]
@@ -97,6 +103,9 @@ class ItemIndex:
         room = np.array([len(t) for t in self.texts])[rows] - offsets >= STEPS if len(rows) else np.zeros(0, bool)
         starts, rows, offsets = starts[room], rows[room], offsets[room]
         self.short = [i for i, text in enumerate(self.texts) if text and (rows == i).sum() < 4]
+        unfit = [i for i, text in enumerate(self.texts) if text and (walks[i] == 0 or i in self.short)]
+        self.whole = [i for i in unfit if len(self.texts[i]) < LEAST_BYTES]
+        self.pieces = [i for i in unfit if len(self.texts[i]) >= LEAST_BYTES]
         bits = min(22, max(16, (16 * len(starts)).bit_length()))
         self.walks, self.tables = [Walk(SEED + r, bits) for r in range(max(walks, default=1))], []
         for number, walk in enumerate(self.walks):
@@ -122,38 +131,65 @@ class ItemIndex:
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """(text, item, edits) for every item found in a text; ``texts`` are word sequences."""
-        hits = list(self.hits(texts))
-        found = set()
-        for text, item, start in aligned(np.concatenate(hits)):
-            if (text, item) not in found and (edits := self.compare(texts[text], item, start)) is not None:
-                found.add((text, item))
-                yield text, item, edits
-        for item in self.short:
+        hits = [found for found in self.hits(texts) if len(found)]
+        places = [(*place, BAND) for place in aligned(np.concatenate(hits))] if hits else []
+        if self.pieces:
+            places += self.shared_pieces(texts)
+        best: dict[tuple[int, int], int] = {}
+        for text, item, edits in self.compared(texts, places):
+            best[text, item] = min(edits, best.get((text, item), edits))
+        for item in self.whole:
             needle = b" " + self.texts[item] + b" "
-            for text, words in enumerate(texts):
-                if (text, item) not in found and needle in b" " + words + b" ":
-                    yield text, item, 0
-
-    def compare(self, text: bytes, item: int, start: int) -> int | None:
-        wanted, most = self.texts[item], self.edits[item]
-        margin = most + BAND
-        window = text[max(0, start - margin) : start + len(wanted) + margin]
-        if wanted in window:
-            return 0
-        # An edit breaks at most four of the item's runs of four bytes; all others are in the window.
-        runs = runs_of_four(wanted)
-        if np.isin(runs, runs_of_four(window)).sum() < len(runs) - 4 * most:
-            return None
-        edits = edits_within(wanted, window, most)
-        return edits if edits <= most else None
+            best |= {(text, item): 0 for text, words in enumerate(texts) if needle in b" " + words + b" "}
+        yield from ((text, item, edits) for (text, item), edits in best.items())
+
+    def shared_pieces(self, texts: list[bytes]) -> list[tuple[int, int, int, int]]:
+        """Where a text has a piece of an item that is searched by pieces: all such items are looked up at once.
+
+        An item with k edits, cut into k + 1 pieces, has one that is unchanged."""
+        data = np.frombuffer(GAP + b"".join(text + GAP for text in texts), np.uint8)
+        begins = np.cumsum([len(GAP)] + [len(text) + len(GAP) for text in texts])
+        entries = sorted((piece[:4], piece, offset, item) for item in self.pieces for offset, piece in cut(self.texts[item], self.edits[item] + 1))
+        heads = runs_of_four(b"".join(head for head, *_ in entries))[::4]
+        codes, found = runs_of_four(data.tobytes()), set()
+        low, high = np.searchsorted(heads, codes), np.searchsorted(heads, codes, "right")
+        for at in np.flatnonzero(high > low).tolist():
+            for _, piece, offset, item in entries[low[at] : high[at]]:
+                if data[at : at + len(piece)].tobytes() == piece:
+                    text = int(np.searchsorted(begins, at, "right")) - 1
+                    found.add((text, item, at - int(begins[text]) - offset, 0))
+        return sorted(found)
+
+    def compared(self, texts: list[bytes], places: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int]]:
+        """(text, item, edits) for the places (text, item, start, uncertainty of the start) where the item really is."""
+        near = []
+        for text, item, start, margin in places:
+            wanted, margin = self.texts[item], margin + self.edits[item]
+            window = texts[text][max(0, start - margin) : max(0, start + len(wanted) + margin)]
+            if wanted in window:
+                yield text, item, 0
+            else:
+                near.append((text, item, window))
+        near.sort(key=lambda n: len(self.texts[n[1]]))
+        for at in range(0, len(near), COMPARED):
+            part = near[at : at + COMPARED]
+            edits = edits_within([self.texts[item] for _, item, _ in part], [window for *_, window in part], np.array([self.edits[item] for _, item, _ in part]))
+            yield from ((text, item, found) for (text, item, _), found in zip(part, edits.tolist()) if found <= self.edits[item])
+
+
+def cut(text: bytes, pieces: int) -> Iterator[tuple[int, bytes]]:
+    """``text`` in pieces of about equal length, with their offsets."""
+    edges = [len(text) * i // pieces for i in range(pieces + 1)]
+    yield from ((a, text[a:b]) for a, b in zip(edges, edges[1:]))
 
 
 def laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All texts in one array with gaps between them, and each word's place in it, its text and
-    its place in the text."""
+    its place in the text.  Characters of three bytes or more count as words of their own: scripts without
+    blanks between words have such."""
     data = np.frombuffer(GAP + b"".join(text + GAP for text in texts), np.uint8)
     begins = np.cumsum([len(GAP)] + [len(text) + len(GAP) for text in texts])
-    starts = np.flatnonzero((data[1:] > 32) & (data[:-1] <= 32)) + 1
+    starts = np.flatnonzero((data[1:] > 32) & (data[:-1] <= 32) | (data[1:] >= 0xE0)) + 1
     rows = np.searchsorted(begins, starts, "right") - 1
     return data, starts, rows, starts - begins[rows]
 
@@ -170,22 +206,24 @@ def aligned(hits: np.ndarray) -> Iterator[tuple[int, int, int]]:
 
 
 def edited_copy(text: bytes, edits: int, random: np.random.Generator) -> bytes:
-    """``text`` after as many edits: letters dropped, replaced or added."""
-    letters = [bytes([b]) for b in text]
-    for at, kind in zip(random.permutation(len(text))[:edits], random.integers(0, 3, edits)):
-        new = bytes([random.integers(97, 123)])
+    """``text`` after edits of as many bytes: letters dropped, replaced or added."""
+    letters = [c.encode() for c in text.decode(errors="replace")]
+    edits = edits * len(letters) // max(len(text), 1)
+    alphabet = letters.copy()
+    for at, kind in zip(random.permutation(len(letters))[:edits], random.integers(0, 3, edits)):
+        new = alphabet[random.integers(len(alphabet))]
         letters[at] = (b"", new, letters[at] + new)[kind]
     return b"".join(letters)
 
 
 def walks_needed(texts: list[bytes], edit_share: float, recall: float) -> list[int]:
     """How many walks each item needs so that ``recall`` of the items of about its length are found
-    after the most edits that count, as edited copies of some of them show."""
+    after the most edits that count, as edited copies of some of them show; 0 if walks don't find so many."""
     random, classes = np.random.default_rng(SEED), defaultdict(list)
     words = [b" ".join(lower_words(text)) for text in texts]
     for at, text in enumerate(words):
         classes[int(4 * np.log2(max(len(text), 1)))].append(at)
-    needed = [1] * len(texts)
+    needed = [0] * len(texts)
     for members in classes.values():
         tried = [words[i] for i in random.permutation(members)[:50]]
         index = ItemIndex(list(enumerate(tried)), edit_share, [MOST_WALKS] * len(tried))
@@ -197,9 +235,9 @@ def walks_needed(texts: list[bytes], edit_share: float, recall: float) -> list[i
         for number, found in enumerate(index.hits(copies), 1):
             hits.append(found[found[:, 1] == np.array(owners)[found[:, 0]]])
             if len({text for text, _, _ in aligned(np.concatenate(hits))}) >= recall * len(copies):
+                for i in members:
+                    needed[i] = number
                 break
-        for i in members:
-            needed[i] = number
     return needed
 
 
@@ -208,20 +246,33 @@ def runs_of_four(text: bytes) -> np.ndarray:
     return data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
 
 
-def edits_within(wanted: bytes, window: bytes, most: int) -> int:
-    """Smallest edit distance between ``wanted`` and any part of ``window``, or a number above
-    ``most`` once it can only be larger."""
-    letters, places = np.frombuffer(window, np.uint8), np.arange(len(window) + 1, dtype=np.int32)
-    row = np.zeros(len(window) + 1, np.int32)
-    for i, letter in enumerate(wanted, 1):
+def edits_within(wanted: list[bytes], windows: list[bytes], most: np.ndarray) -> np.ndarray:
+    """For each pair the smallest edit distance between ``wanted`` and any part of its window, or a number above
+    ``most`` once it can only be larger.  All pairs are compared together, letter by letter."""
+
+    def matrix(texts: list[bytes]) -> np.ndarray:
+        width = max(map(len, texts))
+        return np.frombuffer(b"".join(t.ljust(width, b"\0") for t in texts), np.uint8).reshape(-1, width)
+
+    result, left, sizes = most + 1, np.arange(len(wanted)), np.array([len(w) for w in wanted])
+    letters, around = matrix(wanted), matrix(windows)
+    places = np.arange(around.shape[1] + 1, dtype=np.int16)
+    row = np.zeros((len(wanted), len(places)), np.int16)
+    for i in range(letters.shape[1]):
         change = np.empty_like(row)
-        change[0] = i
-        np.minimum(row[:-1] + (letters != letter), row[1:] + 1, out=change[1:])
+        change[:, 0] = i + 1
+        np.minimum(row[:, :-1] + (around != letters[:, i, None]), row[:, 1:] + np.int16(1), out=change[:, 1:])
         # An insertion costs one more than the cell before it: a running minimum along the row.
-        row = np.minimum.accumulate(change - places) + places
-        if i % 16 == 0 and row.min() > most:
-            break
-    return int(row.min())
+        row = np.minimum.accumulate(change - places, axis=1) + places
+        ended = sizes == i + 1
+        if ended.any() or i % 8 == 7:
+            least = row.min(axis=1)
+            result[left[ended]] = least[ended]
+            on = ~ended & (least <= most[left])
+            left, sizes, letters, around, row = left[on], sizes[on], letters[on], around[on], row[on]
+            if not len(left):
+                break
+    return result
 
 
 def find_items(documents: DataFrame, items: DataFrame, edit_share: float = 0.2, recall: float = 0.95) -> DataFrame:
@@ -229,8 +280,8 @@ def find_items(documents: DataFrame, items: DataFrame, edit_share: float = 0.2,
     text of ``documents`` (doc_id, text).
 
     Texts and items are compared as lower-cased words with single blanks between them; an item is found
-    if at most ``edit_share`` of its bytes differ: ``recall`` of those with the most edits, and nearly all with fewer.  Items too short for signatures count only word for
-    word; those without words are never found.  A null text is an empty one.  Rows that
+    if at most ``edit_share`` of its bytes differ: ``recall`` of those with the most edits, and nearly all with fewer.
+    Items under 24 bytes count only word for word; those without words are never found.  A null text is an empty one.  Rows that
     repeat an id give rows of their own.
     """
     spark = documents.sparkSession

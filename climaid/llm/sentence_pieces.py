@@ -24,7 +24,7 @@ from climaid.llm.text import map_batches
 
 MARK = "▁"
 # Parts of texts, and pairs of pieces, that a task remembers; 200 bytes or so each.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 # Texts decoded at a time: as Python numbers, tokens take nine times their space.
 DECODED_TEXTS = 200
 

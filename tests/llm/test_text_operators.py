@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -10,12 +11,13 @@ import time
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
 import xxhash
 from pyspark.sql import functions as F
-from rows import odd_rows, prose, table
+from rows import WORDS, odd_rows, prose, table
 
 from climaid.llm import (
     benchmark_leaks,
@@ -330,9 +332,43 @@ def test_items_are_found_after_edits(spark):
     assert not {p for p in pairs if p[0] != p[1]} - {(301, 99)}
 
 
-def test_short_items_are_found_up_to_the_most_edits():
-    import numpy as np
+LETTERS = {"words": None, "japanese": "あいうえおかきくけこさしすせそたちつてとなにぬねの日本語東京何時質問答えは"}
+
+
+def passage(pick: random.Random, size: int, script: str) -> bytes:
+    """About ``size`` bytes of made-up text; the Japanese letters have no blanks between them."""
+    if LETTERS[script]:
+        return "".join(pick.choices(LETTERS[script], k=size // 3)).encode()
+    return " ".join(pick.choice(WORDS) + pick.choice(["", "s", "ing"]) for _ in range(size)).encode()[:size].strip()
+
 
+@pytest.mark.parametrize(("size", "script"), [(30, "words"), (45, "words"), (60, "words"), (120, "words"), (400, "words"), (90, "japanese")])
+def test_items_of_every_size_are_found_up_to_the_most_edits(size, script):
+    pick, changes = random.Random(size), np.random.default_rng(size)
+    items = [passage(pick, size, script) for _ in range(100)]
+    index = benchmark_leaks.ItemIndex(list(enumerate(items)), 0.2, benchmark_leaks.walks_needed(items, 0.2, 0.95))
+    around = [(passage(pick, 200, script), passage(pick, 200, script)) for _ in items]
+    blank = b"" if LETTERS[script] else b" "
+    changed = [blank.join((a, benchmark_leaks.edited_copy(t, e, changes), b)) for t, e, (a, b) in zip(index.texts, index.edits, around)]
+    found = {(text, item): edits for text, item, edits in index.search([b" ".join(t.lower().split()) for t in changed])}
+    assert sum((i, i) in found for i in range(100)) >= 92  # 95 % expected; chance may take some
+
+
+def test_search_by_pieces_equals_a_search_of_all_windows():
+    pick = random.Random(4)
+    items = [passage(pick, size, "words") for size in (24, 26, 30, 33)]
+    index = benchmark_leaks.ItemIndex(list(enumerate(items)), 0.2, [0] * 4)
+    changes = np.random.default_rng(1)
+    texts = [passage(pick, 80, "words") + benchmark_leaks.edited_copy(pick.choice(index.texts), pick.randrange(9), changes) + b" end" for _ in range(60)]
+    expected = set()
+    for (text, words), (item, wanted) in itertools.product(enumerate(texts), enumerate(index.texts)):
+        edits = int(benchmark_leaks.edits_within([wanted], [words], np.array([99]))[0])
+        if edits <= index.edits[item]:
+            expected.add((text, item, edits))
+    assert len(expected) > 20 and set(index.search(texts)) == expected
+
+
+def test_short_items_are_found_up_to_the_most_edits():
     items = [prose(i + 50, 20).encode()[:120] for i in range(40)]
     index = benchmark_leaks.ItemIndex(list(enumerate(items)), 0.2, benchmark_leaks.walks_needed(items, 0.2, 0.95))
     changed = [benchmark_leaks.edited_copy(index.texts[i % 40], int(0.19 * len(index.texts[i % 40])), np.random.default_rng(i)) for i in range(200)]
@@ -350,9 +386,14 @@ def test_edit_distance_equals_the_textbook_table():
         return min(row)
 
     random.seed(2)
+    pairs = []
     for _ in range(40):
         wanted, window = (bytes(random.choices(b"abc", k=random.randint(1, 15))) for _ in range(2))
-        assert benchmark_leaks.edits_within(wanted, window, 99) == direct(wanted, window)
+        pairs.append((wanted, window, direct(wanted, window)))
+    wanted, windows, expected = zip(*pairs)
+    assert benchmark_leaks.edits_within(wanted, windows, np.full(40, 99)).tolist() == list(expected)
+    least = benchmark_leaks.edits_within(wanted, windows, np.full(40, 2))
+    assert all(found == right if right <= 2 else found > 2 for found, right in zip(least.tolist(), expected))
 
 
 def test_dropping_leaks_keeps_other_rows(spark, odd, nothing):
