@@ -15,14 +15,15 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climaid.llm.text import lower_words, map_batches, text_bytes
-from climaid.sources.workspace import materialise
 
 SEED = 7
 # Walks that an item gets at most, and bytes of edited copies that show how many it needs.
@@ -284,35 +285,56 @@ def find_items(documents: DataFrame, items: DataFrame, edit_share: float = 0.2,
     Items under 24 bytes count only word for word; those without words are never found.  A null text is an empty one.  Rows that
     repeat an id give rows of their own.
     """
-    spark = documents.sparkSession
-    wanted = items.select(F.col("item_id").cast("long").alias("item_id"), text_bytes().alias("text")).distinct()
-    size = wanted.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = -(-size // ITEM_BYTES) or 1
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
-    found = None
-    for number in range(passes):
-        part = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).orderBy("item_id", "text").collect()
-        texts = [(r[0], bytes(r[1])) for r in part]
-        index = spark.sparkContext.broadcast(ItemIndex(texts, edit_share, walks_needed([t for _, t in texts], edit_share, recall)))
-
-        def search(batch: pa.RecordBatch, index=index) -> Iterator[pa.RecordBatch]:
-            ids, texts, held, first = batch.column("doc_id").to_pylist(), [], 0, 0
-            hits = []
-            for at, text in enumerate(batch.column("text").to_pylist(), 1):
-                texts.append(b" ".join(lower_words(text)))
-                held += len(text)
-                if held > BLOCK_BYTES or at == len(ids):
-                    hits += [(ids[first + t], index.value.ids[i], e, len(index.value.texts[i])) for t, i, e in index.value.search(texts)]
-                    texts, held, first = [], 0, at
+
+    def search(index: Broadcast) -> DataFrame:
+        def find(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            ids, held = batch.column("doc_id").to_pylist(), index.value
+            hits = [(ids[row], held.ids[item], edits, len(held.texts[item])) for row, item, edits in in_blocks(held, batch.column("text"))]
             names = ["doc_id", "item_id", "edits", "item_bytes"]
             yield pa.RecordBatch.from_arrays([pa.array([h[k] for h in hits], pa.int64()) for k in range(4)], names)
 
-        matches = map_batches(rows, search, "doc_id long, item_id long, edits long, item_bytes long")
-        found = matches if found is None else found.unionByName(matches)
-    return found
+        return map_batches(rows, find, "doc_id long, item_id long, edits long, item_bytes long")
+
+    return reduce(DataFrame.unionByName, map(search, item_indexes(items, edit_share, recall)))
+
+
+def item_indexes(items: DataFrame, edit_share: float, recall: float) -> Iterator[Broadcast]:
+    """The items in parts that every task can hold, ready to be searched for."""
+    wanted = items.select(F.col("item_id").cast("long").alias("item_id"), text_bytes().alias("text")).distinct()
+    size = wanted.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = -(-size // ITEM_BYTES) or 1
+    for number in range(parts):
+        part = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number).orderBy("item_id", "text").collect()
+        texts = [(r[0], bytes(r[1])) for r in part]
+        walks = walks_needed([t for _, t in texts], edit_share, recall)
+        yield items.sparkSession.sparkContext.broadcast(ItemIndex(texts, edit_share, walks))
+
+
+def in_blocks(index: ItemIndex, column: pa.Array) -> Iterator[tuple[int, int, int]]:
+    """(row, item, edits) for every item in a column of texts, of which few are held at a time."""
+    texts, held, first = [], 0, 0
+    for at, text in enumerate(column, 1):
+        texts.append(b" ".join(lower_words(text.as_py())))
+        held += len(texts[-1])
+        if held > BLOCK_BYTES or at == len(column):
+            yield from ((first + row, item, edits) for row, item, edits in index.search(texts))
+            texts, held, first = [], 0, at
+
+
+def without_leaks(documents: DataFrame, items: DataFrame, edit_share: float = 0.2, recall: float = 0.95) -> DataFrame:
+    """``documents`` without the rows whose text holds an item (see ``find_items``); all columns are kept.
+
+    Each row is judged by its own text, whether or not it has an id or shares it with others."""
+
+    def clean(index: Broadcast) -> Column:
+        @F.arrow_udf("boolean")
+        def holds_none(texts: pa.Array) -> pa.Array:
+            found = {row for row, _, _ in in_blocks(index.value, texts)}
+            return pa.array([row not in found for row in range(len(texts))], pa.bool_())
 
+        return holds_none(text_bytes())
 
-def without_leaks(documents: DataFrame, items: DataFrame, edit_share: float = 0.2) -> DataFrame:
-    """``documents`` without the rows whose text holds an item; all columns are kept."""
-    leaked = materialise(find_items(documents, items, edit_share).select("doc_id").distinct(), "leaked-documents")
-    return documents.join(leaked, "doc_id", "left_anti").select(documents.columns)
+    for index in item_indexes(items, edit_share, recall):
+        documents = documents.where(clean(index))
+    return documents

@@ -399,6 +399,8 @@ def test_edit_distance_equals_the_textbook_table():
 def test_dropping_leaks_keeps_other_rows(spark, odd, nothing):
     items = spark.createDataFrame([(1, prose(2))], "item_id long, text string")
     kept = benchmark_leaks.without_leaks(odd, items)
+    shared = [(None, prose(2), *[None] * 5), (None, prose(5), *[None] * 5), (7, "see " + prose(2), *[None] * 5), (7, prose(6), *[None] * 5)]
+    assert {r["text"] for r in benchmark_leaks.without_leaks(table(spark, shared), items).collect()} == {prose(5), prose(6)}
     assert kept.columns == odd.columns and kept.count() == len(odd_rows()) - 1
     assert benchmark_leaks.without_leaks(nothing, items).count() == 0
     assert benchmark_leaks.find_items(odd, items.limit(0)).count() == 0
