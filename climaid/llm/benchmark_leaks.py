@@ -66,13 +66,13 @@ class Walk:
         first, group = starts.take(alike[0]), alike[1]
         at, code, kept, hashes = first, np.zeros(len(first), np.uint64), None, []
         for step, moves in enumerate(self.moves, 1):
-            letters = data.take(at)
+            letters = data.take(at, mode="clip")
             if self.sampled[step - 1]:
                 code = code * FACTOR + letters
-            at = at + moves.take(letters)
+            at = at + moves.take(letters, mode="clip")
             if step in EARLY:
                 hashes.append((code * SPREAD >> np.uint64(64 - self.bits)).view(np.int64))
-                alive = np.ones(len(code), bool) if early is None else early[len(hashes) - 1].take(hashes[-1])
+                alive = np.ones(len(code), bool) if early is None else early[len(hashes) - 1].take(hashes[-1], mode="clip")
                 if kept is None:
                     kept = np.flatnonzero(alive.take(group))
                     group = group.take(kept)
