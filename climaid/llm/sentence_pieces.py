@@ -3,8 +3,8 @@
 The transducer has three parts.  The normaliser writes a blank as the model's word mark and puts
 one in front.  The piece network reads characters along a trie and writes a piece's id at its
 end.  Characters outside the vocabulary pass through byte arcs.  A piece may follow another only if
-merging their characters in the order of the pieces' scores gives back just these two; a text's tokens are then the
-path of least weight, in the tropical semiring, with a weight of one for each piece.
+merging their characters in the order of the pieces' scores gives back just these two.  Each piece, and each character
+written as bytes, weighs one; a text's tokens are the path of least weight, in the tropical semiring.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ MARK = "▁"
 REMEMBERED = 400_000
 # Texts decoded at a time: as Python numbers, tokens take nine times their space.
 DECODED_TEXTS = 200
+# A character outside the vocabulary: no piece (0 is never one), one character long.
+BYTE_ARCS = ((0, 1),)
 
 
 class RememberedParts(dict):
@@ -41,6 +43,19 @@ class RememberedParts(dict):
         return found
 
 
+class FollowRule(dict):
+    """Whether a piece may follow another, by both ids in one number; found when first asked for."""
+
+    def __init__(self, pieces: PieceTransducer):
+        self.pieces = pieces
+
+    def __missing__(self, pair: int) -> bool:
+        last, token = pair >> 32, pair & 0xFFFFFFFF
+        names = self.pieces.pieces
+        found = self[pair] = not last or not token or self.pieces.apart(names[last], names[token], float("inf"))
+        return found
+
+
 class PieceTransducer:
     """The compiled transducer of the model in ``model_file``, a BPE model with byte fallback."""
 
@@ -64,8 +79,16 @@ class PieceTransducer:
             raise ValueError(f"{model_file} has pieces that go beyond a word")
         known = set("".join(self.ids))
         breaks = "".join(f"\\x{i:02x}" for i in range(32) if chr(i) not in known)
-        # No piece crosses these limits, so the parts of a text have paths of their own.
-        self.parts = re.compile(f"{MARK}*[^{MARK}{breaks}]+|{MARK}+|[{breaks}]" if breaks else f"{MARK}*[^{MARK}]+|{MARK}+")
+        # No piece crosses the limits of a part, so each part has a path of its own.  A part ends with its
+        # letters, except for those that some piece joins to a sign after them.
+        joined: set[str] = set()
+        while True:
+            letter, sign = (f"[{start}{re.escape(''.join(sorted(joined)))}]" for start in ("^\\W\\d_", "\\W\\d_"))
+            if joined >= (more := {found[0] for piece in self.ids for found in re.findall(letter + sign, piece)}):
+                break
+            joined |= more
+        sign = f"(?:[^\\w{MARK}{breaks}]|{sign.replace('\\W', '')})"
+        self.parts = re.compile(f"{MARK}?{letter}++|{MARK}*+(?:{sign}*+{letter}++|{sign}++)|{MARK}++" + (f"|[{breaks}]" if breaks else ""))
         self.halves: dict[str, tuple[str, str]] = {}
         for piece in sorted(self.ids, key=lambda p: (-self.scores[p], len(p))):
             if len(piece) > 1 and (halves := self.last_merge(piece)):
@@ -80,7 +103,8 @@ class PieceTransducer:
                 if (state := piece[:n]) not in self.states:
                     ends = ((self.ids[state], n),) if state in self.ids else ()
                     self.states[state] = self.states[state[:-1]] + ends
-        self.follows: dict[int, bool] = {}
+        self.longest = max(map(len, self.ids))
+        self.follows = FollowRule(self)
         self.known = RememberedParts(self)
 
     def merged(self, text: str) -> list[str]:
@@ -130,44 +154,42 @@ class PieceTransducer:
                 until, first, right = built_right, True, halves[right][0]
 
     def shortest_path(self, part: str) -> list[int]:
-        """Token ids of a normalised part of a text.
+        """Token ids of a normalised part of a text: those of the lightest path through it.
 
-        At most one piece can be the last before any place, so each place has one path at most and
-        the first path to the end is the lightest.  Longer pieces are tried first.
+        A state is a place and the last piece before it.  As every arc weighs one, states are settled weight
+        by weight, and the first path to the end is the lightest.  The follow rule lets only one piece be
+        the last before any place, so a place needs no second state.
         """
-        states, follows, size = self.states, self.follows, len(part)
-        path: list[tuple[int, int | None, list]] = []  # where a piece began, its id (None: byte arcs), others to try
-        at, last, closed = 0, None, set()
-        while at < size:
-            end, state = at + 1, ()
-            while end <= size and (longer := states.get(part[at:end])) is not None:
-                state = longer
-                end += 1
-            options = list(state) if state else [(None, 1)]
-            while True:
-                while options:
-                    token, length = options.pop()
-                    if at + length in closed:
-                        continue
-                    if last is not None and token is not None:
-                        pair = last << 32 | token
-                        if (allowed := follows.get(pair)) is None:
-                            allowed = follows[pair] = self.apart(self.pieces[last], self.pieces[token], float("inf"))
-                        if not allowed:
-                            continue
-                    path.append((at, token, options))
-                    at, last = at + length, token
+        ids, states, follows, size = self.ids, self.states, self.follows, len(part)
+        last: list[int | None] = [None] * (size + 1)  # the last piece before each place that a path has reached
+        last[0] = 0
+        reached = [0]  # by paths of the same weight
+        while last[size] is None:
+            for at in reached:  # does one arc lead to the end?
+                if size - at <= self.longest and (token := ids.get(part[at:])) and follows[last[at] << 32 | token]:
+                    last[size] = token
                     break
-                else:  # a dead end: go back one piece
-                    closed.add(at)
-                    at, _, options = path.pop()
-                    last = path[-1][1] if path else None
-                    continue
-                break
-        found = []
-        for start, token, _ in path:
-            found.extend([token] if token is not None else [self.bytes[b] for b in part[start].encode()])
-        return found
+            else:
+                further = []
+                for at in reached:
+                    end, arcs, before = at + 1, (), last[at] << 32
+                    while end <= size and (longer := states.get(part[at:end])) is not None:
+                        arcs = longer
+                        end += 1
+                    for token, length in arcs or BYTE_ARCS:
+                        if last[at + length] is None and follows[before | token]:
+                            last[at + length] = token
+                            further.append(at + length)
+                reached = further
+        found, at = [], size
+        while at:
+            if token := last[at]:
+                found.append(token)
+                at -= len(self.pieces[token])
+            else:
+                at -= 1
+                found.extend(self.bytes[b] for b in reversed(part[at].encode()))
+        return found[::-1]
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian 32-bit integers."""

@@ -465,6 +465,14 @@ def test_pieces_equal_the_library_and_decode_back(spark, odd, nothing):
     assert sentence_pieces.encode_texts(nothing, file).count() == 0
 
 
+def test_pieces_of_random_texts_equal_the_library():
+    file = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    library, pieces, pick = sentencepiece.SentencePieceProcessor(model_file=file), sentence_pieces.transducer(file), random.Random(5)
+    for _ in range(3000):
+        text = "".join(pick.choices("abehitx  \n\té日😀'.,-12²½_क\u093e\x00", k=pick.randint(1, 60)))
+        assert memoryview(pieces.encode(text)).cast("i").tolist() == library.encode(text), repr(text)
+
+
 def test_stored_pieces_of_a_table_give_back_its_texts(odd, spark, tmp_path):
     odd.write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.piece_tokens(spark, str(tmp_path)).collect()
