@@ -49,7 +49,7 @@ def buckets(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 def powers(base: int, count: int) -> np.ndarray:
     if len(POWERS.get(base, ())) < count:
-        POWERS[base] = np.cumprod(np.concatenate([[1], np.full(count, base, np.uint64)]).astype(np.uint64), dtype=np.uint64)
+        POWERS[base] = np.cumprod(np.array([1] + [base] * count, np.uint64), dtype=np.uint64)
     return POWERS[base][:count]
 
 
