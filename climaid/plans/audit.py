@@ -30,7 +30,7 @@ def ledger_quality_audit(ledger: DataFrame, method: Methodology = DEFAULT_METHOD
     """``(check_name, year, n_lines, disbursed_mnok)`` for every check that lines of a year fail.
 
     ``repeated_line`` counts the copies beyond the first; the other checks count every copy.
-    Repeated lines are looked for by a hash first, and only lines whose hash repeats are compared in full.
+    Repeated lines are found by a digest of all their columns (see ``repeated_rows``).
     """
     adaptation, mitigation = F.col("adaptation_marker"), F.col("mitigation_marker")
     fails = {
@@ -51,14 +51,28 @@ def ledger_quality_audit(ledger: DataFrame, method: Methodology = DEFAULT_METHOD
     )
 
 
+def row_digest(df: DataFrame) -> Column:
+    """The SHA-256 of a whole row: the same for rows equal in all columns, nulls being equal, and for no others."""
+    values = []
+    for name, kind in df.dtypes:
+        value = F.col(name)
+        if kind == "timestamp":
+            value = F.unix_micros(value)  # as text, the hour that clocks repeat in autumn would be one
+        elif kind in ("double", "float"):
+            value = value + F.lit(0.0)  # -0.0 equals 0.0
+        text = value.cast("string")
+        values.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*values), 256))
+
+
 def repeated_rows(df: DataFrame) -> DataFrame:
     """Each row that ``df`` holds more than once, with the number of ``copies`` beyond the first.
 
-    All rows are shuffled as a hash of eight bytes; whole ones only if their hash repeats."""
-    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
-    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash")
-    suspected = hashed.join(repeated, "_hash", "left_semi")
-    return suspected.groupBy(*df.columns).agg((F.count("*") - 1).alias("copies")).where("copies > 0")
+    Rows are shuffled once, as their digest and the columns that are read from the result; of a row's copies in one
+    task only one is."""
+    values = [F.max(c).alias(c) for c in df.columns]  # all copies have the same
+    counted = df.groupBy(row_digest(df).alias("_row")).agg(*values, (F.count("*") - 1).alias("copies"))
+    return counted.where("copies > 0").drop("_row")
 
 
 LEDGER_KEYS = ("agreement_number", "agreement_partner")

@@ -34,6 +34,16 @@ def test_each_check_counts_its_lines(spark):
     assert ledger_quality_audit(lines.limit(0)).count() == 0
 
 
+def test_whole_lines_are_not_shuffled(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large ledger
+        plan = ledger_quality_audit(ledger(spark, {}, {}))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange" in plan and "Join" not in plan
+
+
 def test_reasons_for_a_missing_share(spark):
     lines = ledger(
         spark, {}, {"year": 2021}, {"year": 2021}, {"agreement_partner": "multi-1 "}, {"agreement_partner": "OTHER"},

@@ -193,3 +193,15 @@ def test_nearest_values_equal_a_comparison_with_all(spark):
 def test_repeated_rows_are_counted_beyond_the_first(spark):
     rows = spark.createDataFrame([(1, None), (1, None), (1, None), (None, 1), (2, 2), (2, 2), (3, 3)], "a int, b int")
     assert {tuple(r) for r in repeated_rows(rows).collect()} == {(1, None, 2), (2, 2, 1)}
+
+
+def test_rows_are_repeated_only_if_all_columns_are_equal(spark):
+    first, second = (dt.datetime(2023, 10, 29, hour, 30, tzinfo=dt.timezone.utc) for hour in (0, 1))  # both 02:30 in Oslo
+    rows = [("a", "1:b", 0.0, first), ("a1:", "b", 0.0, first), ("a", "1:b", 0.0, second), (None, "-", 0.0, first), ("-", None, 0.0, first)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Oslo")
+        table = spark.createDataFrame([*rows, ("a", "1:b", -0.0, first)], "a string, b string, c double, d timestamp")
+        assert [tuple(r) for r in repeated_rows(table).select("a", "b", "copies").collect()] == [("a", "1:b", 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
