@@ -12,15 +12,15 @@ from collections.abc import Sequence
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climaid.config import DEFAULT_METHOD, Methodology
-from climaid.operators.membership import join_lookup
+from climaid.operators.membership import join_lookup, keep_listed
 from climaid.operators.partials import mnok, strict_sum, sum_levels
 from climaid.plans.fund import fund_mitigation_share, fund_portfolio
 from climaid.plans.imputed import imputed_by_partner
-from climaid.plans.scopes import aid_scope, finance_type_lines, fund_finance_lines, yearly_columns
+from climaid.plans.scopes import aid_scope, core_contribution_lines, finance_type_lines, fund_finance_lines, yearly_columns
 from climaid.sources.publish import write_table
 
 AID_COLUMNS = {
@@ -101,39 +101,39 @@ def figures_by_line(
 ) -> DataFrame:
     """What every ledger line adds to each channel of the climate aid and climate finance tables.
 
-    A line gives a row for each channel it counts in, none where it adds nothing.  The ledger is read once
-    for the lines; their shares come from tables with a row per year, agreement or partner and year.
+    A line gives a row for each channel it counts in, none where it adds nothing.  Only lines that a share or a list
+    applies to are joined to it, after the others are left out; the rest of the ledger is never shuffled.
     """
-    share = fund_mitigation_share(fund_portfolio(lines, cim, method)).select(
-        F.col("year").alias("_fund_year"), F.col("mitigation_share_2yr_avg").alias("_fund_share")
-    )
-    listed = capitalisation.select(F.col("agreement_number").alias("_listed"), F.lit(True).alias("_capital")).distinct()
+    aid, core = aid_scope(lines, method), core_contribution_lines(lines, method).where(F.col("year") >= method.first_year)
+    gross = mnok(F.col("gross_climate_nok"))
+
+    share = fund_mitigation_share(fund_portfolio(lines, cim, method)).select("year", F.col("mitigation_share_2yr_avg").alias("_fund_share"))
+    capital = keep_listed(aid.where("fund_partner"), "agreement_number", capitalisation).join(F.broadcast(share), "year")  # a row per year
+
     partner_shares = (
         shares.where(F.col("share").isNotNull())
         .groupBy(F.col("agreement_partner").alias("_partner"), F.col("year").alias("_share_year"))
         .agg(F.sum("share").cast("decimal(12,6)").alias("_share"))
     )
     same_partner = F.col("agreement_partner").eqNullSafe(F.col("_partner")) & (F.col("year") == F.col("_share_year"))
-    placed = join_lookup(lines, share, F.col("year") == F.col("_fund_year"), "left")
-    placed = join_lookup(placed, listed, F.col("agreement_number").eqNullSafe(F.col("_listed")), "left")
-    placed = join_lookup(placed, partner_shares, same_partner, "left")
-
-    recent = F.col("year") >= method.first_year
-    counted = F.col("agreement_ok") & recent & (F.col("type_of_flow") == method.oda)
-    core = counted & (F.col("type_of_assistance") == method.core_contributions)
-    fund = recent & F.col("agreement_ok") & F.col("fund_agency") & (F.col("type_of_flow") == method.oof) & (F.col("type_of_assistance") != method.administration)
-    gross, imputed = mnok(F.col("gross_climate_nok")), mnok(F.col("net_nok") * F.col("_share"))
-    capital = F.col("disbursed_mill_nok") * F.col("_fund_share")
-    channels = (
-        ("oda_climate", method.label_earmarked_aid, counted, mnok(F.col("net_climate_nok"))),
-        ("oda_climate", method.label_fund_capitalisation, counted & F.col("fund_partner") & F.col("_capital"), capital),
-        ("oda_climate", method.label_imputed, core, imputed),
-        ("climate_finance", method.label_earmarked_finance, counted & F.col("finance_agreement"), gross),
-        ("climate_finance", method.label_fund_investments, fund, gross),
-        ("climate_finance", method.label_imputed, core, imputed),
-    )
-    cells = F.array(
-        *(F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("channel"), F.when(test, value).alias("mnok")) for t, c, test, value in channels)
+    supported = join_lookup(core, partner_shares, same_partner, "inner")
+    imputed = mnok(F.col("net_nok") * F.col("_share"))
+
+    aid_cells = {
+        ("oda_climate", method.label_earmarked_aid): mnok(F.col("net_climate_nok")),
+        ("climate_finance", method.label_earmarked_finance): F.when(F.col("finance_agreement"), gross),
+    }
+    parts = (
+        (aid, aid_cells),
+        (fund_finance_lines(lines, method), {("climate_finance", method.label_fund_investments): gross}),
+        (capital, {("oda_climate", method.label_fund_capitalisation): F.col("disbursed_mill_nok") * F.col("_fund_share")}),
+        (supported, {(table, method.label_imputed): imputed for table in ("oda_climate", "climate_finance")}),
     )
-    found = placed.select(*LINE_COLUMNS, F.explode(F.filter(cells, lambda c: c["mnok"] != 0)).alias("_cell"))
+    return reduce(DataFrame.unionByName, [_cells_by_line(df, cells) for df, cells in parts])
+
+
+def _cells_by_line(lines: DataFrame, amounts: dict[tuple[str, str], Column]) -> DataFrame:
+    """A row for each line and each (table, channel) of ``amounts`` that it adds something to."""
+    cells = F.array(*(F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("channel"), v.alias("mnok")) for (t, c), v in amounts.items()))
+    found = lines.select(*LINE_COLUMNS, F.explode(F.filter(cells, lambda c: c["mnok"] != 0)).alias("_cell"))
     return found.select("_cell.table_name", "_cell.channel", *LINE_COLUMNS, "_cell.mnok")

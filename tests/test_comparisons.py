@@ -88,6 +88,16 @@ def test_line_figures_add_up_to_the_published_ones(spark, small_dir):
         assert totals(cells, "channel", "year") == {key[1:]: value for key, value in found.items() if key[0] == name}
 
 
+def test_line_figures_join_only_lines_that_a_lookup_applies_to(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large lookups
+        plan = S.climate_figures_by_ledger_line(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Inner" in plan and "LeftOuter" not in plan  # an outer join shuffles the whole ledger
+
+
 def test_the_convention_report_adds_up_to_its_channels(spark, small_dir):
     parts = totals(S.convention_finance_report(spark, small_dir).collect(), "part", "year")
     cells = S.climate_finance_convention_recipients(spark, small_dir).collect()
