@@ -153,20 +153,20 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     Ids are put into blocks of ``BLOCK_IDS``, and each block also gets the first row of the block below, so
     whole texts are shuffled once."""
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**53))).alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = rows.withColumn("block", F.floor(F.col("doc_id") / BLOCK_IDS)).withColumn("own", digests(F.col("text")))
+    rows = rows.withColumn("block", F.floor(F.col("doc_id") / BLOCK_IDS))
     tops = materialise(rows.groupBy("block").agg(F.max("doc_id").alias("top")), "block-tops")
     low, high, highest = tops.agg(F.min("block"), F.max("block"), F.max("top")).first()
     if low is None:
-        return rows.withColumns({"next_text": F.col("text"), "next": F.col("own")})
+        return rows.withColumn("own", digests(F.col("text"))).withColumns({"next_text": F.col("text"), "next": F.col("own")})
     below = next_lower(tops.select(F.col("block").alias("n")), high - low + 1)
     guests = (
         below.join(tops, F.col("below") == F.col("block"), "left")
         .select(F.coalesce("top", F.lit(highest)).alias("doc_id"), F.col("n").alias("host"))
     )
     guests = materialise(guests, "block-neighbours")
-    visiting = rows.join(guests, "doc_id").select("doc_id", "text", "own", F.col("host").alias("block"), F.lit(True).alias("guest"))
+    visiting = rows.join(guests, "doc_id").select("doc_id", "text", F.col("host").alias("block"), F.lit(True).alias("guest"))
     order = Window.partitionBy("block").orderBy("guest", F.desc("doc_id"), "text")
-    both = rows.withColumn("guest", F.lit(False)).unionByName(visiting)
+    both = rows.withColumn("guest", F.lit(False)).unionByName(visiting).withColumn("own", digests(F.col("text")))  # after the join, which keeps few
     following = {"next_text": F.lead("text").over(order), "next": F.lead("own").over(order)}
     return both.withColumns(following).where("not guest").drop("guest")
 

@@ -524,3 +524,9 @@ def test_archives_are_the_same_for_pages_that_share_id_and_payload(spark, tmp_pa
     rows = [(1, f"http://a.org/{i}", "<p>same</p>", None) for i in range(20)]
     sums = {tuple(r["sha1"] for r in warc.write_archives(pages(spark, order).repartition(4), str(tmp_path / str(n))).collect()) for n, order in enumerate((rows, rows[::-1]))}
     assert len(sums) == 1
+
+
+def test_only_the_texts_that_visit_a_block_are_split_again(spark):
+    rows = spark.createDataFrame([(5, "One. Two."), (2_500, "Three."), (2_501, "Four.")], "doc_id long, text string")
+    joined = sketches.with_next_text(rows)._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")
+    assert len(joined) == 2 and "xxhash64" in joined[0] and "xxhash64" not in joined[1]
