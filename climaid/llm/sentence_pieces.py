@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -25,7 +26,7 @@ from climaid.llm.text import map_batches
 MARK = "▁"
 # Parts of texts, and pairs of pieces, that a task remembers; 200 bytes or so each.
 REMEMBERED = 400_000
-# Texts decoded at a time: as Python numbers, tokens take nine times their space.
+# Texts decoded at a time: written out piece by piece, they take several times their space.
 DECODED_TEXTS = 200
 # A character outside the vocabulary: no piece (0 is never one), one character long.
 BYTE_ARCS = ((0, 1),)
@@ -66,15 +67,15 @@ class PieceTransducer:
         self.scores: dict[str, float] = {}
         self.ids: dict[str, int] = {}
         self.bytes = [0] * 256
-        self.written = [b""] * model.get_piece_size()
+        written = [b""] * model.get_piece_size()
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
-                self.written[i] = bytes([int(piece[3:5], 16)])
+                written[i] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 self.ids[piece], self.scores[piece] = i, model.get_score(i)
-                self.written[i] = piece.replace(MARK, " ").encode()
+                written[i] = piece.replace(MARK, " ").encode()
         if any(MARK in piece.lstrip(MARK) for piece in self.ids):
             raise ValueError(f"{model_file} has pieces that go beyond a word")
         known = set("".join(self.ids))
@@ -104,6 +105,7 @@ class PieceTransducer:
                     ends = ((self.ids[state], n),) if state in self.ids else ()
                     self.states[state] = self.states[state[:-1]] + ends
         self.longest = max(map(len, self.ids))
+        self.outputs = pa.array(written, pa.binary())
         self.follows = FollowRule(self)
         self.known = RememberedParts(self)
 
@@ -200,9 +202,15 @@ class PieceTransducer:
                 remembered.clear()
         return b"".join(map(self.known.__getitem__, self.parts.findall(MARK + text.replace(" ", MARK))))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that the transducer read, run backwards; bytes that form no character become U+FFFD."""
-        return b"".join(map(self.written.__getitem__, ids))[1:].decode(errors="replace")
+    def decode(self, tokens: pa.ListArray) -> pa.Array:
+        """The texts that the transducer read, run backwards; bytes that form no character become U+FFFD."""
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(tokens), 0).to_pylist()], dtype=np.int32)
+        written = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), self.outputs.take(tokens.flatten())), b"")
+        texts = pc.binary_replace_slice(written, 0, 1, b"")  # the word mark in front
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
 TRANSDUCERS: dict[str, PieceTransducer] = {}
@@ -245,7 +253,6 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
         pieces = transducer(model_file)
         for at in range(0, len(batch), DECODED_TEXTS):
             part = batch.slice(at, DECODED_TEXTS)
-            texts = [pieces.decode(ids or []) for ids in part.column("tokens").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pieces.decode(part.column("tokens"))], [*part.schema.names, "text"])
 
     return map_batches(encoded, decode, StructType([*encoded.schema.fields, StructField("text", StringType())]))

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -473,6 +474,15 @@ def test_pieces_of_random_texts_equal_the_library():
         assert memoryview(pieces.encode(text)).cast("i").tolist() == library.encode(text), repr(text)
 
 
+def test_many_texts_are_decoded_together():
+    pieces = sentence_pieces.transducer(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    texts = ["the  cat", "", " \n日é😀", "x"]
+    tokens = [memoryview(pieces.encode(t)).cast("i").tolist() for t in texts]
+    broken = [*tokens[3], pieces.bytes[0xC3], pieces.bytes[0xFF], *tokens[3]]
+    assert pieces.decode(pa.array(tokens, pa.list_(pa.int32()))).to_pylist() == texts
+    assert pieces.decode(pa.array([None, *tokens, broken], pa.list_(pa.int32())).slice(4)).to_pylist() == ["x", "x\ufffd\ufffd x"]
+
+
 def test_stored_pieces_of_a_table_give_back_its_texts(odd, spark, tmp_path):
     odd.write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.piece_tokens(spark, str(tmp_path)).collect()
