@@ -76,29 +76,27 @@ def difference(ours: Column, theirs: Column) -> Column:
 def peeled(cells: Column, bits: int, rounds: Column) -> Column:
     """How many digests only one version has, or null if peeling gets stuck.
 
-    Each round takes one digest out of the three cells that hold it."""
+    Each round takes out the digests that have a cell of their own, each from its three cells, until a round
+    finds none."""
     mask = (1 << bits) - 1
 
     def single(c: Column) -> Column:
         return (F.abs(c["n"]) == 1) & (c["checks"] == checksum(c["keys"]))
 
-    def without(cells: Column, key: Column, sign: Column) -> Column:
+    def without(cells: Column, one: Column) -> Column:
         def subtract(at: Column) -> Column:
-            return F.transform(
-                cells,
-                lambda c, i: F.when((i == at[0]) | (i == at[1]) | (i == at[2]), cell_of(c["n"] - sign, c["keys"].bitwiseXOR(key), c["checks"].bitwiseXOR(checksum(key)))).otherwise(c),
-            )
+            return F.transform(cells, lambda c, i: F.when(F.array_contains(at, i), cell_of(c["n"] - one["n"], c["keys"].bitwiseXOR(one["keys"]), c["checks"].bitwiseXOR(one["checks"]))).otherwise(c))
 
-        return let(F.array(*(F.shiftright(key, bits * t).bitwiseAND(mask).cast("int") + (t << bits) for t in range(3))), subtract)
+        return let(F.array(*(F.shiftright(one["keys"], bits * t).bitwiseAND(mask).cast("int") + (t << bits) for t in range(3))), subtract)
 
     def peel(state: Column, _: Column) -> Column:
-        def take(cell: Column) -> Column:
-            left = without(state["cells"], cell["keys"], cell["n"])
-            return F.when(cell.isNotNull(), F.named_struct(F.lit("cells"), left, F.lit("found"), state["found"] + 1)).otherwise(state)
+        def take(ones: Column) -> Column:
+            left = F.aggregate(ones, state["cells"], without)
+            return F.named_struct(F.lit("cells"), left, F.lit("found"), state["found"] + F.size(ones), F.lit("more"), F.size(ones) > 0)
 
-        return let(F.get(F.filter(state["cells"], single), F.lit(0)), take)
+        return F.when(state["more"], let(F.array_distinct(F.filter(state["cells"], single)), take)).otherwise(state)
 
-    start = F.named_struct(F.lit("cells"), cells, F.lit("found"), F.lit(0))
+    start = F.named_struct(F.lit("cells"), cells, F.lit("found"), F.lit(0), F.lit("more"), F.lit(True))
     return let(
         F.aggregate(F.sequence(F.lit(1), rounds), start, peel),
         lambda end: F.when(F.forall(end["cells"], lambda c: (c["n"] == 0) & (c["keys"] == 0) & (c["checks"] == 0)), end["found"]),

@@ -204,6 +204,12 @@ def test_unchanged_half_of_one_line_texts_is_seen_in_any_script(spark):
         assert all(0.3 < r.near_edited < 0.7 and r.near_next == 0 for r in sketches.compare_versions(table(spark, rows)).collect())
 
 
+def test_a_round_takes_out_all_digests_that_have_a_cell_of_their_own(spark):
+    keys = F.transform(F.sequence(F.lit(1), F.lit(10)), lambda i: F.xxhash64(i))
+    found = spark.range(1).select(keys.alias("keys")).select(sketches.peeled(sketches.sketch(F.col("keys"), 5), 5, F.lit(3)).alias("found"))
+    assert found.first().found == 10
+
+
 def test_versions_of_odd_rows(odd, nothing):
     found = sketches.compare_versions(odd).collect()
     assert len(found) == len(odd_rows())
