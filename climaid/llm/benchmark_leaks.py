@@ -31,9 +31,11 @@ MOST_WALKS = 64
 TRIAL_BYTES = 40_000
 STEPS = 28
 SAMPLED = 12
-# After so many steps, walks are dropped if no item's signature begins like theirs.  The first of these are
-# walked once for all words that have the same eight bytes there.
+# After so many steps, walks are dropped if no item's signature begins like theirs.
 EARLY = (8, 13, 19)
+# Bytes at the beginning of a word by which walks are sorted out, and how many such beginnings (2 ** 20, 16 MB)
+# a task remembers.
+OPENING, OPENING_BITS = 8, 20
 # Hits of one item whose alignments differ by less than this belong together.
 BAND = 64
 FACTOR, SPREAD = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
@@ -59,36 +61,68 @@ class Walk:
         self.bits = bits
 
     def signatures(
-        self, data: np.ndarray, starts: np.ndarray, alike: tuple[np.ndarray, np.ndarray], early: list[np.ndarray] | None = None
+        self, data: np.ndarray, starts: np.ndarray, early: list[np.ndarray] | None = None
     ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Which of ``starts`` remain, their signatures, and the hashes on the way.  ``alike`` groups the starts.
-        With ``early``, walks whose hash isn't marked there end at that step."""
-        first, group = starts.take(alike[0]), alike[1]
-        at, code, kept, hashes = first, np.zeros(len(first), np.uint64), None, []
-        for step, moves in enumerate(self.moves, 1):
-            letters = data.take(at, mode="clip")
-            if self.sampled[step - 1]:
-                code = code * FACTOR + letters
-            at = at + moves.take(letters, mode="clip")
-            if step in EARLY:
-                hashes.append((code * SPREAD >> np.uint64(64 - self.bits)).view(np.int64))
-                alive = np.ones(len(code), bool) if early is None else early[len(hashes) - 1].take(hashes[-1], mode="clip")
-                if kept is None:
-                    kept = np.flatnonzero(alive.take(group))
-                    group = group.take(kept)
-                    at, code = starts.take(kept) + (at - first).take(group), code.take(group)
-                else:
-                    alive = np.flatnonzero(alive)
+        """Which of ``starts`` remain, their signatures, and the hashes on the way.  With ``early``, walks
+        whose hash isn't marked there end at that step."""
+        at, code, kept, hashes = starts, np.zeros(len(starts), np.uint64), np.arange(len(starts)), []
+        for step in range(STEPS):
+            at, code = self.step(step, data, at, code)
+            if step + 1 in EARLY:
+                hashes.append(self.hashed(code))
+                if early is not None:
+                    alive = np.flatnonzero(early[len(hashes) - 1].take(hashes[-1]))
                     at, code, kept = at.take(alive), code.take(alive), kept.take(alive)
         return kept, code, hashes
 
-
-def grouped(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first of all starts with the same eight bytes, and for each start the number of its group."""
-    key = np.zeros(len(starts), np.uint64)
-    for i in range(EARLY[0]):
-        key = key << np.uint64(8) | data.take(starts + i)
-    return np.unique(key, return_index=True, return_inverse=True)[1:]
+    def step(self, step: int, data: np.ndarray, at: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        letters = data.take(at, mode="clip")
+        if self.sampled[step]:
+            code = code * FACTOR + letters
+        return at + self.moves[step].take(letters, mode="clip"), code
+
+    def hashed(self, code: np.ndarray) -> np.ndarray:
+        return (code * SPREAD >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def may_pass(self, openings: np.ndarray, early: list[np.ndarray]) -> np.ndarray:
+        """Whether walks from words with these first eight bytes may get past the first two tests.  One that needs
+        more bytes for the second may."""
+        data = np.zeros((len(openings), OPENING + 1), np.uint8)
+        data[:, :OPENING] = openings.view(np.uint8).reshape(-1, OPENING)
+        ends = np.arange(len(openings)) * (OPENING + 1) + OPENING
+        at, code, passed = ends - OPENING, np.zeros(len(openings), np.uint64), np.ones(len(openings), bool)
+        for step in range(EARLY[1]):
+            inside = at < ends
+            at, code = self.step(step, data.ravel(), at, code)
+            if step + 1 in EARLY:
+                passed &= early[EARLY.index(step + 1)].take(self.hashed(code)) | ~inside
+        return passed
+
+
+class Openings:
+    """Which walks may find something from a word, remembered by the word's first eight bytes."""
+
+    def __init__(self, walks: list[Walk], tables: list[list[np.ndarray]]):
+        self.walks, self.tables = walks, tables
+        self.known, self.passed = np.zeros(1 << OPENING_BITS, np.uint64), np.zeros(1 << OPENING_BITS, np.uint64)
+
+    def passing(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each start a number whose bit ``i`` says whether walk ``i`` may find something there."""
+        opening = np.lib.stride_tricks.sliding_window_view(data, OPENING)[starts].view(np.uint64).ravel()
+        place = (opening * SPREAD >> np.uint64(64 - OPENING_BITS)).view(np.int64)
+        passed, new = self.passed.take(place), np.flatnonzero(self.known.take(place) != opening)
+        if len(new):
+            openings, first, group = np.unique(opening.take(new), return_index=True, return_inverse=True)
+            found = np.zeros(len(openings), np.uint64)
+            for number, (walk, early) in enumerate(zip(self.walks, self.tables)):
+                found[walk.may_pass(openings, early)] |= np.uint64(1 << number)
+            passed[new] = found.take(group)
+            # Of openings that share a place, one is remembered.
+            place = place.take(new.take(first))
+            self.known[place] = openings
+            stays = self.known.take(place) == openings
+            self.passed[place[stays]] = found[stays]
+        return passed
 
 
 class ItemIndex:
@@ -112,19 +146,25 @@ class ItemIndex:
         for number, walk in enumerate(self.walks):
             own = np.array(walks)[rows] > number if len(rows) else room[room]
             starts, rows, offsets = starts[own], rows[own], offsets[own]
-            _, codes, hashes = walk.signatures(data, starts, grouped(data, starts))
+            _, codes, hashes = walk.signatures(data, starts)
             early = [np.zeros(1 << bits, bool) for _ in EARLY]
             for marks, hashed in zip(early, hashes):
                 marks[hashed] = True
             order = np.argsort(codes, kind="stable")
             self.tables.append((early, codes[order], rows[order], offsets[order]))
+        self.openings: Openings | None = None  # made where texts are searched
 
     def hits(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """For each walk: text, item, alignment and word of every equal signature."""
         data, starts, rows, offsets = laid_out(texts)
-        alike = grouped(data, starts)
-        for walk, (early, codes, items, places) in zip(self.walks, self.tables):
-            kept, found, _ = walk.signatures(data, starts, alike, early)
+        self.openings = self.openings or Openings(self.walks, [early for early, *_ in self.tables])
+        passed = self.openings.passing(data, starts)
+        some = np.flatnonzero(passed)
+        passed = passed.take(some)
+        for number, (walk, (early, codes, items, places)) in enumerate(zip(self.walks, self.tables)):
+            going = some[passed & np.uint64(1 << number) != 0]
+            kept, found, _ = walk.signatures(data, starts.take(going), early)
+            kept = going.take(kept)
             low, high = np.searchsorted(codes, found), np.searchsorted(codes, found, "right")
             count = high - low
             kept, entry = np.repeat(kept, count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
@@ -133,7 +173,7 @@ class ItemIndex:
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """(text, item, edits) for every item found in a text; ``texts`` are word sequences."""
         hits = [found for found in self.hits(texts) if len(found)]
-        places = [(*place, BAND) for place in aligned(np.concatenate(hits))] if hits else []
+        places = list(aligned(np.concatenate(hits))) if hits else []
         if self.pieces:
             places += self.shared_pieces(texts)
         best: dict[tuple[int, int], int] = {}
@@ -195,15 +235,22 @@ def laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return data, starts, rows, starts - begins[rows]
 
 
-def aligned(hits: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(text, item, start) where at least two words of an item were found at one alignment."""
-    groups = defaultdict(set)
-    for text, item, start, word in hits.tolist():
-        for shift in (0, BAND // 2):
-            groups[text, item, (start + shift) // BAND * BAND - shift].add(word)
-    for (text, item, start), words in groups.items():
-        if len(words) > 1:
-            yield text, item, start + BAND // 2
+def aligned(hits: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, start, uncertainty of the start) where at least two words of an item were found at one alignment."""
+    text, item, start, word = hits.T
+    found = []
+    for shift in (0, BAND // 2):
+        band = (start + shift) // BAND
+        order = np.lexsort((word, band, item, text))
+        places, words = np.stack([text, item, band * BAND - shift + BAND // 2], axis=1)[order], word[order]
+        found.append(places[1:][(places[1:] == places[:-1]).all(axis=1) & (words[1:] != words[:-1])])
+    places = np.concatenate(found)
+    places = places[np.lexsort(places.T[::-1])]
+    # Places of one item that are at most a band apart are looked at together.
+    apart = (places[1:, :2] != places[:-1, :2]).any(axis=1) | (places[1:, 2] - places[:-1, 2] > BAND)
+    edges = np.flatnonzero(np.concatenate([[True], apart, [True]])) if len(places) else np.zeros(1, int)
+    for (text, item, first), last in zip(places[edges[:-1]].tolist(), places[edges[1:] - 1, 2].tolist()):
+        yield text, item, (first + last) // 2, BAND + (last - first) // 2
 
 
 def edited_copy(text: bytes, edits: int, random: np.random.Generator) -> bytes:
@@ -235,7 +282,7 @@ def walks_needed(texts: list[bytes], edit_share: float, recall: float) -> list[i
         copies, hits = [edited_copy(tried[i], index.edits[i], random) for i in owners], []
         for number, found in enumerate(index.hits(copies), 1):
             hits.append(found[found[:, 1] == np.array(owners)[found[:, 0]]])
-            if len({text for text, _, _ in aligned(np.concatenate(hits))}) >= recall * len(copies):
+            if len({text for text, *_ in aligned(np.concatenate(hits))}) >= recall * len(copies):
                 for i in members:
                     needed[i] = number
                 break

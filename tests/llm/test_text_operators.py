@@ -382,6 +382,33 @@ def test_short_items_are_found_up_to_the_most_edits():
     assert len({text for text, item, _ in index.search(changed) if item == text % 40}) >= 180
 
 
+def rare_words(seed: int, count: int) -> bytes:
+    pick = random.Random(seed)
+    return " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(3, 9))) for _ in range(count)).encode()
+
+
+def test_walks_are_left_out_only_where_they_find_nothing(monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "OPENING_BITS", 6)  # remembered beginnings often take each other's place
+    changes, items = np.random.default_rng(5), [rare_words(i, 30) for i in range(20)]
+    index = benchmark_leaks.ItemIndex(list(enumerate(items)), 0.2, [6] * 20)
+    texts = [benchmark_leaks.edited_copy(t, 20, changes) for t in index.texts] + [rare_words(i, 60) for i in range(50, 90)]
+    data, starts, *_ = benchmark_leaks.laid_out(texts)
+    for _ in range(2):
+        for hits, walk, (_, codes, *_) in zip(index.hits(texts), index.walks, index.tables, strict=True):
+            held = Counter(codes.tolist())
+            assert len(hits) == sum(held[code] for code in walk.signatures(data, starts)[1].tolist()) > 0
+    passed = index.openings.passing(data, starts)
+    assert sum(bits.bit_count() for bits in passed.tolist()) < 0.5 * 6 * len(starts)
+
+
+def test_an_item_is_compared_once_where_it_stands():
+    items = [rare_words(i, 30) for i in range(20)]
+    index = benchmark_leaks.ItemIndex(list(enumerate(items)), 0.2, [3] * 20)
+    places = list(benchmark_leaks.aligned(np.concatenate(list(index.hits([b"before " + t for t in index.texts])))))
+    assert [(text, item) for text, item, *_ in places] == [(i, i) for i in range(20)]
+    assert all(start - margin <= len("before ") <= start + margin for *_, start, margin in places)
+
+
 def test_edit_distance_equals_the_textbook_table():
     def direct(wanted, window):
         row = [0] * (len(window) + 1)
